@@ -15,47 +15,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction digits,
-# 8 zone designator (Z or +-HH:MM).
+# Groups: 1 date, 2 time of day (with optional fraction), 3 zone designator.
 TIME_TEXT_PATTERN = (
-    r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:[ T](\d{1,2}):(\d{1,2}):(\d{1,2})(?:\.(\d+))?)?"
+    r"^\s*(\d{4}-\d{1,2}-\d{1,2})"
+    r"(?:[ T](\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d+)?))?"
     r"(Z|[+-]\d{2}:\d{2})?\s*$"
 )
 
 
-def _group(col: Column, idx: int) -> Column:
-    return F.regexp_extract(col, TIME_TEXT_PATTERN, idx)
-
-
 def parse_utc_timestamp(col: Column | str) -> Column:
-    """Parse trip time text into a UTC ``timestamp`` (NULL when it is not valid)."""
+    """Parse trip time text into a UTC ``timestamp`` (NULL when it is not valid).
+
+    The pattern decides what is accepted; the text is then rebuilt as
+    ``date time zone`` (midnight and ``Z`` when absent) and cast, so the cast
+    rejects dates and times that do not exist and never consults the session
+    zone.  Three anchored regular-expression extractions and one cast per row.
+    """
     text = F.col(col) if isinstance(col, str) else col
-    ok = text.rlike(TIME_TEXT_PATTERN)
-    year = _group(text, 1).cast("int")
-    month = _group(text, 2).cast("int")
-    day = _group(text, 3).cast("int")
-    hour_txt = _group(text, 4)
-    hour = F.when(hour_txt == "", F.lit(0)).otherwise(hour_txt.cast("int"))
-    minute = F.when(hour_txt == "", F.lit(0)).otherwise(_group(text, 5).cast("int"))
-    second = F.when(hour_txt == "", F.lit(0)).otherwise(_group(text, 6).cast("int"))
-    frac = _group(text, 7)
-    micros = F.when(frac == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long")
-    )
-    zone = _group(text, 8)
-    offset_seconds = (
-        F.when((zone == "") | (zone == "Z"), F.lit(0))
-        .otherwise(
-            (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60)
-            * F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        )
-        .cast("long")
+    date = F.regexp_extract(text, TIME_TEXT_PATTERN, 1)
+    time = F.regexp_extract(text, TIME_TEXT_PATTERN, 2)
+    zone = F.regexp_extract(text, TIME_TEXT_PATTERN, 3)
+    rebuilt = F.concat(
+        date,
+        F.lit(" "),
+        F.when(time == "", F.lit("00:00:00")).otherwise(time),
+        F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    base = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    shifted = F.unix_micros(base) + micros - offset_seconds * F.lit(1_000_000)
-    return F.when(ok & in_range, F.timestamp_micros(shifted))
+    return F.when(date != "", F.try_to_timestamp(rebuilt))
 
 
 def calendar_year(ts: Column | str) -> Column:

@@ -191,3 +191,15 @@ def test_csv_lines_parse_by_position(spark):
     assert bad == {(4, 3, "field_count"), (5, 12, "field_count"), (6, 11, "bad_number"), (7, 11, "bad_number")}
     problems = {(r.object_key, r.problem) for r in header_problems(df).collect()}
     assert problems == {("f", "bom"), ("g", "names")}
+
+
+def test_timestamp_rule_ignores_session_zone(spark):
+    df = spark.createDataFrame([(t,) for t, _ in TIME_CASES], "s string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = df.select("s", F.unix_micros(parse_utc_timestamp("s")).alias("us")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    epoch = dt.datetime(1970, 1, 1)
+    want = {t: (None if w is None else (w - epoch) // dt.timedelta(microseconds=1)) for t, w in TIME_CASES}
+    assert {r.s: r.us for r in got} == want
