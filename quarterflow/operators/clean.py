@@ -136,5 +136,20 @@ def clean_trips(snapshot: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame
     return with_calendar_parts(kept)
 
 
+def clean_trip_times(snapshot: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """``id``, ``pickup_ts``, ``trip_duration``, ``year``, ``quarter`` of the rows :func:`clean_trips` keeps.
+
+    The kept row's pickup time and duration are the smallest (pickup_ts,
+    trip_duration) pair among the id's valid rows, whatever the later
+    tie-break picks, so reports that need only these columns read three
+    columns instead of eleven and shuffle a narrow pair per id.
+    """
+    extra = [k for k in keys if k not in TRIP_COLUMNS]
+    trips = snapshot.select(*extra, "id", "pickup_datetime", "trip_duration")
+    valid = keep_valid(with_pickup_ts(trips))
+    kept = first_per_key(valid, list(keys), ["pickup_ts", "trip_duration"])
+    return with_calendar_parts(kept)
+
+
 def clean_trip_columns(extra: Sequence[str] = ()) -> list[str]:
     return [*extra, *TRIP_COLUMNS, "pickup_ts", "year", "quarter"]

@@ -22,7 +22,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarterflow.operators.clean import clean_trips
+from quarterflow.operators.clean import clean_trip_times
 from quarterflow.plans.trip_quality import rejected_rows, write_quarantine
 from quarterflow.plans.trip_stats import quarterly_stats
 from quarterflow.schemas import QUARTERLY_SCHEMA, TRIP_COLUMNS, TRIP_HEADER
@@ -101,10 +101,11 @@ def run_quarterly_job(
     )
     try:
         key = latest_snapshot_key(listing, bucket, prefix)
-        snapshot = trips.where(F.col("object_key") == F.lit(key)).select(*TRIP_COLUMNS)
+        # Only the columns the statistics depend on are read (see clean_trip_times).
+        snapshot = trips.where(F.col("object_key") == F.lit(key)).select("id", "pickup_datetime", "trip_duration")
         seen = Observation("records_in")
         snapshot = snapshot.observe(seen, F.count(F.lit(1)).alias("n"))
-        stats = quarterly_stats(clean_trips(snapshot), accuracy=accuracy)
+        stats = quarterly_stats(clean_trip_times(snapshot), accuracy=accuracy)
         out = Observation("records_out")
         stats = stats.observe(out, F.count(F.lit(1)).alias("n"))
         with _ExcludeRule(spark, _KEEP_EMPTY_RELATIONS):
@@ -345,8 +346,8 @@ def _next_second(stamp: str):
 
 def partitioned_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly statistics written as year/quarter-partitioned Parquet and read back by schema."""
-    from quarterflow.plans.snapshot import newest_clean_trips
+    from quarterflow.plans.snapshot import newest_clean_trip_times
 
     path = fresh_dir(spark, "partitioned")
-    runs.write_partitioned(quarterly_stats(newest_clean_trips(spark, data_dir)), path, ["year", "quarter"])
+    runs.write_partitioned(quarterly_stats(newest_clean_trip_times(spark, data_dir)), path, ["year", "quarter"])
     return runs.read_partitioned(spark, path, QUARTERLY_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterflow.operators.clean import clean_trips
+from quarterflow.operators.clean import clean_trip_times, clean_trips
 from quarterflow.schemas import TRIP_COLUMNS
 from quarterflow.sources import tables
 from quarterflow.sources.catalog import RAW_BUCKET, TRIP_PREFIX, latest_snapshot_key
@@ -24,3 +24,8 @@ def newest_snapshot(spark: SparkSession, data_dir: str, bucket: str = RAW_BUCKET
 def newest_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, deduplicated trips of the newest snapshot with ``pickup_ts``, ``year``, ``quarter``."""
     return clean_trips(newest_snapshot(spark, data_dir))
+
+
+def newest_clean_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id``, ``pickup_ts``, ``trip_duration``, ``year``, ``quarter`` of the newest snapshot's clean trips."""
+    return clean_trip_times(newest_snapshot(spark, data_dir))

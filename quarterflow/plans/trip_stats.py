@@ -25,7 +25,7 @@ from quarterflow.operators.stats import (
     count_mean_lower_median,
     exact_percentiles,
 )
-from quarterflow.plans.snapshot import newest_clean_trips, newest_snapshot
+from quarterflow.plans.snapshot import newest_clean_trip_times, newest_clean_trips, newest_snapshot
 from quarterflow.schemas import TRIP_COLUMNS
 
 PERIOD = ["year", "quarter"]
@@ -48,17 +48,17 @@ def quarterly_stats(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def quarterly_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published quarterly statistics of the newest snapshot (count, mean, median)."""
-    return quarterly_stats(newest_clean_trips(spark, data_dir))
+    return quarterly_stats(newest_clean_trip_times(spark, data_dir))
 
 
 def quarterly_stats_exact_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter: count, mean and exact lower median of the newest snapshot's clean trips."""
-    return count_mean_lower_median(newest_clean_trips(spark, data_dir), PERIOD)
+    return count_mean_lower_median(newest_clean_trip_times(spark, data_dir), PERIOD)
 
 
 def quarterly_median_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per quarter: exact count and the approximate median at the stated accuracy."""
-    stats = count_mean_approx_median(newest_clean_trips(spark, data_dir), PERIOD, accuracy=accuracy)
+    stats = count_mean_approx_median(newest_clean_trip_times(spark, data_dir), PERIOD, accuracy=accuracy)
     return stats.select("year", "quarter", "trip_count", "median_trip_duration_seconds")
 
 
@@ -69,13 +69,13 @@ def quarterly_stats_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar month: count, mean, exact lower median."""
-    clean = newest_clean_trips(spark, data_dir).withColumn("month", F.month("pickup_ts").cast("int"))
+    clean = newest_clean_trip_times(spark, data_dir).withColumn("month", F.month("pickup_ts").cast("int"))
     return count_mean_lower_median(clean, ["year", "month"])
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC pickup day: trips, total (64-bit) and mean duration."""
-    clean = newest_clean_trips(spark, data_dir)
+    clean = newest_clean_trip_times(spark, data_dir)
     return clean.groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum(F.col("trip_duration").cast("long")).alias("total_duration_seconds"),
@@ -85,7 +85,7 @@ def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean duration by ISO weekday (1 = Monday) and UTC hour of pickup."""
-    clean = newest_clean_trips(spark, data_dir)
+    clean = newest_clean_trip_times(spark, data_dir)
     iso_weekday = ((F.dayofweek("pickup_ts") + 5) % 7 + 1).cast("int")
     return clean.groupBy(iso_weekday.alias("weekday"), F.hour("pickup_ts").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("trip_count"),
@@ -98,14 +98,14 @@ DURATION_PERCENTILES = {"p10": "0.10", "p25": "0.25", "p50": "0.50", "p75": "0.7
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duration percentiles (10, 25, 50, 75, 90, 99) per quarter."""
-    out = exact_percentiles(newest_clean_trips(spark, data_dir), PERIOD, "trip_duration", DURATION_PERCENTILES, count_name="trip_count")
+    out = exact_percentiles(newest_clean_trip_times(spark, data_dir), PERIOD, "trip_duration", DURATION_PERCENTILES, count_name="trip_count")
     return out.select(*PERIOD, F.col("trip_count").cast("long"), *[F.col(c).cast("int") for c in DURATION_PERCENTILES])
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile durations per quarter from one sketch each."""
     out = approx_percentiles(
-        newest_clean_trips(spark, data_dir), PERIOD, "trip_duration", {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+        newest_clean_trip_times(spark, data_dir), PERIOD, "trip_duration", {"p50": 0.5, "p90": 0.9, "p99": 0.99},
         accuracy=accuracy, count_name="trip_count",
     )
     return out.select(*PERIOD, "trip_count", *[F.col(c).cast("int") for c in ("p50", "p90", "p99")])
@@ -117,7 +117,7 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     The bin's lower bound is the leading set bit of the (positive) duration,
     taken from its binary text, so it is exact on integers.
     """
-    clean = newest_clean_trips(spark, data_dir)
+    clean = newest_clean_trip_times(spark, data_dir)
     d = F.col("trip_duration").cast("long")
     # Highest power of two not above d: one bit at the position of d's leading bit.
     top = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(d)) - 1)
@@ -130,7 +130,7 @@ def duration_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     Quartiles are exact (positions ``ceil(n/4)`` and ``ceil(3n/4)``); the
     per-quarter quartiles (one row per quarter) join back to the trips.
     """
-    clean = newest_clean_trips(spark, data_dir)
+    clean = newest_clean_trip_times(spark, data_dir)
     quart = exact_percentiles(clean, PERIOD, "trip_duration", {"q1": "0.25", "q3": "0.75"}, count_name="_n")
     joined = clean.join(quart, PERIOD)
     iqr = F.col("q3") - F.col("q1")
@@ -195,7 +195,7 @@ def quarter_over_quarter_change(spark: SparkSession, data_dir: str) -> DataFrame
     Each quarter's row is emitted for itself and for its successor quarter, then
     regrouped: a self-lookup without a join or a global window.
     """
-    stats = count_mean_lower_median(newest_clean_trips(spark, data_dir), PERIOD)
+    stats = count_mean_lower_median(newest_clean_trip_times(spark, data_dir), PERIOD)
     idx = F.col("year") * 4 + (F.col("quarter") - 1)
     both = stats.select(
         F.explode(F.array(F.struct(idx.alias("k"), F.lit(0).alias("off")), F.struct((idx + 1).alias("k"), F.lit(1).alias("off")))).alias("t"),
@@ -224,7 +224,7 @@ def rolling_7day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     Each day's totals are sent to the seven days they count for and summed there
     (explode + aggregate), so no window ever holds the whole calendar.
     """
-    daily = newest_clean_trips(spark, data_dir).groupBy(F.to_date("pickup_ts").alias("d")).agg(
+    daily = newest_clean_trip_times(spark, data_dir).groupBy(F.to_date("pickup_ts").alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("trip_duration").cast("long")).alias("s")
     )
     spread = daily.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("off"), "d", "n", "s").withColumn(
@@ -246,7 +246,7 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float =
     Every trip is kept independently with probability ``fraction`` using a
     hash of (seed, id) — stable across runs, partitionings and executor loss.
     """
-    clean = newest_clean_trips(spark, data_dir)
+    clean = newest_clean_trip_times(spark, data_dir)
     u = (F.xxhash64(F.lit(seed), F.col("id"), F.col("year"), F.col("quarter")) & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
     return clean.where(u < F.lit(fraction)).select("id", "pickup_ts", "trip_duration", "year", "quarter")
 
@@ -315,7 +315,7 @@ def parse_pickup_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips' ids with the calendar year and quarter of their pickup."""
-    return newest_clean_trips(spark, data_dir).select("id", "pickup_ts", "year", "quarter")
+    return newest_clean_trip_times(spark, data_dir).select("id", "pickup_ts", "year", "quarter")
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,19 +325,19 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips per calendar quarter."""
-    return newest_clean_trips(spark, data_dir).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("trip_count"))
+    return newest_clean_trip_times(spark, data_dir).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
 def quarterly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded mean duration per calendar quarter."""
-    return newest_clean_trips(spark, data_dir).groupBy(*PERIOD).agg(
+    return newest_clean_trip_times(spark, data_dir).groupBy(*PERIOD).agg(
         (F.sum(F.col("trip_duration").cast("long")) / F.count(F.lit(1))).alias("avg_trip_duration_seconds")
     )
 
 
 def quarterly_median(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate lower median duration per calendar quarter."""
-    return newest_clean_trips(spark, data_dir).groupBy(*PERIOD).agg(
+    return newest_clean_trip_times(spark, data_dir).groupBy(*PERIOD).agg(
         F.percentile_approx("trip_duration", 0.5, accuracy).cast("int").alias("median_trip_duration_seconds")
     )
 
