@@ -29,9 +29,12 @@ def parse_utc_timestamp(col: Column | str) -> Column:
     The pattern decides what is accepted; the text is then rebuilt as
     ``date time zone`` (midnight and ``Z`` when absent) and cast, so the cast
     rejects dates and times that do not exist and never consults the session
-    zone.  Three anchored regular-expression extractions and one cast per row.
+    zone.  Text already in the canonical ``yyyy-MM-dd HH:mm:ss`` shape skips the
+    pattern and is cast directly.
     """
     text = F.col(col) if isinstance(col, str) else col
+    # Fast path: the canonical shape needs no pattern match (same result as below).
+    canonical = F.translate(text, "0123456789", "9999999999") == F.lit("9999-99-99 99:99:99")
     date = F.regexp_extract(text, TIME_TEXT_PATTERN, 1)
     time = F.regexp_extract(text, TIME_TEXT_PATTERN, 2)
     zone = F.regexp_extract(text, TIME_TEXT_PATTERN, 3)
@@ -41,7 +44,9 @@ def parse_utc_timestamp(col: Column | str) -> Column:
         F.when(time == "", F.lit("00:00:00")).otherwise(time),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(date != "", F.try_to_timestamp(rebuilt))
+    return F.when(canonical, F.try_to_timestamp(F.concat(text, F.lit("Z")))).when(
+        date != "", F.try_to_timestamp(rebuilt)
+    )
 
 
 def calendar_year(ts: Column | str) -> Column:
