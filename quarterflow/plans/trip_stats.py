@@ -247,7 +247,8 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float =
     hash of (seed, id) — stable across runs, partitionings and executor loss.
     """
     clean = newest_clean_trip_times(spark, data_dir)
-    u = (F.xxhash64(F.lit(seed), F.col("id"), F.col("year"), F.col("quarter")) & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    # A uniform draw in [0, 1) from 53 bits of a hash of (seed, id, quarter).
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.col("year"), F.col("quarter")), F.lit(2**53)) / F.lit(float(2**53))
     return clean.where(u < F.lit(fraction)).select("id", "pickup_ts", "trip_duration", "year", "quarter")
 
 

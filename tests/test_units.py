@@ -203,3 +203,20 @@ def test_timestamp_rule_ignores_session_zone(spark):
     epoch = dt.datetime(1970, 1, 1)
     want = {t: (None if w is None else (w - epoch) // dt.timedelta(microseconds=1)) for t, w in TIME_CASES}
     assert {r.s: r.us for r in got} == want
+
+
+def test_stratified_sample_size_and_reproducibility(spark, sf001):
+    import math
+
+    from quarterflow.plans import trip_stats
+
+    a = trip_stats.stratified_trip_sample(spark, sf001, seed=5)
+    b = trip_stats.stratified_trip_sample(spark, sf001, seed=5)
+    rows = a.collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, b.collect()))
+    assert len({r.id for r in rows}) == len(rows)
+    sizes = {(r.year, r.quarter): r.n for r in a.groupBy("year", "quarter").agg(F.count("*").alias("n")).collect()}
+    totals = trip_stats.quarterly_stats_exact_median(spark, sf001).collect()
+    for t in totals:
+        n, f = t.trip_count, 0.01
+        assert abs(sizes.get((t.year, t.quarter), 0) - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
