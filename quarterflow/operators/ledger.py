@@ -81,25 +81,27 @@ def merge_ledger(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     Snapshot rows are all kept (repeats too).  A row whose run has finished
     (SUCCESS or FAILED) takes status, end time, counts and message from the
     fold; other rows stay as they are.  Runs absent from the snapshot are
-    added once.  One full outer join on the run id; merging again is a no-op.
+    added once.  The snapshot side is a left join (adaptive execution can
+    split a hot id on that side); new runs come from an anti-join against the
+    snapshot's distinct ids.  Both joins shuffle the fold the same way, so the
+    fold's exchange is reused.  Merging again is a no-op.
     """
     h = history.select(*[F.col(c).alias(f"h_{c}") for c in RUN_HISTORY_COLUMNS])
-    s = snapshot.select(*[F.col(f.name) for f in LEDGER_SCHEMA.fields], F.lit(True).alias("_in_snapshot"))
-    j = s.join(h, s["id"] == h["h_run_id"], "full_outer")
+    cols = [f.name for f in LEDGER_SCHEMA.fields]
+    joined = snapshot.select(*cols).join(h, F.col("id") == F.col("h_run_id"), "left")
     finished = F.col("h_status").isin(*END_STATUSES)
-    from_fold = ["status", "end_time", "records_in", "records_out", "message"]
-    cols = []
-    for f in LEDGER_SCHEMA.fields:
-        c = f.name
-        hist_name = "h_run_id" if c == "id" else f"h_{c}"
-        if c == "id":
-            val = F.when(F.col("_in_snapshot"), F.col("id")).otherwise(F.col("h_run_id"))
-        elif c in from_fold:
-            val = F.when(F.col("_in_snapshot").isNull() | finished, F.col(hist_name)).otherwise(F.col(c))
-        else:
-            val = F.when(F.col("_in_snapshot").isNull(), F.col(hist_name)).otherwise(F.col(c))
-        cols.append(val.cast(f.dataType).alias(c))
-    return j.select(*cols)
+    from_fold = {"status", "end_time", "records_in", "records_out", "message"}
+    updated = joined.select(
+        *[
+            (F.when(finished, F.col(f"h_{c}")).otherwise(F.col(c)) if c in from_fold else F.col(c)).alias(c)
+            for c in cols
+        ]
+    )
+    known = snapshot.where(F.col("id").isNotNull()).select("id").distinct()
+    added = history.join(known, history["run_id"] == known["id"], "left_anti").select(
+        F.col("run_id").alias("id"), *[F.col(c) for c in cols if c != "id"]
+    )
+    return updated.unionByName(added).select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
 
 
 def constraint_violations(ledger: DataFrame) -> DataFrame:
