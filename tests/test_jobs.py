@@ -128,3 +128,37 @@ def test_ledger_merge_is_idempotent(spark, sf001):
     assert spark_rows(once) == spark_rows(twice)
     new_runs = hist.join(snap, hist.run_id == snap.id, "left_anti").count()
     assert once.count() == snap.count() + new_runs
+
+
+def test_listing_from_a_directory_tree(spark, sf001, scratch_dir):
+    from quarterflow.sources import catalog
+
+    result = _job(spark, sf001, scratch_dir, "2030-01-01T00-00-00Z")
+    listing = catalog.listing_from_path(spark, f"{scratch_dir}/published", "processed")
+    keys = [r.object_key for r in listing.collect()]
+    assert keys and all(k.startswith("run=2030-01-01T00-00-00Z/year=") for k in keys)
+    parts = catalog.run_partitions(listing, "2030-01-01T00-00-00Z", prefix="")
+    assert parts.count() == runs.read_partitioned(spark, result.run_path, QUARTERLY_SCHEMA).count()
+
+
+def test_typed_csv_file_read_matches_line_parse(spark, scratch_dir):
+    from quarterflow.sources import csv_lines
+
+    header = "id,vendor_id,pickup_datetime,dropoff_datetime,passenger_count,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,store_and_fwd_flag,trip_duration"
+    # Made-up rows for the test, odd ones included.
+    body = [
+        "a,1,2016-01-01 00:00:00,,1,-73.9,40.7,-73.9,40.7,N,100",
+        "b,x,t",
+        'c,2,t,u,1,1,2,3,4,"N,Y",5,extra',
+        "d,2147483648,t,u,1,1,2,3,4,Y,12.5",
+        "",
+        header,
+    ]
+    path = f"{scratch_dir}/drop.csv"
+    fs.write_text(spark, path, "\n".join(["other,names,here"] + body) + "\n")
+    from_file = csv_lines.read_trip_csv(spark, path)
+    lines = spark.createDataFrame(
+        [("k", i + 1, line) for i, line in enumerate(["other,names,here"] + body)], "object_key string, line_no long, line string"
+    )
+    from_lines = csv_lines.parse_trip_lines(lines).drop("object_key", "line_no")
+    assert spark_rows(from_file) == spark_rows(from_lines)
