@@ -150,6 +150,3 @@ def clean_trip_times(snapshot: DataFrame, keys: Sequence[str] = ("id",)) -> Data
     kept = first_per_key(valid, list(keys), ["pickup_ts", "trip_duration"])
     return with_calendar_parts(kept)
 
-
-def clean_trip_columns(extra: Sequence[str] = ()) -> list[str]:
-    return [*extra, *TRIP_COLUMNS, "pickup_ts", "year", "quarter"]

@@ -133,18 +133,3 @@ def constraint_violations(ledger: DataFrame) -> DataFrame:
     )
     return stacked.where(F.col("c.n") > 0).select(F.col("c.rule").alias("rule"), "id", F.col("c.n").alias("offending_rows"))
 
-
-def run_event(
-    run_id: int,
-    job_name: str,
-    status: str,
-    event_time,
-    event_id: int,
-    input_path: str | None = None,
-    output_path: str | None = None,
-    records_in: int | None = None,
-    records_out: int | None = None,
-    message: str | None = None,
-) -> tuple:
-    """One ledger event row in :data:`LEDGER_EVENT_SCHEMA` order."""
-    return (event_id, run_id, job_name, status, event_time, input_path, output_path, records_in, records_out, message)

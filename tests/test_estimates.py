@@ -1,6 +1,5 @@
 """Approximate and learned queries against the bounds they promise."""
 
-import math
 
 import pyspark.sql.functions as F
 
