@@ -43,7 +43,6 @@ class QuarterlyRun:
     run_id: int
     stamp: str
     snapshot_key: str
-    output_path: str
     run_path: str
     records_in: int
     records_out: int
@@ -72,7 +71,6 @@ def run_quarterly_job(
     spark: SparkSession,
     trips: DataFrame,
     listing: DataFrame,
-    output_path: str,
     publish_root: str,
     ledger_path: str,
     stamp: str | None = None,
@@ -87,10 +85,12 @@ def run_quarterly_job(
     ``listing`` is the raw object listing that decides which one is newest.
     Steps: record STARTED; pick the newest snapshot (clear error when none);
     compute statistics in one plan, counting input and output rows with
-    observations instead of extra scans; publish the run under
-    ``run=<stamp>`` (completion marker written last by the committer); then
-    replace the current output from the published run (a few rows); record
-    SUCCESS with both counts, or FAILED with the error, which is re-raised.
+    observations instead of extra scans; publish the run, partitioned by year
+    and quarter, under ``run=<stamp>`` (completion marker written last by the
+    committer).  The newest complete run is the current output, so the new
+    run replaces the earlier output for every reader while earlier runs stay
+    intact.  Record SUCCESS with both counts, or FAILED with the error, which
+    is re-raised.
     """
     utc(spark)
     run_id = run_id if run_id is not None else ledger_log.new_id()
@@ -112,8 +112,6 @@ def run_quarterly_job(
             runs.publish_run(stats, publish_root, stamp, ["year", "quarter"])
         records_in = int(seen.get["n"])
         records_out = int(out.get["n"])
-        published = runs.read_partitioned(spark, run_path, QUARTERLY_SCHEMA)
-        runs.write_partitioned(published, output_path, ["year", "quarter"], mode="overwrite")
     except Exception as exc:
         ledger_log.append_events(
             spark, ledger_path, [ledger_log.event(run_id, QUARTERLY_JOB, "FAILED", message=f"{type(exc).__name__}: {exc}")]
@@ -129,14 +127,14 @@ def run_quarterly_job(
             )
         ],
     )
-    return QuarterlyRun(run_id, stamp, key, output_path, run_path, records_in, records_out)
+    return QuarterlyRun(run_id, stamp, key, run_path, records_in, records_out)
 
 
 def load_serving(
     spark: SparkSession,
     publish_root: str,
     ledger_path: str,
-    serving_path: str | None = None,
+    serving_root: str | None = None,
     jdbc_url: str | None = None,
     jdbc_table: str = "trip_quarterly_aggregates",
     jdbc_properties: dict[str, str] | None = None,
@@ -145,13 +143,15 @@ def load_serving(
     """Replace the serving table with the newest complete run; returns the rows loaded.
 
     The run is read with the declared schema (an empty run loads an empty
-    table), columns are taken by name with keys first, and the load
-    overwrites: over JDBC when ``jdbc_url`` is given, else as the Parquet
-    table at ``serving_path``.  Records ``records_in`` and ``records_out``.
+    table), columns are taken by name with keys first, and the load replaces
+    the table: over JDBC (overwrite) when ``jdbc_url`` is given, else as a new
+    version of the Parquet table at ``serving_root`` which supersedes the
+    earlier ones (:func:`read_serving`).  Records ``records_in`` and
+    ``records_out``.
     """
     utc(spark)
     run_id = run_id if run_id is not None else ledger_log.new_id()
-    target = f"{jdbc_url}#{jdbc_table}" if jdbc_url else serving_path
+    target = f"{jdbc_url}#{jdbc_table}" if jdbc_url else serving_root
     try:
         run_path = runs.newest_complete_run(spark, publish_root)
         ledger_log.append_events(
@@ -164,7 +164,8 @@ def load_serving(
             if jdbc_url:
                 jdbc.write_jdbc(rows, jdbc_url, jdbc_table, jdbc_properties, mode="overwrite")
             else:
-                rows.write.mode("overwrite").parquet(serving_path)
+                versions = fs.numbered_subdirs(spark, serving_root, "version")
+                rows.write.mode("errorifexists").parquet(f"{serving_root}/version={(versions[-1] + 1) if versions else 1}")
         n = int(loaded.get["n"])
     except Exception as exc:
         ledger_log.append_events(
@@ -178,6 +179,16 @@ def load_serving(
     return n
 
 
+def read_serving(spark: SparkSession, serving_root: str) -> DataFrame:
+    """The serving table: its newest complete version."""
+    versions = [v for v in fs.numbered_subdirs(spark, serving_root, "version") if fs.is_complete(spark, f"{serving_root}/version={v}")]
+    if not versions:
+        return spark.createDataFrame([], QUARTERLY_SCHEMA)
+    return spark.read.schema(QUARTERLY_SCHEMA).parquet(f"{serving_root}/version={versions[-1]}").select(
+        *QUARTERLY_SCHEMA.fieldNames()
+    )
+
+
 class IngestError(RuntimeError):
     """One or more dropped files could not be landed."""
 
@@ -284,7 +295,6 @@ def quarterly_trip_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         tables.trip_records(spark, data_dir),
         tables.raw_objects(spark, data_dir),
-        output_path=f"{work}/current",
         publish_root=f"{work}/published",
         ledger_path=f"{work}/ledger_events",
     )
@@ -297,11 +307,11 @@ def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = f"{work}/ledger_events"
     run_quarterly_job(
         spark, tables.trip_records(spark, data_dir), tables.raw_objects(spark, data_dir),
-        output_path=f"{work}/current", publish_root=f"{work}/published", ledger_path=ledger,
+        publish_root=f"{work}/published", ledger_path=ledger,
     )
     serving = f"{work}/serving/trip_quarterly_aggregates"
-    load_serving(spark, f"{work}/published", ledger, serving_path=serving)
-    return spark.read.schema(QUARTERLY_SCHEMA).parquet(serving).select(*QUARTERLY_SCHEMA.fieldNames())
+    load_serving(spark, f"{work}/published", ledger, serving_root=serving)
+    return read_serving(spark, serving)
 
 
 def trip_reject_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +328,6 @@ def resume_quarterly(
     spark: SparkSession,
     trips: DataFrame,
     listing: DataFrame,
-    output_path: str,
     publish_root: str,
     ledger_path: str,
     stamp: str | None = None,
@@ -334,7 +343,7 @@ def resume_quarterly(
     stamp = stamp or runs.utc_stamp()
     while f"run={stamp}" in existing:
         stamp = runs.utc_stamp(_next_second(stamp))
-    run_quarterly_job(spark, trips, listing, output_path, publish_root, ledger_path, stamp=stamp)
+    run_quarterly_job(spark, trips, listing, publish_root, ledger_path, stamp=stamp)
     return runs.read_partitioned(spark, runs.newest_complete_run(spark, publish_root), QUARTERLY_SCHEMA)
 
 

@@ -74,7 +74,8 @@ def apply_extracts(spark: SparkSession, trips: DataFrame, listing: DataFrame, ro
 
     Each merge writes a new version, then appends to the applied log, so a
     stop between the two at worst re-merges the same extract, which yields
-    the same rows.  Returns the newest version.
+    the same rows; a version left unfinished by a stop is skipped, never
+    rewritten.  Returns the newest complete version.
     """
     utc(spark)
     order = extract_order(listing, trips).orderBy("extract_rank").select("object_key").collect()
@@ -83,10 +84,11 @@ def apply_extracts(spark: SparkSession, trips: DataFrame, listing: DataFrame, ro
         key = row["object_key"]
         if key in done:
             continue
-        versions = _versions(spark, root)
-        nxt = (versions[-1] + 1) if versions else 1
+        # Numbered past every existing version, finished or not: nothing is replaced.
+        taken = fs.numbered_subdirs(spark, root, "version")
+        nxt = (taken[-1] + 1) if taken else 1
         merged = merge_extract(current_table(spark, root), trips.where(F.col("object_key") == F.lit(key)), key)
-        merged.write.mode("overwrite").parquet(f"{root}/version={nxt}")
+        merged.write.mode("errorifexists").parquet(f"{root}/version={nxt}")
         spark.createDataFrame([(key, nxt)], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/applied")
         done.add(key)
     return current_table(spark, root)

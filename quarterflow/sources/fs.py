@@ -64,3 +64,25 @@ def complete_subdirs(spark: SparkSession, root: str, prefix: str) -> list[str]:
         if name.startswith(prefix + "=") and is_complete(spark, f"{root.rstrip('/')}/{name}"):
             out.append(name[len(prefix) + 1 :])
     return sorted(out)
+
+
+def numbered_subdirs(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of every ``<prefix>=<n>`` directory under ``root``, complete or not, ascending."""
+    out = []
+    for name in list_names(spark, root):
+        if name.startswith(prefix + "=") and name[len(prefix) + 1 :].isdigit():
+            out.append(int(name[len(prefix) + 1 :]))
+    return sorted(out)
+
+
+def complete_attempt(spark: SparkSession, directory: str) -> str | None:
+    """Path of the first complete ``attempt=<id>`` directory under ``directory``, if any.
+
+    Writers that may be retried never replace a directory: each attempt writes
+    its own, and readers take a complete one.
+    """
+    for name in list_names(spark, directory):
+        path = f"{directory.rstrip('/')}/{name}"
+        if name.startswith("attempt=") and is_complete(spark, path):
+            return path
+    return None

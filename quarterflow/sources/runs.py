@@ -3,7 +3,9 @@
 Layout: ``<root>/run=<stamp>/year=<y>/quarter=<q>/part-*.parquet`` plus the
 committer's ``_SUCCESS`` marker in the run directory, written last at job
 commit.  A run without its marker is never read.  Earlier runs are never
-touched; a new run goes to a new stamp and fails rather than overwrite.
+touched; a new run goes to a new stamp and fails rather than overwrite.  The
+current output is the newest complete run: publishing replaces the earlier
+output for every reader without deleting anything.
 """
 
 from __future__ import annotations
@@ -27,18 +29,14 @@ def utc_stamp(when: dt.datetime | None = None) -> str:
     return when.strftime(STAMP_FORMAT)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``partition_by``; ``overwrite`` replaces all earlier output.
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write Parquet partitioned by ``partition_by`` to a new location (fails if it exists).
 
-    Static overwrite is forced, so quarters missing from the new data do not
-    survive from an earlier write.  No sort precedes the write.
+    Output is never replaced in place: a newer write goes to a newer location
+    (a run or a version) and supersedes the older one for readers.  No sort
+    precedes the write.
     """
-    (
-        df.write.mode(mode)
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -54,7 +52,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def publish_run(df: DataFrame, root: str, stamp: str, partition_by: list[str]) -> str:
     """Write ``df`` as run ``stamp`` under ``root``; fails if that run exists. Returns the run path."""
     path = f"{root.rstrip('/')}/run={stamp}"
-    write_partitioned(df, path, partition_by, mode="errorifexists")
+    write_partitioned(df, path, partition_by)
     return path
 
 

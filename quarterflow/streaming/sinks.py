@@ -1,14 +1,18 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
-Each micro-batch writes its own directory named by batch id.  If a batch is
-replayed after a failure, Spark hands the same batch id and the same rows
-again, and the directory is overwritten with identical content, so the table
-never holds a batch twice.  Directories are complete only with their
-``_SUCCESS`` marker; readers ignore the rest.
+Each micro-batch writes under its own directory named by batch id, in an
+``attempt=<id>`` subdirectory.  If a batch is replayed after a failure, Spark
+hands the same batch id and the same rows again: a batch that already has a
+complete attempt is skipped, and an unfinished attempt is left alone while a
+new one is written, so nothing is ever replaced and the table never holds a
+batch twice.  Attempts are complete only with their ``_SUCCESS`` marker;
+readers take one complete attempt per batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,47 +20,65 @@ from pyspark.sql import types as T
 from quarterflow.sources import fs
 
 
+def _write_attempt(df: DataFrame, directory: str) -> None:
+    """Write ``df`` as a new attempt under ``directory`` unless one already completed."""
+    spark = df.sparkSession
+    if fs.complete_attempt(spark, directory) is None:
+        df.write.mode("errorifexists").parquet(f"{directory}/attempt={uuid.uuid4().hex}")
+
+
+def _committed(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path of a complete attempt) for each committed ``<prefix>=<n>`` directory."""
+    out = []
+    for n in fs.numbered_subdirs(spark, root, prefix):
+        path = fs.complete_attempt(spark, f"{root}/{prefix}={n}")
+        if path:
+            out.append((n, path))
+    return out
+
+
 def append_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Append-only sink: batch ``n`` goes to ``<root>/batch=<n>``."""
-    batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    """Append-only sink: batch ``n`` goes to ``<root>/batch=<n>/attempt=<id>``."""
+    _write_attempt(batch, f"{root}/batch={batch_id}")
 
 
 def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All committed batches of an append-only sink."""
-    batches = fs.complete_subdirs(spark, root, "batch")
-    if not batches:
+    paths = [p for _, p in _committed(spark, root, "batch")]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/batch={b}" for b in batches])
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(v) for v in fs.complete_subdirs(spark, root, "version"))
+def _previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    older = [p for n, p in _committed(spark, root, "version") if n < batch_id]
+    return older[-1] if older else None
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str]) -> None:
     """Upsert sink for update-mode aggregations: rows of the batch replace rows with equal keys.
 
-    Version ``n`` is built from the newest complete version older than ``n``
-    plus the batch, so a replayed batch rebuilds the same version.
+    Version ``n`` is built from the newest committed version older than ``n``
+    plus the batch, so a replayed batch rebuilds the same rows.
     """
     spark = batch.sparkSession
-    older = [v for v in _versions(spark, root) if v < batch_id]
-    if older:
-        prev = spark.read.parquet(f"{root}/version={older[-1]}")
+    prev_path = _previous_version(spark, root, batch_id)
+    if prev_path:
+        prev = spark.read.parquet(prev_path)
         cond = [prev[k].eqNullSafe(batch[k]) for k in keys]
         kept = prev.join(batch.select(*keys), cond, "left_anti")
         merged = kept.unionByName(batch)
     else:
         merged = batch
-    merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+    _write_attempt(merged, f"{root}/version={batch_id}")
 
 
 def read_upserted(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest complete version of an upsert sink."""
-    versions = _versions(spark, root)
-    if not versions:
+    committed = _committed(spark, root, "version")
+    if not committed:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/version={versions[-1]}")
+    return spark.read.schema(schema).parquet(committed[-1][1])
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -73,13 +95,11 @@ def upsert_merge_min(batch: DataFrame, batch_id: int, root: str, key: str) -> No
     from the same previous version.
     """
     spark = batch.sparkSession
-    older = [v for v in _versions(spark, root) if v < batch_id]
+    prev_path = _previous_version(spark, root, batch_id)
     both = batch
-    if older:
-        both = spark.read.parquet(f"{root}/version={older[-1]}").select(*batch.columns).unionByName(batch)
+    if prev_path:
+        both = spark.read.parquet(prev_path).select(*batch.columns).unionByName(batch)
     cols = [c for c in batch.columns if c != key]
     order = ["pickup_ts", "trip_duration"] + [c for c in cols if c not in ("pickup_ts", "trip_duration")]
     best = both.groupBy(key).agg(F.min(F.struct(*order)).alias("_r"))
-    best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).write.mode("overwrite").parquet(
-        f"{root}/version={batch_id}"
-    )
+    _write_attempt(best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]), f"{root}/version={batch_id}")

@@ -20,7 +20,7 @@ def _delete(spark, path):
 def _job(spark, data_dir, work, stamp):
     return pipelines.run_quarterly_job(
         spark, tables.trip_records(spark, data_dir), tables.raw_objects(spark, data_dir),
-        f"{work}/current", f"{work}/published", f"{work}/ledger", stamp=stamp,
+        f"{work}/published", f"{work}/ledger", stamp=stamp,
     )
 
 
@@ -29,7 +29,7 @@ def test_quarterly_job_publishes_and_records(spark, sf001, scratch_dir):
     published = runs.read_partitioned(spark, result.run_path, QUARTERLY_SCHEMA)
     assert_same(published, sf001, trips_sql.QUARTERLY_TRIP_STATS_SQL)
     assert fs.is_complete(spark, result.run_path)
-    current = runs.read_partitioned(spark, f"{scratch_dir}/current", QUARTERLY_SCHEMA)
+    current = runs.read_partitioned(spark, runs.newest_complete_run(spark, f"{scratch_dir}/published"), QUARTERLY_SCHEMA)
     assert spark_rows(current) == spark_rows(published)
     snap = tables.trip_records(spark, sf001).where(F.col("object_key") == result.snapshot_key)
     assert result.records_in == snap.count()
@@ -38,20 +38,20 @@ def test_quarterly_job_publishes_and_records(spark, sf001, scratch_dir):
     assert [(r.status, r.records_in, r.records_out) for r in hist] == [("SUCCESS", result.records_in, result.records_out)]
 
 
-def test_second_run_keeps_first_and_overwrites_current(spark, sf001, scratch_dir):
+def test_newer_run_supersedes_without_touching_the_first(spark, sf001, scratch_dir):
     first = _job(spark, sf001, scratch_dir, "2030-01-01T00-00-00Z")
     before = sorted(fs.list_names(spark, first.run_path))
-    # Fewer quarters in the current output must remove the others.
-    runs.write_partitioned(
-        runs.read_partitioned(spark, first.run_path, QUARTERLY_SCHEMA).where("quarter = 1"),
-        f"{scratch_dir}/current", ["year", "quarter"],
-    )
-    assert runs.read_partitioned(spark, f"{scratch_dir}/current", QUARTERLY_SCHEMA).where("quarter <> 1").count() == 0
-    second = _job(spark, sf001, scratch_dir, "2030-01-02T00-00-00Z")
+    # A newer run with fewer quarters replaces the current output: the old quarters are gone from it.
+    fewer = runs.read_partitioned(spark, first.run_path, QUARTERLY_SCHEMA).where("quarter = 1")
+    newer = runs.publish_run(fewer, f"{scratch_dir}/published", "2030-01-02T00-00-00Z", ["year", "quarter"])
+    current = runs.read_partitioned(spark, runs.newest_complete_run(spark, f"{scratch_dir}/published"), QUARTERLY_SCHEMA)
+    assert current.where("quarter <> 1").count() == 0 and current.count() == fewer.count()
+    second = _job(spark, sf001, scratch_dir, "2030-01-03T00-00-00Z")
     assert sorted(fs.list_names(spark, first.run_path)) == before
+    assert fs.is_complete(spark, newer)
     assert runs.newest_complete_run(spark, f"{scratch_dir}/published") == second.run_path
     with pytest.raises(Exception):
-        _job(spark, sf001, scratch_dir, "2030-01-02T00-00-00Z")
+        _job(spark, sf001, scratch_dir, "2030-01-03T00-00-00Z")
 
 
 def test_no_snapshot_fails_and_is_recorded(spark, sf001, scratch_dir):
@@ -59,7 +59,7 @@ def test_no_snapshot_fails_and_is_recorded(spark, sf001, scratch_dir):
     with pytest.raises(NoSnapshotError, match="trip_duration/"):
         pipelines.run_quarterly_job(
             spark, tables.trip_records(spark, sf001), listing,
-            f"{scratch_dir}/current", f"{scratch_dir}/published", f"{scratch_dir}/ledger",
+            f"{scratch_dir}/published", f"{scratch_dir}/ledger",
         )
     hist = run_history(ledger_log.read_events(spark, f"{scratch_dir}/ledger")).collect()
     assert [r.status for r in hist] == ["FAILED"]
@@ -70,12 +70,12 @@ def test_all_rows_rejected_gives_empty_run(spark, sf001, scratch_dir):
     trips = tables.trip_records(spark, sf001).withColumn("trip_duration", F.lit(0))
     result = pipelines.run_quarterly_job(
         spark, trips, tables.raw_objects(spark, sf001),
-        f"{scratch_dir}/current", f"{scratch_dir}/published", f"{scratch_dir}/ledger", stamp="2030-01-01T00-00-00Z",
+        f"{scratch_dir}/published", f"{scratch_dir}/ledger", stamp="2030-01-01T00-00-00Z",
     )
     assert result.records_out == 0 and result.records_in > 0
     assert runs.read_partitioned(spark, result.run_path, QUARTERLY_SCHEMA).count() == 0
-    n = pipelines.load_serving(spark, f"{scratch_dir}/published", f"{scratch_dir}/ledger", serving_path=f"{scratch_dir}/serving")
-    assert n == 0 and spark.read.schema(QUARTERLY_SCHEMA).parquet(f"{scratch_dir}/serving").count() == 0
+    n = pipelines.load_serving(spark, f"{scratch_dir}/published", f"{scratch_dir}/ledger", serving_root=f"{scratch_dir}/serving")
+    assert n == 0 and pipelines.read_serving(spark, f"{scratch_dir}/serving").count() == 0
 
 
 def test_serving_load_replaces_and_ignores_incomplete_runs(spark, sf001, scratch_dir):
@@ -88,8 +88,8 @@ def test_serving_load_replaces_and_ignores_incomplete_runs(spark, sf001, scratch
     assert not fs.is_complete(spark, stopped)
     serving = f"{scratch_dir}/serving"
     for _ in range(2):
-        n = pipelines.load_serving(spark, f"{scratch_dir}/published", f"{scratch_dir}/ledger", serving_path=serving)
-    table = spark.read.schema(QUARTERLY_SCHEMA).parquet(serving)
+        n = pipelines.load_serving(spark, f"{scratch_dir}/published", f"{scratch_dir}/ledger", serving_root=serving)
+    table = pipelines.read_serving(spark, serving)
     assert n == table.count()
     assert_same(table, sf001, trips_sql.QUARTERLY_TRIP_STATS_SQL)
     events = run_history(ledger_log.read_events(spark, f"{scratch_dir}/ledger"))
@@ -99,7 +99,7 @@ def test_serving_load_replaces_and_ignores_incomplete_runs(spark, sf001, scratch
 
 def test_serving_load_without_complete_run_fails(spark, scratch_dir):
     with pytest.raises(NoCompleteRunError):
-        pipelines.load_serving(spark, f"{scratch_dir}/nothing", f"{scratch_dir}/ledger", serving_path=f"{scratch_dir}/s")
+        pipelines.load_serving(spark, f"{scratch_dir}/nothing", f"{scratch_dir}/ledger", serving_root=f"{scratch_dir}/s")
 
 
 def test_upsert_resumes_and_is_idempotent(spark, sf001, scratch_dir):

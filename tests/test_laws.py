@@ -51,14 +51,14 @@ def test_current_table_holds_every_id_once(spark, sf001):
 def test_failed_run_leaves_earlier_runs_readable(spark, sf001, scratch_dir):
     ok = pipelines.run_quarterly_job(
         spark, tables.trip_records(spark, sf001), tables.raw_objects(spark, sf001),
-        f"{scratch_dir}/current", f"{scratch_dir}/published", f"{scratch_dir}/ledger", stamp="2030-01-01T00-00-00Z",
+        f"{scratch_dir}/published", f"{scratch_dir}/ledger", stamp="2030-01-01T00-00-00Z",
     )
     before = runs.read_partitioned(spark, ok.run_path, QUARTERLY_SCHEMA).collect()
     # A second run at the same stamp must fail without touching the first.
     with pytest.raises(Exception):
         pipelines.run_quarterly_job(
             spark, tables.trip_records(spark, sf001), tables.raw_objects(spark, sf001),
-            f"{scratch_dir}/current", f"{scratch_dir}/published", f"{scratch_dir}/ledger", stamp="2030-01-01T00-00-00Z",
+            f"{scratch_dir}/published", f"{scratch_dir}/ledger", stamp="2030-01-01T00-00-00Z",
         )
     assert runs.newest_complete_run(spark, f"{scratch_dir}/published") == ok.run_path
     assert sorted(runs.read_partitioned(spark, ok.run_path, QUARTERLY_SCHEMA).collect()) == sorted(before)
