@@ -221,8 +221,7 @@ def ingest_files(
     )
     present = {k: p for k, p in sources.items() if fs.is_file(spark, p) or fs.exists(spark, p)}
     missing = {k: p for k, p in sources.items() if k not in present}
-    files = spark.createDataFrame(list(present.items()) or [("", "")], "object_key string, source string")
-    files = files.where(F.col("object_key") != "")
+    files = spark.createDataFrame(list(present.items()), "object_key string, source string")
     digest = F.substring(F.sha2(F.col("object_key"), 256), 1, 16)
     landed = None
     if present:
