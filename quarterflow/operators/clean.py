@@ -97,15 +97,24 @@ def first_per_key(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
     """Keep the first row per key under ``order`` (ascending, NULLs first).
 
     ``carry`` columns ride along in the struct after the ordering fields, so the
-    kept row's values are returned whole.  Runs as a partial/final aggregation.
+    kept row's values are returned whole.  Rows failing ``where`` take no part;
+    keys left without a row are dropped.  Evaluating the condition inside the
+    aggregate (rather than in a filter Spark would push below the projection)
+    computes derived columns such as the parsed time once per row.  Runs as a
+    partial/final aggregation.
     """
     fields = list(order) + [c for c in carry if c not in order]
-    best = F.min(F.struct(*[F.col(c) for c in fields])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields])
+    row = F.struct(*[F.col(c) for c in fields])
+    best = F.min(F.when(where, row) if where is not None else row).alias("_best")
+    out = df.groupBy(*keys).agg(best)
+    if where is not None:
+        out = out.where(F.col("_best").isNotNull())
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields])
 
 
 def any_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,8 +140,10 @@ def clean_trips(snapshot: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame
     ``keys=("object_key", "id")`` to clean several extracts at once, each on its own.
     """
     trips = snapshot.select(*(k for k in keys if k not in TRIP_COLUMNS), *TRIP_COLUMNS)
-    valid = keep_valid(with_pickup_ts(trips))
-    kept = dedup_trips(valid, keys)
+    candidates = with_pickup_ts(trips.where(has_duration() & positive_duration()))
+    order = ["pickup_ts", "trip_duration", *TIE_BREAK_COLUMNS]
+    kept = first_per_key(candidates, list(keys), order, where=has_pickup_time())
+    kept = kept.select(*keys, *[c for c in TRIP_COLUMNS if c not in keys], "pickup_ts")
     return with_calendar_parts(kept)
 
 
@@ -146,7 +157,7 @@ def clean_trip_times(snapshot: DataFrame, keys: Sequence[str] = ("id",)) -> Data
     """
     extra = [k for k in keys if k not in TRIP_COLUMNS]
     trips = snapshot.select(*extra, "id", "pickup_datetime", "trip_duration")
-    valid = keep_valid(with_pickup_ts(trips))
-    kept = first_per_key(valid, list(keys), ["pickup_ts", "trip_duration"])
+    candidates = with_pickup_ts(trips.where(has_duration() & positive_duration()))
+    kept = first_per_key(candidates, list(keys), ["pickup_ts", "trip_duration"], where=has_pickup_time())
     return with_calendar_parts(kept)
 
