@@ -177,3 +177,57 @@ def trips_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_quarterly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly count, mean and exact lower median over the merged current trips table."""
     return count_mean_lower_median(trips_current(spark, data_dir), ["year", "quarter"])
+
+
+def _first_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per non-NULL id: its first extract (landing order), that extract's last_modified and
+    the previous extract's, and the row the cleaning rules keep within it (ids without
+    a valid row there are skipped)."""
+    ranks = _ranked_extracts(spark, data_dir)
+    trips = tables.trip_records(spark, data_dir).where(F.col("id").isNotNull())
+    first = trips.select("object_key", "id").join(ranks.select("object_key", "extract_rank"), "object_key")
+    first = first.groupBy("id").agg(F.min("extract_rank").alias("extract_rank"))
+    kept = clean_trips(trips, keys=("object_key", "id")).join(ranks, "object_key")
+    prev = ranks.select((F.col("extract_rank") + 1).alias("extract_rank"), F.col("last_modified").alias("prev_modified"))
+    return first.join(kept, ["id", "extract_rank"]).join(prev, "extract_rank", "left")
+
+
+def vendor_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor and pickup quarter: trips by first appearance, how many arrived late, and the share.
+
+    A trip is late when the extract landed just before its first extract was
+    modified after its pickup (as in ``late_arrival_report``); the vendor and
+    pickup are those of the row kept within the first extract.  Vendors whose
+    feeds lag show a high share.
+    """
+    firsts = _first_appearances(spark, data_dir)
+    late = F.coalesce(F.col("prev_modified") > F.col("pickup_ts"), F.lit(False))
+    out = firsts.groupBy("vendor_id", "year", "quarter").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(late).alias("late_trips")
+    )
+    return out.withColumn("late_share", F.col("late_trips") / F.col("trips"))
+
+
+def extract_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract and trip column: ids kept in both this and the previous extract, and how
+    many of them changed that column (NULLs comparing equal).
+
+    Each extract is cleaned on its own; consecutive extracts are paired by a
+    join on (id, rank), which holds at most one row per id and extract.
+    """
+    ranks = _ranked_extracts(spark, data_dir)
+    clean = clean_trips(tables.trip_records(spark, data_dir), keys=("object_key", "id")).where(F.col("id").isNotNull())
+    clean = clean.join(ranks.select("object_key", "extract_rank"), "object_key")
+    prev = clean.select(
+        "id", (F.col("extract_rank") + 1).alias("extract_rank"), F.col("object_key").alias("previous_key"),
+        *[F.col(c).alias(f"p_{c}") for c in CONTENT],
+    )
+    pairs = clean.join(prev, ["id", "extract_rank"])
+    per_key = pairs.groupBy("object_key", "previous_key").agg(
+        F.count(F.lit(1)).alias("common_ids"),
+        *[F.count_if(~F.col(c).eqNullSafe(F.col(f"p_{c}"))).alias(c) for c in CONTENT],
+    )
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("changed_ids")) for c in CONTENT])
+    return per_key.select("object_key", "previous_key", F.col("common_ids").cast("long"), F.explode(rows).alias("c")).select(
+        "object_key", "previous_key", "c.column_name", "common_ids", "c.changed_ids"
+    )

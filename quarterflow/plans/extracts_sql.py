@@ -113,3 +113,44 @@ CURRENT_QUARTERLY_STATS_SQL = f"""WITH {TRIPS_CURRENT_CTE}, ranked AS (
 SELECT year, quarter, count(*) AS trip_count, sum(trip_duration)::DOUBLE / count(*) AS avg_trip_duration_seconds,
        CAST(min(trip_duration) FILTER (WHERE rn >= (n + 1) // 2) AS INT) AS median_trip_duration_seconds
 FROM ranked GROUP BY year, quarter"""
+
+_FIRST_APPEARANCES = f"""{ORDER_CTE}, {CLEAN_ALL_CTE}, firsts AS (
+  SELECT id, min(extract_rank) AS r FROM trip_records JOIN ex USING (object_key) WHERE id IS NOT NULL GROUP BY id
+), k AS (
+  SELECT c.*, p.last_modified AS prev_lm
+  FROM firsts f JOIN ex e ON e.extract_rank = f.r
+  JOIN ca c ON c.object_key = e.object_key AND c.id = f.id
+  LEFT JOIN ex p ON p.extract_rank = f.r - 1
+)"""
+
+VENDOR_LATE_SHARE_SQL = f"""WITH {_FIRST_APPEARANCES}
+SELECT vendor_id, year, quarter, count(*) AS trips, count(*) FILTER (WHERE prev_lm > pickup_ts) AS late_trips,
+       (count(*) FILTER (WHERE prev_lm > pickup_ts))::DOUBLE / count(*) AS late_share
+FROM k GROUP BY 1, 2, 3"""
+
+EXTRACT_COLUMN_CHANGES_SQL = f"""WITH {ORDER_CTE}, {CLEAN_ALL_CTE}, c AS (
+  SELECT ca.*, ex.extract_rank FROM ca JOIN ex USING (object_key) WHERE id IS NOT NULL
+), pairs AS (
+  SELECT a.object_key, b.object_key AS previous_key,
+         (a.vendor_id IS DISTINCT FROM b.vendor_id)::INT AS vendor_id,
+         (a.pickup_datetime IS DISTINCT FROM b.pickup_datetime)::INT AS pickup_datetime,
+         (a.dropoff_datetime IS DISTINCT FROM b.dropoff_datetime)::INT AS dropoff_datetime,
+         (a.passenger_count IS DISTINCT FROM b.passenger_count)::INT AS passenger_count,
+         (a.pickup_longitude IS DISTINCT FROM b.pickup_longitude)::INT AS pickup_longitude,
+         (a.pickup_latitude IS DISTINCT FROM b.pickup_latitude)::INT AS pickup_latitude,
+         (a.dropoff_longitude IS DISTINCT FROM b.dropoff_longitude)::INT AS dropoff_longitude,
+         (a.dropoff_latitude IS DISTINCT FROM b.dropoff_latitude)::INT AS dropoff_latitude,
+         (a.store_and_fwd_flag IS DISTINCT FROM b.store_and_fwd_flag)::INT AS store_and_fwd_flag,
+         (a.trip_duration IS DISTINCT FROM b.trip_duration)::INT AS trip_duration
+  FROM c a JOIN c b ON b.id = a.id AND b.extract_rank = a.extract_rank - 1
+), s AS (
+  SELECT object_key, previous_key, count(*) AS common_ids, sum(vendor_id) AS vendor_id, sum(pickup_datetime) AS pickup_datetime,
+         sum(dropoff_datetime) AS dropoff_datetime, sum(passenger_count) AS passenger_count,
+         sum(pickup_longitude) AS pickup_longitude, sum(pickup_latitude) AS pickup_latitude,
+         sum(dropoff_longitude) AS dropoff_longitude, sum(dropoff_latitude) AS dropoff_latitude,
+         sum(store_and_fwd_flag) AS store_and_fwd_flag, sum(trip_duration) AS trip_duration
+  FROM pairs GROUP BY 1, 2
+)
+SELECT object_key, previous_key, column_name, common_ids, CAST(changed_ids AS BIGINT) AS changed_ids
+FROM s UNPIVOT (changed_ids FOR column_name IN (vendor_id, pickup_datetime, dropoff_datetime, passenger_count,
+  pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, store_and_fwd_flag, trip_duration))"""

@@ -33,6 +33,8 @@ CASES = [
     (extracts.quarter_restatement, extracts_sql.QUARTER_RESTATEMENT_SQL),
     (extracts.trips_current, extracts_sql.TRIPS_CURRENT_UPSERT_SQL),
     (extracts.current_quarterly_stats, extracts_sql.CURRENT_QUARTERLY_STATS_SQL),
+    (extracts.vendor_late_share, extracts_sql.VENDOR_LATE_SHARE_SQL),
+    (extracts.extract_column_changes, extracts_sql.EXTRACT_COLUMN_CHANGES_SQL),
 ]
 
 
