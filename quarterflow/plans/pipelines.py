@@ -219,52 +219,73 @@ def ingest_files(
         spark, ledger_path,
         [ledger_log.event(run_ids[k], INGEST_JOB, "STARTED", p, snapshot_root) for k, p in sources.items()],
     )
-    present = {k: p for k, p in sources.items() if fs.is_file(spark, p) or fs.exists(spark, p)}
+    present = {k: p for k, p in sources.items() if fs.exists(spark, p)}
     missing = {k: p for k, p in sources.items() if k not in present}
-    files = spark.createDataFrame(list(present.items()), "object_key string, source string")
-    digest = F.substring(F.sha2(F.col("object_key"), 256), 1, 16)
-    landed = None
-    if present:
-        paths = list(present.values())
-        if fs.exists(spark, snapshot_root):
-            raise IngestError(f"snapshot location {snapshot_root} exists; refusing to overwrite")
-        data = csv_lines.read_trip_csv_text(spark, paths).withColumn("source", _canonical_path(F.col("_metadata.file_path")))
-        counts = csv_lines.file_line_counts(spark, paths).withColumn("source", _canonical_path(F.col("file_path")))
-        key_of = {_canonical(_qualify(spark, p)): k for k, p in present.items()}
-        key_map = spark.createDataFrame(list(key_of.items()), "source string, object_key string")
-        data = data.join(F.broadcast(key_map), "source").withColumn("file", digest)
-        data.select(*TRIP_COLUMNS, "file").write.mode("errorifexists").partitionBy("file").option(
-            "header", "true"
-        ).option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(snapshot_root)
-        estimates = counts.join(F.broadcast(key_map), "source").select("object_key", "estimated_rows")
-        landed = files.join(estimates, "object_key", "left").select(
-            "object_key",
-            F.concat(F.lit(snapshot_root + "/file="), digest).alias("snapshot_path"),
-            F.coalesce(F.col("estimated_rows"), F.lit(0)).cast("long").alias("estimated_rows"),
-            F.lit("SUCCESS").alias("status"),
+    done = [
+        ledger_log.event(run_ids[k], INGEST_JOB, "FAILED", message=f"FileNotFoundError: input file not found: {p}")
+        for k, p in missing.items()
+    ]
+    rows = []
+    try:
+        if present:
+            rows = _land(spark, present, snapshot_root)
+    except Exception as exc:
+        done += [
+            ledger_log.event(run_ids[k], INGEST_JOB, "FAILED", message=f"{type(exc).__name__}: {exc}") for k in present
+        ]
+        ledger_log.append_events(spark, ledger_path, done)
+        raise
+    done += [
+        ledger_log.event(
+            run_ids[r["object_key"]], INGEST_JOB, "SUCCESS", records_in=r["estimated_rows"],
+            message=f"landed {present[r['object_key']]} at {r['snapshot_path']}",
         )
-        # A file with no data rows has no part file yet: give it a header-only one.
-        for row in landed.select("snapshot_path").collect():
-            if not fs.exists(spark, row["snapshot_path"]):
-                fs.write_text(spark, row["snapshot_path"] + "/part-00000-empty.csv", TRIP_HEADER + "\n")
-    done = []
-    if landed is not None:
-        for row in landed.collect():
-            done.append(
-                ledger_log.event(
-                    run_ids[row["object_key"]], INGEST_JOB, "SUCCESS", records_in=row["estimated_rows"],
-                    message=f"landed {present[row['object_key']]} at {row['snapshot_path']}",
-                )
-            )
-    for k, p in missing.items():
-        done.append(ledger_log.event(run_ids[k], INGEST_JOB, "FAILED", message=f"FileNotFoundError: input file not found: {p}"))
+        for r in rows
+    ]
     ledger_log.append_events(spark, ledger_path, done)
     if missing:
         raise IngestError(f"input files not found: {sorted(missing.values())}")
-    return landed if landed is not None else files.select(
-        "object_key", F.lit(None).cast("string").alias("snapshot_path"),
-        F.lit(None).cast("long").alias("estimated_rows"), F.lit("SUCCESS").alias("status"),
+    return spark.createDataFrame(rows, INGEST_RESULT_SCHEMA)
+
+
+INGEST_RESULT_SCHEMA = "object_key string, snapshot_path string, estimated_rows bigint, status string"
+
+
+def _land(spark: SparkSession, present: dict[str, str], snapshot_root: str) -> list:
+    """Land the files in one write and count their lines in one job; one result row per file."""
+    if fs.exists(spark, snapshot_root):
+        raise IngestError(f"snapshot location {snapshot_root} exists; refusing to overwrite")
+    paths = list(present.values())
+    key_of = {_canonical(_qualify(spark, p)): k for k, p in present.items()}
+    # One row per input file, from the caller's list: a proven small side.
+    key_map = F.broadcast(spark.createDataFrame(list(key_of.items()), "source string, object_key string"))
+    digest = F.substring(F.sha2(F.col("object_key"), 256), 1, 16)
+    data = csv_lines.read_trip_csv_text(spark, paths).withColumn("source", _canonical_path(F.col("_metadata.file_path")))
+    data = data.join(key_map, "source").withColumn("file", digest)
+    (
+        data.select(*TRIP_COLUMNS, "file")
+        .write.mode("errorifexists")
+        .partitionBy("file")
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(snapshot_root)
+    )
+    counts = csv_lines.file_line_counts(spark, paths).withColumn("source", _canonical_path(F.col("file_path")))
+    estimates = counts.join(key_map, "source").select("object_key", "estimated_rows")
+    files = spark.createDataFrame(list(present.items()), "object_key string, source string")
+    result = files.join(estimates, "object_key", "left").select(
+        "object_key",
+        F.concat(F.lit(snapshot_root + "/file="), digest).alias("snapshot_path"),
+        F.coalesce(F.col("estimated_rows"), F.lit(0)).cast("long").alias("estimated_rows"),
+        F.lit("SUCCESS").alias("status"),
     )
+    rows = result.collect()
+    for r in rows:
+        # A file without data rows has no part file: give it a header-only one.
+        if not fs.exists(spark, r["snapshot_path"]):
+            fs.write_text(spark, r["snapshot_path"] + "/part-00000-empty.csv", TRIP_HEADER + "\n")
+    return rows
 
 
 def _qualify(spark: SparkSession, path: str) -> str:
