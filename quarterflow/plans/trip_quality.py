@@ -57,11 +57,8 @@ def coordinate_out_of_range(
 def duration_dropoff_mismatch(spark: SparkSession, data_dir: str, tolerance_seconds: int = 60) -> DataFrame:
     """Clean trips whose duration differs by more than the tolerance from dropoff - pickup."""
     clean = newest_clean_trips(spark, data_dir).withColumn("dropoff_ts", parse_utc_timestamp("dropoff_datetime"))
-    gap = F.floor((F.unix_micros("dropoff_ts") - F.unix_micros("pickup_ts")) / F.lit(1_000_000)).cast("long")
-    # Whole seconds toward zero, so a dropoff 0.5 s early is a gap of 0, not -1.
-    gap = F.when(
-        F.unix_micros("dropoff_ts") >= F.unix_micros("pickup_ts"), gap
-    ).otherwise(-F.floor((F.unix_micros("pickup_ts") - F.unix_micros("dropoff_ts")) / F.lit(1_000_000)).cast("long"))
+    # Whole seconds, truncated toward zero on the exact microsecond difference.
+    gap = F.call_function("div", F.unix_micros("dropoff_ts") - F.unix_micros("pickup_ts"), F.lit(1_000_000)).cast("long")
     out = clean.withColumn("gap_seconds", gap)
     out = out.where(F.col("gap_seconds").isNull() | (F.abs(F.col("gap_seconds") - F.col("trip_duration")) > tolerance_seconds))
     return out.select("id", "pickup_ts", "dropoff_ts", "trip_duration", "gap_seconds")
@@ -166,7 +163,8 @@ def rejected_rows(snapshot: DataFrame) -> DataFrame:
     )
     both = invalid.select(*TRIP_COLUMNS, "_copies", "_reason").unionByName(dup)
     both = both.where(F.col("_copies") > 0)
-    return both.select(*TRIP_COLUMNS, F.col("_reason").alias("reason"), F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_i")).drop("_i")
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
+    return both.select(*TRIP_COLUMNS, F.col("_reason").alias("reason"), copies).drop("_copy")
 
 
 def trip_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
