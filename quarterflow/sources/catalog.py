@@ -127,7 +127,8 @@ def published_runs(listing: DataFrame, bucket: str = PROCESSED_BUCKET, prefix: s
     """
     keys = listing.where((F.col("bucket") == bucket) & F.col("object_key").startswith(prefix))
     keys = keys.withColumn("run_stamp", run_stamp(prefix=prefix)).where(F.col("run_stamp") != "")
-    rel = F.expr("substring(object_key, length('" + prefix + "run=') + length(run_stamp) + 2)")
+    # Key relative to the run directory: after "<prefix>run=<stamp>/".
+    rel = F.col("object_key").substr(F.lit(len(prefix) + len("run=") + 2) + F.length("run_stamp"), F.lit(1 << 30))
     name = F.element_at(F.split(F.col("object_key"), "/"), -1)
     is_marker = rel == F.lit("_SUCCESS")
     is_data = (
