@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterflow.operators.clean import clean_trips, is_valid_trip, with_pickup_ts
+from quarterflow.operators.clean import (
+    first_per_key,
+    has_duration,
+    has_pickup_time,
+    is_valid_trip,
+    positive_duration,
+    with_calendar_parts,
+    with_pickup_ts,
+)
 from quarterflow.operators.ledger import counted_events, fold_aggregates, fold_columns
 from quarterflow.operators.stats import count_mean_lower_median
 from quarterflow.schemas import LEDGER_EVENT_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
@@ -112,21 +120,21 @@ def run_status(
 
     A stateful streaming aggregation folds each run's events (``max``/``min``
     of ordered structs, so arrival order and redelivered copies do not
-    matter); in update mode every batch emits the runs it changed, which are
-    upserted by run id.
+    matter); in update mode every batch appends only the runs it changed to a
+    changelog, and readers take each run's latest row.
     """
     utc(spark)
     events = spark.readStream.schema(LEDGER_EVENT_SCHEMA).parquet(events_dir)
     folded = counted_events(events).groupBy("run_id").agg(*fold_aggregates())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(batch.select(*fold_columns()), batch_id, table_dir, ["run_id"])
+        sinks.append_changes(batch.select(*fold_columns()), batch_id, table_dir)
 
     return _start(folded, checkpoint, handle, trigger, output_mode="update")
 
 
 def read_run_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    return sinks.read_upserted(spark, table_dir, RUN_STATUS_SCHEMA)
+    return sinks.read_latest(spark, table_dir, RUN_STATUS_SCHEMA, ["run_id"])
 
 
 def job_failure_counts(
@@ -135,7 +143,7 @@ def job_failure_counts(
     """Failed run events per job and UTC hour; a redelivered event counts once, none is dropped as late.
 
     Deduplication by event id keeps every seen id in state (no watermark, as
-    late events must still count); the hourly counts are upserted.
+    late events must still count); changed hourly counts go to a changelog.
     """
     utc(spark)
     events = spark.readStream.schema(LEDGER_EVENT_SCHEMA).parquet(events_dir)
@@ -145,11 +153,15 @@ def job_failure_counts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(batch, batch_id, table_dir, ["job_name", "window_start"])
+        sinks.append_changes(batch, batch_id, table_dir)
 
     return _start(counts, checkpoint, handle, trigger, output_mode="update")
 
 
+def read_failure_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sinks.read_latest(spark, table_dir, FAILURE_COUNT_SCHEMA, ["job_name", "window_start"])
+
+
 FAILURE_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("job_name", T.StringType()),
@@ -186,11 +198,15 @@ def hourly_pickups(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(batch, batch_id, table_dir, ["window_start"])
+        sinks.append_changes(batch, batch_id, table_dir)
 
     return _start(counts, checkpoint, handle, trigger, output_mode="update")
 
 
+def read_hourly_pickups(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sinks.read_latest(spark, table_dir, HOURLY_SCHEMA, ["window_start"])
+
+
 def late_drop_windows(
     spark: SparkSession,
     rows_dir: str,
@@ -216,7 +232,13 @@ def late_drop_windows(
     return _start(counts, checkpoint, handle, trigger, output_mode="append")
 
 
-QUARTERLY_STATE_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("pickup_ts", T.TimestampType())])
+KEPT_TIMES_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("pickup_ts", T.TimestampType()),
+        T.StructField("trip_duration", T.IntegerType()),
+    ]
+)
 
 
 def quarterly_stats(
@@ -224,22 +246,27 @@ def quarterly_stats(
 ) -> StreamingQuery:
     """Maintain quarterly statistics of the arriving snapshot rows.
 
-    Each batch is cleaned and merged into the per-id table of kept rows (a
-    later row displaces an earlier one when the keep-order prefers it; the
-    merge is a min over the same ordered struct, so it is associative and
-    replay-safe).  Statistics are derived from the per-id table on read.
+    Spark's state store keeps, per id, the smallest (pickup time, duration)
+    of its valid rows so far, which is the pair the cleaning rules keep; a
+    later row displaces an earlier one exactly when it sorts first.  The
+    aggregation combines rows map-side within each micro-batch, and in update
+    mode each batch appends only the ids whose kept pair changed.  Readers
+    take the smallest pair per id from the changelog and aggregate.
     """
     utc(spark)
-    rows = _trip_stream(spark, rows_dir)
+    rows = _trip_stream(spark, rows_dir).where(has_duration() & positive_duration())
+    best = with_pickup_ts(rows).groupBy("id").agg(
+        F.min(F.when(has_pickup_time(), F.struct("pickup_ts", "trip_duration"))).alias("best")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = clean_trips(batch).select(*TRIP_COLUMNS, "pickup_ts")
-        sinks.upsert_merge_min(kept, batch_id, state_dir, "id")
+        kept = batch.where(F.col("best").isNotNull()).select("id", "best.pickup_ts", "best.trip_duration")
+        sinks.append_changes(kept, batch_id, state_dir)
 
-    return _start(rows, checkpoint, handle, trigger)
+    return _start(best, checkpoint, handle, trigger, output_mode="update")
 
 
 def read_quarterly_stats(spark: SparkSession, state_dir: str) -> DataFrame:
-    kept = sinks.read_upserted(spark, state_dir, QUARTERLY_STATE_SCHEMA)
-    kept = kept.withColumns({"year": F.year("pickup_ts").cast("int"), "quarter": F.quarter("pickup_ts").cast("int")})
-    return count_mean_lower_median(kept, ["year", "quarter"])
+    log = sinks.read_appended(spark, state_dir, KEPT_TIMES_SCHEMA)
+    kept = first_per_key(log, ["id"], ["pickup_ts", "trip_duration"])
+    return count_mean_lower_median(with_calendar_parts(kept), ["year", "quarter"])

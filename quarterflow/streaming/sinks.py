@@ -50,56 +50,18 @@ def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    older = [p for n, p in _committed(spark, root, "version") if n < batch_id]
-    return older[-1] if older else None
+def append_changes(changes: DataFrame, batch_id: int, root: str) -> None:
+    """Changelog sink for update-mode aggregations: append the batch's changed rows with their batch id.
 
-
-def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str]) -> None:
-    """Upsert sink for update-mode aggregations: rows of the batch replace rows with equal keys.
-
-    Version ``n`` is built from the newest committed version older than ``n``
-    plus the batch, so a replayed batch rebuilds the same rows.
+    Each micro-batch costs only its own changes; the current table is
+    derived on read (:func:`read_latest`).
     """
-    spark = batch.sparkSession
-    prev_path = _previous_version(spark, root, batch_id)
-    if prev_path:
-        prev = spark.read.parquet(prev_path)
-        cond = [prev[k].eqNullSafe(batch[k]) for k in keys]
-        kept = prev.join(batch.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(batch)
-    else:
-        merged = batch
-    _write_attempt(merged, f"{root}/version={batch_id}")
-
-
-def read_upserted(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version of an upsert sink."""
-    committed = _committed(spark, root, "version")
-    if not committed:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(committed[-1][1])
-
+    append_batch(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, root)
 
-def latest_by_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Per key, the row with the greatest ``order`` value."""
-    cols = [c for c in df.columns if c not in keys]
-    best = df.groupBy(*keys).agg(F.max(F.struct(order, *[c for c in cols if c != order])).alias("_r"))
-    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
-
-def upsert_merge_min(batch: DataFrame, batch_id: int, root: str, key: str) -> None:
-    """Merge sink keeping, per key, the smallest row under the column order of ``batch``.
-
-    Used for deduplication state: a replayed batch rebuilds the same version
-    from the same previous version.
-    """
-    spark = batch.sparkSession
-    prev_path = _previous_version(spark, root, batch_id)
-    both = batch
-    if prev_path:
-        both = spark.read.parquet(prev_path).select(*batch.columns).unionByName(batch)
-    cols = [c for c in batch.columns if c != key]
-    order = ["pickup_ts", "trip_duration"] + [c for c in cols if c not in ("pickup_ts", "trip_duration")]
-    best = both.groupBy(key).agg(F.min(F.struct(*order)).alias("_r"))
-    _write_attempt(best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]), f"{root}/version={batch_id}")
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current rows of a changelog: per key, the row of the latest batch (a partial/final aggregation)."""
+    log = read_appended(spark, root, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
