@@ -82,16 +82,6 @@ def reject_reason(ts: str = "pickup_ts", value: str = "trip_duration") -> Column
     )
 
 
-def trip_order_struct(columns: Sequence[str] | None = None) -> Column:
-    """Struct whose ascending order is the keep-order of the deduplication rule.
-
-    Struct comparison is field by field with NULL lowest, which is exactly
-    "ascending, NULLs first" for each field.
-    """
-    cols = list(columns) if columns is not None else ["pickup_ts", "trip_duration", *TIE_BREAK_COLUMNS]
-    return F.struct(*[F.col(c) for c in cols])
-
-
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -160,4 +150,3 @@ def clean_trip_times(snapshot: DataFrame, keys: Sequence[str] = ("id",)) -> Data
     candidates = with_pickup_ts(trips.where(has_duration() & positive_duration()))
     kept = first_per_key(candidates, list(keys), ["pickup_ts", "trip_duration"], where=has_pickup_time())
     return with_calendar_parts(kept)
-

@@ -36,13 +36,6 @@ def append_events(spark: SparkSession, ledger_path: str, rows: list[tuple]) -> N
         event_rows(spark, rows).coalesce(1).write.mode("append").parquet(ledger_path)
 
 
-def append_event_frame(events: DataFrame, ledger_path: str) -> None:
-    """Append events computed by Spark (one per input file, say)."""
-    events.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_EVENT_SCHEMA.fields]).write.mode("append").parquet(
-        ledger_path
-    )
-
-
 def read_events(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.schema(LEDGER_EVENT_SCHEMA).parquet(ledger_path)
 

@@ -219,3 +219,12 @@ def test_stratified_sample_size_and_reproducibility(spark, sf001):
     for t in totals:
         n, f = t.trip_count, 0.01
         assert abs(sizes.get((t.year, t.quarter), 0) - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_unordered_dedup_and_validity_filter(spark):
+    from quarterflow.operators.clean import any_per_key, keep_valid, with_pickup_ts
+
+    rows = [_trip("a", "2016-01-01", 5), _trip("a", "2016-01-02", 6), _trip(None, "junk", 7), _trip("b", "2016-01-01", 0)]
+    df = spark.createDataFrame(rows, TRIP_SCHEMA)
+    assert sorted((r.id or "") for r in any_per_key(df, ["id"]).collect()) == ["", "a", "b"]
+    assert [r.id for r in keep_valid(with_pickup_ts(df)).collect()] == ["a", "a"]
