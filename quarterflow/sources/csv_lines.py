@@ -96,13 +96,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     fields = data_lines(lines).withColumn("_f", csv_fields("line")).withColumn("fields", F.size("_f"))
 
     def bad_int(i: int):
-        v = F.col("_f")[i - 1]
+        v = F.get(F.col("_f"), i - 1)
         as_long = F.when(v.rlike(INT_PATTERN) & (F.length(v) <= 19), v).cast("long")
         ok = v.rlike(INT_PATTERN) & as_long.between(-(2**31), 2**31 - 1)
         return (v != "") & ~F.coalesce(ok, F.lit(False))
 
     def bad_dec(i: int):
-        v = F.col("_f")[i - 1]
+        v = F.get(F.col("_f"), i - 1)
         return (v != "") & ~v.rlike(DECIMAL_PATTERN)
 
     bad_number = F.lit(False)
