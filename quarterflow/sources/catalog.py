@@ -166,8 +166,8 @@ def run_partitions(
     files = listing.where((F.col("bucket") == bucket) & F.col("object_key").startswith(f"{prefix}run={stamp}/"))
     files = files.where(F.col("object_key").rlike(pattern)).withColumns(
         {
-            "year": F.regexp_extract("object_key", pattern, 1).cast("int"),
-            "quarter": F.regexp_extract("object_key", pattern, 2).cast("int"),
+            "year": F.regexp_extract("object_key", pattern, 1).try_cast("int"),
+            "quarter": F.regexp_extract("object_key", pattern, 2).try_cast("int"),
             "_name": F.regexp_extract("object_key", pattern, 3),
         }
     )

@@ -97,8 +97,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
     def bad_int(i: int):
         v = F.get(F.col("_f"), i - 1)
-        as_long = F.when(v.rlike(INT_PATTERN) & (F.length(v) <= 19), v).cast("long")
-        ok = v.rlike(INT_PATTERN) & as_long.between(-(2**31), 2**31 - 1)
+        ok = v.rlike(INT_PATTERN) & v.try_cast("long").between(-(2**31), 2**31 - 1)
         return (v != "") & ~F.coalesce(ok, F.lit(False))
 
     def bad_dec(i: int):
