@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterflow.operators.clean import clean_trips, is_valid_trip, with_pickup_ts
+from quarterflow.operators.clean import clean_trip_times, clean_trips, is_valid_trip, with_pickup_ts
 from quarterflow.operators.stats import count_mean_lower_median
 from quarterflow.schemas import TRIP_COLUMNS
 from quarterflow.sources import tables
@@ -136,7 +136,7 @@ def quarter_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     extract and regrouped, so the comparison needs no join.
     """
     ranks = _ranked_extracts(spark, data_dir).select("object_key", "extract_rank")
-    clean = clean_trips(tables.trip_records(spark, data_dir), keys=("object_key", "id"))
+    clean = clean_trip_times(tables.trip_records(spark, data_dir), keys=("object_key", "id"))
     stats = clean.groupBy("object_key", "year", "quarter").agg(
         F.count(F.lit(1)).alias("trip_count"),
         (F.sum(F.col("trip_duration").cast("long")) / F.count(F.lit(1))).alias("avg_trip_duration_seconds"),
@@ -175,8 +175,18 @@ def trips_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_quarterly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly count, mean and exact lower median over the merged current trips table."""
-    return count_mean_lower_median(trips_current(spark, data_dir), ["year", "quarter"])
+    """Quarterly count, mean and exact lower median over the merged current trips table.
+
+    Only each id's current pickup time and duration matter, so every extract
+    is reduced with the narrow (pickup time, duration) rule before the
+    newest-extract-wins merge.
+    """
+    ranks = _ranked_extracts(spark, data_dir).select("object_key", "extract_rank")
+    clean = clean_trip_times(tables.trip_records(spark, data_dir), keys=("object_key", "id"))
+    clean = clean.where(F.col("id").isNotNull()).join(ranks, "object_key")
+    latest = clean.groupBy("id").agg(F.max(F.struct("extract_rank", "trip_duration", "year", "quarter")).alias("r"))
+    current = latest.select("r.trip_duration", "r.year", "r.quarter")
+    return count_mean_lower_median(current, ["year", "quarter"])
 
 
 def _first_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
