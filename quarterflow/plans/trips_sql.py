@@ -254,3 +254,25 @@ SELECT CAST(year(pickup_ts) AS INT) AS year, CAST(quarter(pickup_ts) AS INT) AS
 FROM valid GROUP BY 1, 2"""
 
 QUARTERLY_TRIP_STATS_SQL = QUARTERLY_STATS_EXACT_MEDIAN_SQL
+
+_PROFILE_PARTS = [
+    ("id", "count(*) FILTER (WHERE id = '')", "0"),
+    ("vendor_id", "0", "0"),
+    ("pickup_datetime", "count(*) FILTER (WHERE pickup_datetime = '')",
+     f"count(*) FILTER (WHERE pickup_datetime IS NOT NULL AND {PICKUP_TS_SQL} IS NULL)"),
+    ("dropoff_datetime", "count(*) FILTER (WHERE dropoff_datetime = '')",
+     f"count(*) FILTER (WHERE dropoff_datetime IS NOT NULL AND {DROPOFF_TS_SQL} IS NULL)"),
+    ("passenger_count", "0", "0"),
+    ("pickup_longitude", "0", "count(*) FILTER (WHERE pickup_longitude = 0.0)"),
+    ("pickup_latitude", "0", "count(*) FILTER (WHERE pickup_latitude = 0.0)"),
+    ("dropoff_longitude", "0", "count(*) FILTER (WHERE dropoff_longitude = 0.0)"),
+    ("dropoff_latitude", "0", "count(*) FILTER (WHERE dropoff_latitude = 0.0)"),
+    ("store_and_fwd_flag", "count(*) FILTER (WHERE store_and_fwd_flag = '')", "0"),
+    ("trip_duration", "0", "count(*) FILTER (WHERE trip_duration <= 0)"),
+]
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT object_key, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"CAST({empties} AS BIGINT) AS empties, CAST({unusable} AS BIGINT) AS unusable FROM trip_records GROUP BY object_key"
+    for c, empties, unusable in _PROFILE_PARTS
+)

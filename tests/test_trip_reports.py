@@ -31,6 +31,7 @@ CASES = [
     (trip_quality.implied_speed_outliers, trips_sql.IMPLIED_SPEED_OUTLIERS_SQL),
     (trip_quality.trip_reject_quarantine, trips_sql.TRIP_REJECT_QUARANTINE_SQL),
     (trip_quality.validation_summary, trips_sql.VALIDATION_SUMMARY_SQL),
+    (trip_quality.column_null_profile, trips_sql.COLUMN_NULL_PROFILE_SQL),
 ]
 
 
