@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pyspark.sql.functions as F
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -228,3 +229,22 @@ def test_unordered_dedup_and_validity_filter(spark):
     df = spark.createDataFrame(rows, TRIP_SCHEMA)
     assert sorted((r.id or "") for r in any_per_key(df, ["id"]).collect()) == ["", "a", "b"]
     assert [r.id for r in keep_valid(with_pickup_ts(df)).collect()] == ["a", "a"]
+
+
+def test_latest_snapshot_rules(spark):
+    from quarterflow.sources.catalog import NoSnapshotError, latest_snapshot_key
+
+    t = dt.datetime(2021, 1, 1, tzinfo=UTC)
+    later = dt.datetime(2022, 1, 1, tzinfo=UTC)
+    schema = "object_key string, bucket string, last_modified timestamp, size_bytes long, etag string"
+    rows = [
+        ("trip_duration/b.csv", "raw", t, 1, "x"),
+        ("trip_duration/a.csv", "raw", t, 1, "x"),
+        ("trip_duration/", "raw", later, 0, "x"),  # a newer folder marker never counts
+        ("trip_duration_archive/z.csv", "raw", later, 1, "x"),  # a sibling prefix does not match
+        ("trip_duration/c.csv", "processed", later, 1, "x"),  # another bucket
+    ]
+    listing = spark.createDataFrame(rows, schema)
+    assert latest_snapshot_key(listing) == "trip_duration/a.csv"
+    with pytest.raises(NoSnapshotError, match="raw"):
+        latest_snapshot_key(listing.where("object_key NOT LIKE 'trip_duration/%.csv' OR bucket <> 'raw'"))
