@@ -241,3 +241,25 @@ def extract_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key.select("object_key", "previous_key", F.col("common_ids").cast("long"), F.explode(rows).alias("c")).select(
         "object_key", "previous_key", "c.column_name", "common_ids", "c.changed_ids"
     )
+
+
+def extract_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract and pickup quarter: ids kept in the previous extract that this one no longer holds.
+
+    An id counts as removed when the previous extract (landing order) has a
+    clean row for it and this extract has no row with that id at all; the
+    quarter is that of the previous extract's kept row.  Corrections show up
+    in ``extract_column_changes``; deletions here.
+    """
+    ranks = _ranked_extracts(spark, data_dir).select("object_key", "extract_rank")
+    trips = tables.trip_records(spark, data_dir).where(F.col("id").isNotNull())
+    kept = clean_trip_times(trips, keys=("object_key", "id")).join(ranks, "object_key")
+    held = trips.select("object_key", "id").distinct().join(ranks, "object_key")
+    nxt = ranks.select(F.col("extract_rank").alias("_r"), F.col("object_key").alias("next_key"))
+    prev = kept.withColumn("_r", F.col("extract_rank") + 1).join(nxt, "_r")
+    gone = prev.join(
+        held.select(F.col("object_key").alias("next_key"), "id"), ["next_key", "id"], "left_anti"
+    )
+    return gone.groupBy(F.col("next_key").alias("object_key"), F.col("object_key").alias("previous_key"), "year", "quarter").agg(
+        F.count(F.lit(1)).alias("removed_ids")
+    )

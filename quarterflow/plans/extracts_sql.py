@@ -154,3 +154,11 @@ EXTRACT_COLUMN_CHANGES_SQL = f"""WITH {ORDER_CTE}, {CLEAN_ALL_CTE}, c AS (
 SELECT object_key, previous_key, column_name, common_ids, CAST(changed_ids AS BIGINT) AS changed_ids
 FROM s UNPIVOT (changed_ids FOR column_name IN (vendor_id, pickup_datetime, dropoff_datetime, passenger_count,
   pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, store_and_fwd_flag, trip_duration))"""
+
+EXTRACT_DELETIONS_SQL = f"""WITH {ORDER_CTE}, {CLEAN_ALL_CTE}, held AS (
+  SELECT DISTINCT object_key, id FROM trip_records WHERE id IS NOT NULL
+)
+SELECT n.object_key, p.object_key AS previous_key, c.year, c.quarter, count(*) AS removed_ids
+FROM ca c JOIN ex p ON p.object_key = c.object_key JOIN ex n ON n.extract_rank = p.extract_rank + 1
+WHERE c.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM held h WHERE h.object_key = n.object_key AND h.id = c.id)
+GROUP BY 1, 2, 3, 4"""

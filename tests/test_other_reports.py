@@ -35,6 +35,7 @@ CASES = [
     (extracts.current_quarterly_stats, extracts_sql.CURRENT_QUARTERLY_STATS_SQL),
     (extracts.vendor_late_share, extracts_sql.VENDOR_LATE_SHARE_SQL),
     (extracts.extract_column_changes, extracts_sql.EXTRACT_COLUMN_CHANGES_SQL),
+    (extracts.extract_deletions, extracts_sql.EXTRACT_DELETIONS_SQL),
 ]
 
 
