@@ -81,15 +81,22 @@ def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per id: the extracts that held it (in landing order), its rows and distinct versions."""
+    """Per id: the extracts that held it (in landing order), its rows and distinct versions.
+
+    Two plain aggregations: per (id, content) the repeat count and the
+    extracts holding it, then per id; the per-id extract list is bounded by
+    the number of extracts.
+    """
     trips = tables.trip_records(spark, data_dir).where(F.col("id").isNotNull())
     ranks = _ranked_extracts(spark, data_dir).select("object_key", "extract_rank")
-    per_key = trips.groupBy("id", "object_key", *CONTENT).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_key.join(ranks, "object_key")
-    per_id = per_key.groupBy("id").agg(
+    trips = trips.join(ranks, "object_key")
+    per_version = trips.groupBy("id", *CONTENT).agg(
+        F.count(F.lit(1)).alias("_n"), F.collect_set(F.struct("extract_rank", "object_key")).alias("_ex")
+    )
+    per_id = per_version.groupBy("id").agg(
         F.sum("_n").cast("long").alias("rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in CONTENT])).cast("long").alias("versions"),
-        F.array_sort(F.collect_set(F.struct("extract_rank", "object_key"))).alias("_ex"),
+        F.count(F.lit(1)).cast("long").alias("versions"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_ex")))).alias("_ex"),
     )
     extracts = F.transform("_ex", lambda x: x["object_key"])
     return per_id.select(
