@@ -54,6 +54,7 @@ def _trip(id_, ts, dur, vendor=1, flag="N"):
 
 
 def test_clean_and_quarterly_rules(spark):
+    # Made-up trips for the test, with bad times, missing and non-positive durations.
     rows = [
         _trip("a1", "2016-01-01 00:00:00", 100),
         _trip("a2", "2016-02-29 12:00:00", 200),
@@ -122,6 +123,7 @@ def _event(eid, run, status, t, job="j", inp=None, n=None, msg=None):
 
 
 def test_run_history_fold(spark):
+    # Made-up run events for the test.
     events = [
         _event(1, 10, "STARTED", 0, inp="in"),
         _event(2, 10, "SUCCESS", 5, n=7),
@@ -169,6 +171,7 @@ HEADER = "id,vendor_id,pickup_datetime,dropoff_datetime,passenger_count,pickup_l
 
 
 def test_csv_lines_parse_by_position(spark):
+    # Made-up lines for the test: a header with a byte-order mark, short, long and mistyped rows.
     lines = [
         ("f", 1, "﻿" + HEADER + "\r"),
         ("f", 2, "a,1,2016-01-01 00:00:00,,1,-73.9,40.7,-73.9,40.7,N,100\r"),
