@@ -347,3 +347,35 @@ def order_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly statistics sorted by year, then quarter."""
     return in_period_order(quarterly_trip_stats(spark, data_dir))
 
+
+
+def vendor_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor and quarter: trips, lower median duration and its change against the
+    vendor's previous calendar quarter (NULL when that quarter has no trips).
+
+    A vendor whose meter or clock changes shows a jump its peers do not.  The
+    previous quarter is found by sending each row to itself and to the next
+    quarter and regrouping, so no window spans a vendor's history.
+    """
+    stats = count_mean_lower_median(newest_clean_trips(spark, data_dir), [*PERIOD, "vendor_id"])
+    idx = F.col("year") * 4 + (F.col("quarter") - 1)
+    spread = stats.select(
+        "vendor_id",
+        "trip_count",
+        "median_trip_duration_seconds",
+        F.explode(F.array(F.struct(idx.alias("k"), F.lit(0).alias("off")), F.struct((idx + 1).alias("k"), F.lit(1).alias("off")))).alias("t"),
+    ).select("vendor_id", "trip_count", "median_trip_duration_seconds", "t.k", "t.off")
+    g = spread.groupBy("vendor_id", "k").agg(
+        F.max(F.when(F.col("off") == 0, F.col("trip_count"))).alias("trip_count"),
+        F.max(F.when(F.col("off") == 0, F.col("median_trip_duration_seconds"))).alias("median"),
+        F.max(F.when(F.col("off") == 1, F.col("median_trip_duration_seconds"))).alias("prev_median"),
+    ).where(F.col("trip_count").isNotNull())
+    return g.select(
+        "vendor_id",
+        F.floor(F.col("k") / 4).cast("int").alias("year"),
+        (F.pmod(F.col("k"), F.lit(4)) + 1).cast("int").alias("quarter"),
+        "trip_count",
+        F.col("median").alias("median_trip_duration_seconds"),
+        F.col("prev_median").alias("prev_median_seconds"),
+        (F.col("median") - F.col("prev_median")).alias("median_change_seconds"),
+    )

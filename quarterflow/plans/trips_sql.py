@@ -276,3 +276,11 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"CAST({empties} AS BIGINT) AS empties, CAST({unusable} AS BIGINT) AS unusable FROM trip_records GROUP BY object_key"
     for c, empties, unusable in _PROFILE_PARTS
 )
+
+VENDOR_DURATION_DRIFT_SQL = f"""WITH s AS ({QUARTERLY_STATS_BY_VENDOR_SQL}), k AS (
+  SELECT *, year * 4 + quarter - 1 AS qk FROM s
+)
+SELECT a.vendor_id, a.year, a.quarter, a.trip_count, a.median_trip_duration_seconds,
+       b.median_trip_duration_seconds AS prev_median_seconds,
+       a.median_trip_duration_seconds - b.median_trip_duration_seconds AS median_change_seconds
+FROM k a LEFT JOIN k b ON b.vendor_id IS NOT DISTINCT FROM a.vendor_id AND b.qk = a.qk - 1"""

@@ -32,6 +32,7 @@ CASES = [
     (trip_quality.trip_reject_quarantine, trips_sql.TRIP_REJECT_QUARANTINE_SQL),
     (trip_quality.validation_summary, trips_sql.VALIDATION_SUMMARY_SQL),
     (trip_quality.column_null_profile, trips_sql.COLUMN_NULL_PROFILE_SQL),
+    (trip_stats.vendor_duration_drift, trips_sql.VENDOR_DURATION_DRIFT_SQL),
 ]
 
 
