@@ -1,12 +1,13 @@
 """The three jobs of the batch workload, each recording its runs in the event log.
 
 * :func:`run_quarterly_job`  newest snapshot -> clean trips -> quarterly
-  statistics, written as the current partitioned output and published as a
-  new run (the flagship job);
+  statistics, published as a new year/quarter-partitioned run that becomes
+  the current output (the flagship job);
 * :func:`load_serving` newest complete run -> serving table (JDBC, or a
-  Parquet table when no URL is given);
+  versioned Parquet table when no URL is given);
 * :func:`ingest_files` dropped CSV files -> stamped raw snapshots with a
-  line-based row estimate.
+  line-based row estimate;
+* :func:`resume_quarterly` a rerun after a stopped or failed run.
 
 Jobs take every location as an argument.  The ``(spark, data_dir)`` functions
 at the end run a job into a fresh folder under the session's shared folder
@@ -15,6 +16,7 @@ and return what it produced.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterflow.operators.clean import clean_trip_times
+from quarterflow.plans.snapshot import newest_clean_trip_times, newest_snapshot
 from quarterflow.plans.trip_quality import rejected_rows, write_quarantine
 from quarterflow.plans.trip_stats import quarterly_stats
 from quarterflow.schemas import QUARTERLY_SCHEMA, TRIP_COLUMNS, TRIP_HEADER
@@ -336,8 +339,6 @@ def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_reject_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the newest snapshot's rejected rows to a quarantine table and return it."""
-    from quarterflow.plans.snapshot import newest_snapshot
-
     path = fresh_dir(spark, "quarantine")
     write_quarantine(rejected_rows(newest_snapshot(spark, data_dir)), path)
     q = spark.read.parquet(path)
@@ -359,24 +360,21 @@ def resume_quarterly(
     earlier run untouched.  Returns the rows of the newest complete run,
     which is the new one.
     """
-    existing = set(fs.list_names(spark, publish_root))
+    stamps = [n[len("run="):] for n in fs.list_names(spark, publish_root) if n.startswith("run=")]
     stamp = stamp or runs.utc_stamp()
-    while f"run={stamp}" in existing:
-        stamp = runs.utc_stamp(_next_second(stamp))
+    if stamps and stamp <= max(stamps):
+        # The rerun must sort after every earlier run, stopped ones included.
+        stamp = runs.utc_stamp(_next_second(max(stamps)))
     run_quarterly_job(spark, trips, listing, publish_root, ledger_path, stamp=stamp)
     return runs.read_partitioned(spark, runs.newest_complete_run(spark, publish_root), QUARTERLY_SCHEMA)
 
 
-def _next_second(stamp: str):
-    import datetime as dt
-
+def _next_second(stamp: str) -> dt.datetime:
     return dt.datetime.strptime(stamp, runs.STAMP_FORMAT).replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=1)
 
 
 def partitioned_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly statistics written as year/quarter-partitioned Parquet and read back by schema."""
-    from quarterflow.plans.snapshot import newest_clean_trip_times
-
     path = fresh_dir(spark, "partitioned")
     runs.write_partitioned(quarterly_stats(newest_clean_trip_times(spark, data_dir)), path, ["year", "quarter"])
     return runs.read_partitioned(spark, path, QUARTERLY_SCHEMA)
