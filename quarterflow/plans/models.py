@@ -83,7 +83,7 @@ def trip_features(clean: DataFrame) -> DataFrame:
     return clean.withColumns(cols)
 
 
-def fit_duration_model(train: DataFrame, seed: int = 11, max_iter: int = 40, max_depth: int = 6):
+def fit_duration_model(train: DataFrame, seed: int = 11, max_iter: int = 20, max_depth: int = 6):
     """Gradient-boosted trees on ``ln(1 + duration)``, so the loss is the squared log error."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(
