@@ -87,13 +87,13 @@ def run_quarterly_job(
     ``trips`` holds the typed rows of every extract (with ``object_key``);
     ``listing`` is the raw object listing that decides which one is newest.
     Steps: record STARTED; pick the newest snapshot (clear error when none);
-    compute statistics in one plan, counting input and output rows with
-    observations instead of extra scans; publish the run, partitioned by year
+    compute the statistics in one plan and publish the run, partitioned by year
     and quarter, under ``run=<stamp>`` (completion marker written last by the
     committer).  The newest complete run is the current output, so the new
     run replaces the earlier output for every reader while earlier runs stay
-    intact.  Record SUCCESS with both counts, or FAILED with the error, which
-    is re-raised.
+    intact.  Record SUCCESS with ``records_in`` (snapshot rows, counted from
+    the key column alone) and ``records_out`` (rows of the committed run), or
+    FAILED with the error, which is re-raised.
     """
     utc(spark)
     run_id = run_id if run_id is not None else ledger_log.new_id()
@@ -104,17 +104,17 @@ def run_quarterly_job(
     )
     try:
         key = latest_snapshot_key(listing, bucket, prefix)
+        snapshot = trips.where(F.col("object_key") == F.lit(key))
         # Only the columns the statistics depend on are read (see clean_trip_times).
-        snapshot = trips.where(F.col("object_key") == F.lit(key)).select("id", "pickup_datetime", "trip_duration")
-        seen = Observation("records_in")
-        snapshot = snapshot.observe(seen, F.count(F.lit(1)).alias("n"))
-        stats = quarterly_stats(clean_trip_times(snapshot), accuracy=accuracy)
-        out = Observation("records_out")
-        stats = stats.observe(out, F.count(F.lit(1)).alias("n"))
-        with _ExcludeRule(spark, _KEEP_EMPTY_RELATIONS):
-            runs.publish_run(stats, publish_root, stamp, ["year", "quarter"])
-        records_in = int(seen.get["n"])
-        records_out = int(out.get["n"])
+        stats = quarterly_stats(
+            clean_trip_times(snapshot.select("id", "pickup_datetime", "trip_duration")), accuracy=accuracy
+        )
+        runs.publish_run(stats, publish_root, stamp, ["year", "quarter"])
+        # Counts come from data, not accumulators: a map stage re-run after a lost
+        # executor could apply accumulator updates twice.  The input count reads
+        # only the key column; the output count reads the committed run.
+        records_in = snapshot.select("object_key").count()
+        records_out = runs.read_partitioned(spark, run_path, QUARTERLY_SCHEMA).count()
     except Exception as exc:
         ledger_log.append_events(
             spark, ledger_path, [ledger_log.event(run_id, QUARTERLY_JOB, "FAILED", message=f"{type(exc).__name__}: {exc}")]
