@@ -9,8 +9,9 @@ from quarterflow.functions.text import last_nonblank_line
 from quarterflow.functions.timestamps import seconds_between
 from quarterflow.operators.ledger import constraint_violations, merge_ledger, run_history as fold_runs
 from quarterflow.operators.stats import exact_percentiles
+from quarterflow.schemas import LEDGER_SCHEMA
 from quarterflow.session import fresh_dir
-from quarterflow.sources import tables
+from quarterflow.sources import fs, tables
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +41,30 @@ def write_ledger(merged: DataFrame, ledger_root: str, version: str) -> str:
     return path
 
 
+def current_ledger(spark: SparkSession, ledger_root: str) -> DataFrame:
+    """The current ledger table: its newest complete version."""
+    versions = [v for v in fs.numbered_subdirs(spark, ledger_root, "version") if fs.is_complete(spark, f"{ledger_root}/version={v}")]
+    if not versions:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger_root}/version={versions[-1]}")
+
+
+def merge_into_current(spark: SparkSession, ledger_root: str, events: DataFrame) -> DataFrame:
+    """Merge folded ``events`` into the current ledger at ``ledger_root`` as its next version.
+
+    Merging the same events again yields the same rows in a new version.
+    """
+    taken = fs.numbered_subdirs(spark, ledger_root, "version")
+    merged = merge_ledger(current_ledger(spark, ledger_root), fold_runs(events))
+    write_ledger(merged, ledger_root, str((taken[-1] + 1) if taken else 1))
+    return current_ledger(spark, ledger_root)
+
+
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the folded events into the exported ledger and publish it as the current ledger."""
     root = fresh_dir(spark, "ledger")
-    path = write_ledger(merged_ledger(spark, data_dir), root, "1")
-    return spark.read.parquet(path)
+    write_ledger(tables.ledger_snapshot(spark, data_dir).select(*LEDGER_SCHEMA.fieldNames()), root, "1")
+    return merge_into_current(spark, root, tables.ledger_events(spark, data_dir))
 
 
 def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,3 +162,15 @@ def test_typed_csv_file_read_matches_line_parse(spark, scratch_dir):
     )
     from_lines = csv_lines.parse_trip_lines(lines).drop("object_key", "line_no")
     assert spark_rows(from_file) == spark_rows(from_lines)
+
+
+def test_ledger_merge_into_current_is_idempotent(spark, sf001, scratch_dir):
+    from quarterflow.plans import ledger_reports
+
+    root = f"{scratch_dir}/ledger_table"
+    ledger_reports.write_ledger(tables.ledger_snapshot(spark, sf001), root, "1")
+    events = tables.ledger_events(spark, sf001)
+    first = ledger_reports.merge_into_current(spark, root, events)
+    second = ledger_reports.merge_into_current(spark, root, events)
+    assert spark_rows(first) == spark_rows(second)
+    assert sorted(fs.list_names(spark, root)) == ["version=1", "version=2", "version=3"]
