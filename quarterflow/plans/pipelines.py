@@ -366,7 +366,7 @@ def resume_quarterly(
         # The rerun must sort after every earlier run, stopped ones included.
         stamp = runs.utc_stamp(_next_second(max(stamps)))
     run_quarterly_job(spark, trips, listing, publish_root, ledger_path, stamp=stamp)
-    return runs.read_partitioned(spark, runs.newest_complete_run(spark, publish_root), QUARTERLY_SCHEMA)
+    return runs.read_current(spark, publish_root, QUARTERLY_SCHEMA)
 
 
 def _next_second(stamp: str) -> dt.datetime:

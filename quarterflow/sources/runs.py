@@ -62,3 +62,8 @@ def newest_complete_run(spark: SparkSession, root: str) -> str:
     if not stamps:
         raise NoCompleteRunError(f"no complete run under {root!r}")
     return f"{root.rstrip('/')}/run={stamps[-1]}"
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The current output under ``root``: the newest complete run, read with ``schema``."""
+    return read_partitioned(spark, newest_complete_run(spark, root), schema)

@@ -29,7 +29,7 @@ def test_quarterly_job_publishes_and_records(spark, sf001, scratch_dir):
     published = runs.read_partitioned(spark, result.run_path, QUARTERLY_SCHEMA)
     assert_same(published, sf001, trips_sql.QUARTERLY_TRIP_STATS_SQL)
     assert fs.is_complete(spark, result.run_path)
-    current = runs.read_partitioned(spark, runs.newest_complete_run(spark, f"{scratch_dir}/published"), QUARTERLY_SCHEMA)
+    current = runs.read_current(spark, f"{scratch_dir}/published", QUARTERLY_SCHEMA)
     assert spark_rows(current) == spark_rows(published)
     snap = tables.trip_records(spark, sf001).where(F.col("object_key") == result.snapshot_key)
     assert result.records_in == snap.count()
@@ -44,7 +44,7 @@ def test_newer_run_supersedes_without_touching_the_first(spark, sf001, scratch_d
     # A newer run with fewer quarters replaces the current output: the old quarters are gone from it.
     fewer = runs.read_partitioned(spark, first.run_path, QUARTERLY_SCHEMA).where("quarter = 1")
     newer = runs.publish_run(fewer, f"{scratch_dir}/published", "2030-01-02T00-00-00Z", ["year", "quarter"])
-    current = runs.read_partitioned(spark, runs.newest_complete_run(spark, f"{scratch_dir}/published"), QUARTERLY_SCHEMA)
+    current = runs.read_current(spark, f"{scratch_dir}/published", QUARTERLY_SCHEMA)
     assert current.where("quarter <> 1").count() == 0 and current.count() == fewer.count()
     second = _job(spark, sf001, scratch_dir, "2030-01-03T00-00-00Z")
     assert sorted(fs.list_names(spark, first.run_path)) == before
