@@ -21,3 +21,19 @@ def test_flagship_plan_prunes_pushes_and_shuffles_twice(spark, sf001):
     assert "Window" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_exact_median_shuffles_histograms_not_rows(spark, sf001):
+    plan = _plan(spark, trip_stats.quarterly_stats_exact_median(spark, sf001))
+    # id dedup, then (quarter, duration) counts, then the per-quarter running count.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "Exchange hashpartitioning(year#" in plan and "Expand" not in plan
+
+
+def test_ledger_fold_is_one_aggregation(spark, sf001):
+    from quarterflow.plans import ledger_reports
+
+    plan = _plan(spark, ledger_reports.run_history(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Window" not in plan
+    assert "partial_max" in plan and "partial_min" in plan
