@@ -251,3 +251,24 @@ def test_latest_snapshot_rules(spark):
     assert latest_snapshot_key(listing) == "trip_duration/a.csv"
     with pytest.raises(NoSnapshotError, match="raw"):
         latest_snapshot_key(listing.where("object_key NOT LIKE 'trip_duration/%.csv' OR bucket <> 'raw'"))
+
+
+def test_success_gaps_across_buckets_and_ties(spark, scratch_dir):
+    from quarterflow.plans import ledger_reports
+
+    # Made-up runs for the test: successes at day 1 00:00, day 1 12:00, day 3 12:00, day 5 12:00.
+    def t(day, hour):
+        return dt.datetime(2021, 1, day, hour, tzinfo=UTC)
+
+    events = []
+    for i, (day, hour) in enumerate([(1, 0), (1, 12), (3, 12), (5, 12)]):
+        events.append((2 * i, 100 + i, "j", "STARTED", t(day, hour) - dt.timedelta(minutes=5), None, None, None, None, None))
+        events.append((2 * i + 1, 100 + i, "j", "SUCCESS", t(day, hour), None, None, 1, None, None))
+    path = f"{scratch_dir}/data"
+    spark.createDataFrame(events, LEDGER_EVENT_SCHEMA).write.parquet(f"{path}/ledger_events.parquet")
+    row = ledger_reports.job_success_gaps(spark, path).collect()
+    assert len(row) == 1
+    r = row[0]
+    # Two 48-hour gaps tie; the earlier one wins.
+    assert (r.successes, r.max_gap_hours) == (4, 48.0)
+    assert (r.gap_start, r.gap_end) == (dt.datetime(2021, 1, 1, 12), dt.datetime(2021, 1, 3, 12))
