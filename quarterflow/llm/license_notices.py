@@ -44,7 +44,8 @@ class NoticeScanner:
 
     A notice with up to k wrong letters, cut into k + 1 pieces, holds one of
     them unchanged. So one pass for all pieces finds every place to look at, and
-    fuzzy matching is needed only there.
+    fuzzy matching is needed only there. Of notices that
+    overlap, the one with the fewest edits counts.
     """
 
     def __init__(self, notices: dict[str, str], phrases: dict[str, str]) -> None:
@@ -80,12 +81,13 @@ class NoticeScanner:
                 begin = max(0, last + 1 - length - offset - edits)
                 match = pattern.search(line, begin, begin + size + 2 * edits)
                 if match:
-                    spans.add((match.start() + (line[match.start()] == " "), match.end() - 1, label, sum(match.fuzzy_counts)))
-        best: dict[tuple[str, int], tuple] = {}
-        for first, last, label, edits in spans:
-            key, value = (label, place(first)), (edits, place(last))
-            best[key] = min(best.get(key, value), value)
-        found += [(label, first, last, edits, False) for (label, first), (edits, last) in sorted(best.items())]
+                    begin, end = match.start() + (line[match.start()] == " "), match.end() - (line[match.end() - 1] == " ")
+                    spans.add((sum(match.fuzzy_counts), begin, end, label))
+        taken: list[tuple[int, int]] = []
+        for edits, begin, end, label in sorted(spans):
+            if all(end <= a or begin >= b for a, b in taken):
+                taken.append((begin, end))
+                found.append((label, place(begin), place(end - 1), edits, False))
         return len(words), found
 
 

@@ -38,8 +38,8 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50) -> Da
     2. Windows of half the length are looked up first, and only those with the
        least hash among all halves of some full window, about one in 13 words.
        Equal full windows choose equal halves, so none is missed.
-    3. Where all chosen halves are repeated, the windows are extended to twice
-       their length and looked up again. That is the length asked for, and
+    3. Where such a half is repeated, the windows around it, of twice its length,
+       are looked up again. That is the length asked for, and
        longer repeats are covered by their windows, so the doubling ends there.
     """
     base = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
@@ -92,8 +92,8 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(out[:n], out[width - done : width - done + n])
 
 
-def _chosen(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all half windows, which are chosen, and the starts of all full windows."""
+def _chosen(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all half windows, which are chosen, the starts of all full windows, and the least half in each."""
     half = size // 2
     hashes = words.windows(half)
     n = max(0, len(words.hashes) - size + 1)
@@ -104,11 +104,12 @@ def _chosen(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     np.add.at(inside, words.first[:-1][some] + counts[some], -1)
     inside = np.cumsum(inside)[:n] > 0
     if not inside.any():
-        return hashes, np.zeros(len(hashes), bool), np.flatnonzero(inside)
+        return hashes, np.zeros(len(hashes), bool), np.flatnonzero(inside), np.empty(0, np.uint64)
     span = size - half + 1
     least = np.where(inside, _sliding(np.minimum, hashes, span), np.uint64(0))
     edge = np.zeros(span - 1, np.uint64)
-    return hashes, _sliding(np.maximum, np.concatenate([edge, least, edge]), span) == hashes, np.flatnonzero(inside)
+    chosen = _sliding(np.maximum, np.concatenate([edge, least, edge]), span) == hashes
+    return hashes, chosen, np.flatnonzero(inside), least[inside]
 
 
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -121,7 +122,7 @@ def _halves(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     for batch in batches:
         for rows, texts in chunks(batch, "text"):
             words = Words(texts)
-            hashes, chosen, _ = _chosen(words, size)
+            hashes, chosen, _, _ = _chosen(words, size)
             long = np.flatnonzero(np.diff(words.first) >= size)
             a, b = words.first[long], words.first[long + 1]
             digest = words.runs(a, b).view(np.int64), words.runs(a + 1, b).view(np.int64)
@@ -137,17 +138,13 @@ def _halves(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Full windows whose chosen halves are all repeated, with their first word's place in the text."""
+    """Full windows whose least half is repeated, with their first word's place in the text."""
     for batch in batches:
         for rows, texts in chunks(batch, "text"):
             words = Words(texts)
-            hashes, chosen, starts = _chosen(words, size)
+            _, _, starts, least = _chosen(words, size)
             known = np.unique(batch.column("parts")[rows].flatten().to_numpy()).view(np.uint64)
-            single = np.zeros(len(hashes) + 1, np.int64)
-            at = np.flatnonzero(chosen)
-            single[at + 1] = ~np.isin(hashes[at], known)
-            single = np.cumsum(single)
-            starts = starts[single[starts + size - size // 2 + 1] == single[starts]]
+            starts = starts[np.isin(least, known)]
             text = np.searchsorted(words.first, starts, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [

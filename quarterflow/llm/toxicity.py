@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterflow.llm.bpe import PieceCache
+from quarterflow.llm.word_hashes import Words, constants
 from quarterflow.sources.tables import read_table
 
-#: Labelled documents that a model is fitted on, of each class, and their largest length.
-TRAINING_DOCUMENTS, TRAINING_CHARS = 1500, 10_000
+#: Labelled documents that a model is fitted on at most, clean and toxic ones, and their largest length.
+TRAINING_DOCUMENTS, TRAINING_CHARS = (2000, 1000), 5_000
 #: Lengths of word beginnings that count as features beside the whole word.
 BEGINNINGS = (4, 5, 6)
-#: How often more than in clean documents a feature must occur to mark a word as toxic, and in how many.
-MARKING_ODDS, MARKING_DOCUMENTS = 12.0, 4
+#: A feature marks a word as toxic if it is so many times as frequent in toxic documents as in clean
+#: ones, and a likelihood-ratio test rules out chance (30: about one feature in 20 million).
+MARKING_ODDS, MARKING_TEST = 12.0, 30.0
 
 EDGES = re.compile(r"^\W+|\W+$")
 RESULT = "struct<score:double,spans:array<struct<start:int,end:int,score:double>>>"
@@ -86,6 +88,25 @@ def _summary(p: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def _unlike(texts: list[str]) -> list[int]:
+    """Places of texts that share none of 32 MinHash values of three-word shingles with an earlier one."""
+    seen, out = set(), []
+    flips, factors = constants(32, 5), constants(32, 6)
+    for i, text in enumerate(texts):
+        shingles = Words([text.encode()]).windows(3)
+        least = {(k, int(((shingles ^ flips[k]) * factors[k]).min())) for k in range(32)} if len(shingles) else {text}
+        if not least & seen:
+            out.append(i)
+        seen |= least
+    return out
+
+
+def _surprise(a: int, b: int, n_a: int, n_b: int) -> float:
+    """Likelihood-ratio statistic of a feature's being in ``a`` of ``n_a`` documents and ``b`` of ``n_b`` others."""
+    share = (a + b) / (n_a + n_b)
+    return 2 * sum(x * np.log(x / (n * share)) for x, n in ((a, n_a), (b, n_b)) if x)
+
+
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit a model on labelled documents.
 
@@ -108,7 +129,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         for i, f in enumerate(
             f
             for f, c in counts[1].items()
-            if c >= MARKING_DOCUMENTS and c / n[1] > MARKING_ODDS * (counts[0][f] + 0.5) / n[0]
+            if c / n[1] > MARKING_ODDS * counts[0][f] / n[0] and _surprise(c, counts[0][f], n[1], n[0]) > MARKING_TEST
         )
     }
     first = np.concatenate([[0], np.cumsum([len(w) for w in split])])
@@ -128,7 +149,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     seen = np.zeros((2, 2))
     np.add.at(seen, (labels[follows - 1].astype(int), labels[follows].astype(int)), 1)
     words, bias, steps = np.zeros(len(marking)), -4.0, np.zeros((2, 2))
-    for _ in range(25):
+    for _ in range(15):
         weights = np.full(first[-1], bias)
         np.add.at(weights, at, words[feature])
         ahead, back, p = marginals(weights, first, steps)
@@ -152,13 +173,13 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
 
 def fit_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit a model on a bounded sample: up to 1,500 toxic and 1,500 clean documents of 10,000 characters at most.
+    """Fit a model on a bounded sample: up to 2,000 clean and 1,000 toxic documents of 5,000 characters at most.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows whose label is not 0 or 1 are
     left out. Which documents are taken depends on their ids' hashes alone.
     """
     ids = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
-    few = [ids.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for c in (0, 1)]
+    few = [ids.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS[c]) for c in (0, 1)]
     texts = documents.select("doc_id", "text").where(F.char_length("text") <= TRAINING_CHARS)
     rows = texts.join(F.broadcast(few[0].union(few[1])), "doc_id").orderBy("doc_id", "toxic", "text").collect()
     return fit([r.text for r in rows], [r.toxic for r in rows])
