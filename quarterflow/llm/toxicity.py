@@ -114,8 +114,12 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     more frequent in toxic documents than in clean ones; all other words are
     labelled clean. The chain is then fitted to these labels by gradient ascent
     on their conditional likelihood, and the documents' labels give the scale.
-    Without documents of both classes, every score is 0.
+    Without documents of both classes, every score is 0. Of texts that share
+    much only one is used, or words of a text with many copies would pass for
+    frequent ones.
     """
+    unlike = _unlike(texts)
+    texts, toxic = [texts[i] for i in unlike], [toxic[i] for i in unlike]
     counts = {0: Counter(), 1: Counter()}
     split = [t.lower().split() for t in texts]
     known = PieceCache(features)
