@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarterflow.llm.bpe import BytePairs, SpacedText
+from quarterflow.llm.bpe import SPLIT, SpacedText
 from quarterflow.sources.tables import read_table
 
 #: Documents' last parts that are packed together.
@@ -91,11 +93,12 @@ def byte_tokens(tokenizer: Tokenizer) -> dict[bytes, int]:
 
 
 def _encoder(model: str) -> Callable[[str], bytes]:
-    """Encodes texts as the tokenizer does; those with one of its special strings by itself."""
+    """Encodes texts as the tokenizer does, which is slow itself and gets only texts with a special string."""
     if hash(model) not in _encoders:
         tokenizer = Tokenizer.from_str(model)
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        spaced = SpacedText(BytePairs(byte_tokens(tokenizer)).encode)
+        words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=byte_tokens(tokenizer), special_tokens={})
+        spaced = SpacedText(lambda text: array("I", words.encode_ordinary(text)).tobytes())
 
         def encode(text: str) -> bytes:
             if any(s in text for s in special):
