@@ -12,7 +12,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_trailing_cr(col: Column | str) -> Column:
     """Drop one carriage return at the end of a line."""
-    return F.regexp_replace(_c(col), "\r$", "")
+    return F.regexp_replace(_c(col), r"\r\z", "")
 
 
 def is_blank(col: Column | str) -> Column:
@@ -28,10 +28,11 @@ def last_nonblank_line(col: Column | str) -> Column:
     return F.when(F.size(kept) > 0, F.try_element_at(kept, F.lit(-1)))
 
 
-# Fields of a CSV line split on commas that are not inside double quotes.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def csv_fields(col: Column | str) -> Column:
-    """Fields of a CSV line, split outside double quotes, quotes removed."""
-    return F.transform(F.split(_c(col), CSV_FIELD_SPLIT, -1), lambda x: F.regexp_replace(x, '"', ""))
+    """Fields of a CSV line, split on commas outside double quotes, quotes removed.
+
+    Every second piece between quotes lies outside them, also where the last
+    quote is never closed, so one pass over the line is enough.
+    """
+    outside = lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece)
+    return F.split(F.array_join(F.transform(F.split(_c(col), '"', -1), outside), ""), "\n", -1)

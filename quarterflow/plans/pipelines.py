@@ -17,6 +17,7 @@ and return what it produced.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -31,7 +32,7 @@ from quarterflow.plans.trip_stats import quarterly_stats
 from quarterflow.schemas import QUARTERLY_SCHEMA, TRIP_COLUMNS, TRIP_HEADER
 from quarterflow.session import fresh_dir, utc
 from quarterflow.sources import csv_lines, fs, jdbc, ledger_log, runs, tables
-from quarterflow.sources.catalog import RAW_BUCKET, TRIP_PREFIX, latest_snapshot_key
+from quarterflow.sources.catalog import RAW_BUCKET, TRIP_PREFIX, NoSnapshotError, latest_snapshot_key
 
 QUARTERLY_JOB = "trip_quarterly_aggregate"
 SERVING_JOB = "trip_serving_load"
@@ -206,8 +207,8 @@ def ingest_files(
     """Land dropped CSV files unchanged as stamped snapshots and record each as a run.
 
     ``sources`` maps each file's key to its path.  All files are landed by one
-    distributed job: read as headered all-string CSV and written, with a
-    header in every part file and no trimming, under
+    distributed job: read as headered all-string CSV, as wide as the widest
+    record, and written, with a header in every part file and no trimming, under
     ``<landing_root>/snapshot=<stamp>/file=<digest of key>/`` (an existing
     location fails the write).  Row estimates (lines - 1) come from one
     line-count job over the same files.  Every file gets a STARTED event
@@ -260,37 +261,57 @@ def _land(spark: SparkSession, present: dict[str, str], snapshot_root: str) -> l
         raise IngestError(f"snapshot location {snapshot_root} exists; refusing to overwrite")
     paths = list(present.values())
     key_of = {_canonical(_qualify(spark, p)): k for k, p in present.items()}
-    # One row per input file, from the caller's list: a proven small side.
-    key_map = F.broadcast(spark.createDataFrame(list(key_of.items()), "source string, object_key string"))
+    key_map = spark.createDataFrame(list(key_of.items()), "source string, object_key string")
+    if len(key_of) <= 100_000:  # a few MB; rows then stay in their files' order
+        key_map = F.broadcast(key_map)
+    counts = csv_lines.file_line_counts(spark, paths).withColumn("source", _canonical_path(F.col("file_path")))
+    counted = {r["object_key"]: r for r in counts.join(key_map, "source").collect()}
+    unread = [p for k, p in present.items() if k not in counted and fs.length(spark, p)]
+    if unread:
+        raise IngestError(f"no line was read from files that are not empty: {sorted(unread)}")
     digest = F.substring(F.sha2(F.col("object_key"), 256), 1, 16)
-    data = csv_lines.read_trip_csv_text(spark, paths).withColumn("source", _canonical_path(F.col("_metadata.file_path")))
-    data = data.join(key_map, "source").withColumn("file", digest)
+    width = max([len(TRIP_COLUMNS), *(r["fields"] for r in counted.values())])
+    data = csv_lines.read_trip_csv_text(spark, paths, width)
+    fields = data.columns
+    data = data.withColumn("source", _canonical_path(F.col("_metadata.file_path")))
     (
-        data.select(*TRIP_COLUMNS, "file")
+        data.join(key_map, "source")
+        .select(*fields, digest.alias("file"))
         .write.mode("errorifexists")
         .partitionBy("file")
+        .options(**csv_lines.CSV_OPTIONS)
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(snapshot_root)
     )
-    counts = csv_lines.file_line_counts(spark, paths).withColumn("source", _canonical_path(F.col("file_path")))
-    estimates = counts.join(key_map, "source").select("object_key", "estimated_rows")
-    files = spark.createDataFrame(list(present.items()), "object_key string, source string")
-    result = files.join(estimates, "object_key", "left").select(
-        "object_key",
-        F.concat(F.lit(snapshot_root + "/file="), digest).alias("snapshot_path"),
-        F.coalesce(F.col("estimated_rows"), F.lit(0)).cast("long").alias("estimated_rows"),
-        F.lit("SUCCESS").alias("status"),
-    )
-    rows = result.collect()
-    for r in rows:
+    rows = []
+    for key in present:
+        path = f"{snapshot_root}/file={hashlib.sha256(key.encode()).hexdigest()[:16]}"
+        estimate = counted[key]["estimated_rows"] if key in counted else 0
         # A file without data rows has no part file: give it a header-only one.
-        if not fs.exists(spark, r["snapshot_path"]):
-            fs.write_text(spark, r["snapshot_path"] + "/part-00000-empty.csv", TRIP_HEADER + "\n")
+        if not fs.exists(spark, path):
+            fs.write_text(spark, path + "/part-00000-empty.csv", TRIP_HEADER + "\n")
+        rows.append({"object_key": key, "snapshot_path": path, "estimated_rows": estimate, "status": "SUCCESS"})
     return rows
 
 
+def run_quarterly_job_on_landed(
+    spark: SparkSession, landing_root: str, publish_root: str, ledger_path: str, stamp: str | None = None
+) -> QuarterlyRun:
+    """Run the quarterly job on the newest complete snapshot that :func:`ingest_files` has landed."""
+    landed = fs.complete_subdirs(spark, landing_root, "snapshot")
+    if not landed:
+        raise NoSnapshotError(f"no complete snapshot under {landing_root}")
+    key = f"{TRIP_PREFIX}snapshot={landed[-1]}"
+    trips = csv_lines.read_trip_csv(spark, f"{landing_root.rstrip('/')}/snapshot={landed[-1]}")
+    listing = spark.sql("SELECT :key AS object_key, :bucket AS bucket, current_timestamp() AS last_modified, 0L AS size_bytes",
+                        args={"key": key, "bucket": RAW_BUCKET})
+    return run_quarterly_job(
+        spark, trips.withColumn("object_key", F.lit(key)), listing, publish_root, ledger_path, stamp=stamp
+    )
+
+
 def _qualify(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -305,7 +326,7 @@ def _canonical(uri: str) -> str:
 
 def _canonical_path(col):
     """The same canonical form for a path column reported by the file source."""
-    return F.regexp_replace(F.url_decode(col), r"^file:/+", "/")
+    return F.regexp_replace(F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B"))), r"^file:/+", "/")
 
 
 # -- jobs run over a data folder ------------------------------------------------

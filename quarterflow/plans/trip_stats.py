@@ -256,12 +256,13 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str, lg_config_k: int = 1
     """Per quarter: valid rows (before deduplication) and a sketch estimate of distinct non-NULL ids.
 
     HLL sketches merge map-side; at small cardinalities they count exactly.
+    Sketches leave out empty strings, so every id gets a character before it.
     """
     snap = with_pickup_ts(newest_snapshot(spark, data_dir)).where(is_valid_trip())
     snap = snap.withColumns({"year": F.year("pickup_ts").cast("int"), "quarter": F.quarter("pickup_ts").cast("int")})
     out = snap.groupBy(*PERIOD).agg(
         F.count(F.lit(1)).alias("valid_rows"),
-        F.hll_sketch_agg(F.col("id"), lg_config_k).alias("_sk"),
+        F.hll_sketch_agg(F.concat(F.lit("#"), "id"), lg_config_k).alias("_sk"),
     )
     return out.select(*PERIOD, "valid_rows", F.hll_sketch_estimate("_sk").cast("long").alias("distinct_ids"))
 

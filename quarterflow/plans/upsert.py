@@ -1,12 +1,13 @@
 """Keeping a current trips table keyed by id, merging extracts in landing order.
 
 The table lives as immutable versions ``<root>/version=<n>/`` plus an
-append-only log ``<root>/applied/`` of the extracts merged so far.  Applying
-an extract cleans it as the newest snapshot would be cleaned (NULL ids
-dropped), unions it with the current version and keeps per id the row from
-the newer side: one shuffle on id with map-side combining, no in-place
-update.  A restart reads the log and resumes after the last applied extract;
-an extract already in the log is skipped, so re-running changes nothing.
+append-only log ``<root>/applied/`` of the extracts merged so far.  Every row
+keeps the landing time of its extract.  All extracts not merged yet are cleaned
+as the newest snapshot would be cleaned (NULL ids dropped), unioned with the
+current version, and per id the row that landed last stays, whatever the order
+in which extracts turn up: one shuffle on id with map-side combining, no
+in-place update.  An extract already in the log is skipped, so re-running
+changes nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ CURRENT_SCHEMA = T.StructType(
         T.StructField("year", T.IntegerType()),
         T.StructField("quarter", T.IntegerType()),
         T.StructField("source_key", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
     ]
 )
 APPLIED_SCHEMA = T.StructType(
@@ -58,40 +60,44 @@ def applied_extracts(spark: SparkSession, root: str) -> set[str]:
     return {r["object_key"] for r in spark.read.schema(APPLIED_SCHEMA).parquet(path).select("object_key").collect()}
 
 
-def merge_extract(current: DataFrame, extract: DataFrame, key: str) -> DataFrame:
-    """Upsert one extract's clean rows into ``current``: present ids replaced, new ids added."""
-    clean = clean_trips(extract).where(F.col("id").isNotNull()).withColumn("source_key", F.lit(key))
-    both = current.select(*CURRENT_COLUMNS, F.lit(0).alias("_newer")).unionByName(
-        clean.select(*CURRENT_COLUMNS, F.lit(1).alias("_newer"))
-    )
-    cols = CURRENT_COLUMNS[1:]
-    best = both.groupBy("id").agg(F.max(F.struct("_newer", *cols)).alias("r"))
-    return best.select("id", *[F.col(f"r.{c}").alias(c) for c in cols])
+def merge_extracts(current: DataFrame, extracts: DataFrame, landed: DataFrame) -> DataFrame:
+    """Upsert clean rows of extracts: per id, the row of the extract that landed last stays.
+
+    ``landed`` has the ``last_modified`` of each ``object_key``.  Extracts
+    without one count as the newest, and of equal times the larger key does.
+    """
+    clean = clean_trips(extracts, keys=("object_key", "id")).where(F.col("id").isNotNull()).join(landed, "object_key")
+    clean = clean.withColumnsRenamed({"object_key": "source_key", "last_modified": "landed_at"})
+    columns = CURRENT_SCHEMA.fieldNames()
+    both = current.select(columns).union(clean.select(columns))
+    order = [F.col("landed_at").isNull().alias("unlisted"), F.col("landed_at").alias("at"), F.col("source_key").alias("key")]
+    best = both.groupBy("id").agg(F.max(F.struct(*order, *columns[1:])).alias("r"))
+    return best.select("id", *[F.col(f"r.{c}").alias(c) for c in columns[1:]])
 
 
 def apply_extracts(spark: SparkSession, trips: DataFrame, listing: DataFrame, root: str) -> DataFrame:
-    """Merge every not-yet-applied extract of ``trips`` into the table at ``root``, in landing order.
+    """Merge all extracts of ``trips`` that are not applied yet into the table at ``root``, in one pass.
 
-    Each merge writes a new version, then appends to the applied log, so a
-    stop between the two at worst re-merges the same extract, which yields
-    the same rows; a version left unfinished by a stop is skipped, never
-    rewritten.  Returns the newest complete version.
+    The merge writes a new version, then appends to the applied log, so a stop
+    between the two at worst merges the same extracts again, which yields the
+    same rows; a version left unfinished by a stop is skipped, never rewritten.
+    Returns the newest complete version.
     """
     utc(spark)
-    order = extract_order(listing, trips).orderBy("extract_rank").select("object_key").collect()
     done = applied_extracts(spark, root)
-    for row in order:
-        key = row["object_key"]
-        if key in done:
-            continue
+    found = extract_order(listing, trips).select("object_key", "last_modified").collect()  # a row per extract
+    pending = [tuple(r) for r in found if r["object_key"] not in done]
+    if pending:
         # Numbered past every existing version, finished or not: nothing is replaced.
         taken = fs.numbered_subdirs(spark, root, "version")
         nxt = (taken[-1] + 1) if taken else 1
-        merged = merge_extract(current_table(spark, root), trips.where(F.col("object_key") == F.lit(key)), key)
+        landed = spark.createDataFrame(pending, "object_key string, last_modified timestamp")
+        rows = trips.where(F.col("object_key").isin([key for key, _ in pending]))
+        merged = merge_extracts(current_table(spark, root), rows, landed)
         merged.write.mode("errorifexists").parquet(f"{root}/version={nxt}")
-        spark.createDataFrame([(key, nxt)], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/applied")
-        done.add(key)
-    return current_table(spark, root)
+        applied = spark.createDataFrame([(key, nxt) for key, _ in pending], APPLIED_SCHEMA)
+        applied.coalesce(1).write.mode("append").parquet(f"{root}/applied")
+    return current_table(spark, root).select(CURRENT_COLUMNS)
 
 
 def trips_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarterflow.sources import fs
+
 RAW_BUCKET = "raw"
 PROCESSED_BUCKET = "processed"
 TRIP_PREFIX = "trip_duration/"
@@ -84,8 +86,8 @@ def listing_from_path(spark: SparkSession, root: str, bucket: str) -> DataFrame:
     """Listing of every file under a real directory ``root`` as an object listing.
 
     Keys are paths relative to ``root``.  Spark's file source hides names that
-    start with '_' or '.', so markers such as ``_SUCCESS`` are added from the
-    Hadoop file system listing of each run directory by :func:`run_markers`.
+    start with '_' or '.', so the ``_SUCCESS`` markers of finished runs are added
+    from the file system's own listing.
     """
     files = (
         spark.read.format("binaryFile")
@@ -94,11 +96,17 @@ def listing_from_path(spark: SparkSession, root: str, bucket: str) -> DataFrame:
         .select("path", "modificationTime", "length")
     )
     base = root.rstrip("/") + "/"
-    return files.select(
+    done = spark.createDataFrame(fs.markers(spark, root), "object_key string, ms long")
+    files = files.select(
         F.regexp_replace(F.col("path"), r"^.*?" + _escape(base), "").alias("object_key"),
-        F.lit(bucket).alias("bucket"),
         F.col("modificationTime").alias("last_modified"),
         F.col("length").alias("size_bytes"),
+    ).union(done.select("object_key", F.timestamp_millis("ms"), F.lit(0).cast("long")))
+    return files.select(
+        "object_key",
+        F.lit(bucket).alias("bucket"),
+        "last_modified",
+        "size_bytes",
         F.lit(None).cast("string").alias("etag"),
     )
 

@@ -2,20 +2,22 @@
 
 Dropped files arrive either as files (read with Spark's CSV source) or as
 their physical lines (``object_key``, ``line_no``, ``line``).  Both paths use
-Spark's CSV parser in PERMISSIVE mode with the declared schema, which binds
-columns by position, pads short records with NULLs, drops extra fields and
-turns a field that does not fit its type into NULL while keeping the row.
+Spark's CSV parser in PERMISSIVE mode, which binds columns by position, pads
+short records with NULLs and drops extra fields.  A quote inside a quoted field
+is doubled and a backslash is a character like any other.  A field that is not
+wholly a value of its type becomes NULL while the row is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarterflow.functions.text import csv_fields, is_blank, strip_trailing_cr
 from quarterflow.schemas import TRIP_COLUMNS, TRIP_HEADER, TRIP_SCHEMA, TRIP_STRING_SCHEMA
 
-CSV_OPTIONS = {"mode": "PERMISSIVE"}
+CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
 
 BOM = "﻿"
 
@@ -29,9 +31,27 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Typed trip rows from CSV lines: ``object_key``, ``line_no`` and the eleven columns."""
     parsed = data_lines(lines).select(
-        "object_key", "line_no", F.from_csv(F.col("line"), TRIP_SCHEMA.simpleString(), CSV_OPTIONS).alias("r")
+        "object_key", "line_no", F.from_csv(F.col("line"), TRIP_STRING_SCHEMA.simpleString(), CSV_OPTIONS).alias("r")
     )
-    return parsed.select("object_key", "line_no", *[F.col(f"r.{c}").alias(c) for c in TRIP_COLUMNS])
+    return parsed.select("object_key", "line_no", *typed_columns("r."))
+
+
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def typed_columns(prefix: str = "") -> list[Column]:
+    """The declared columns from their texts; a text that is not wholly a number of its type is NULL."""
+    patterns = {T.IntegerType(): INT_PATTERN, T.DoubleType(): DOUBLE_PATTERN}
+
+    def typed(field: T.StructField) -> Column:
+        text = F.col(prefix + field.name)
+        if field.dataType not in patterns:
+            return text.alias(field.name)
+        return F.when(text.rlike(patterns[field.dataType]), text.try_cast(field.dataType)).alias(field.name)
+
+    return [typed(field) for field in TRIP_SCHEMA.fields]
 
 
 def read_trip_csv(spark: SparkSession, path: str, strict_header: bool = False) -> DataFrame:
@@ -40,17 +60,23 @@ def read_trip_csv(spark: SparkSession, path: str, strict_header: bool = False) -
     ``strict_header=True`` rejects files whose header names differ.
     """
     return (
-        spark.read.option("header", "true")
-        .option("mode", "PERMISSIVE")
+        spark.read.options(**CSV_OPTIONS)
+        .option("header", "true")
         .option("enforceSchema", str(not strict_header).lower())
-        .schema(TRIP_SCHEMA)
+        .schema(TRIP_STRING_SCHEMA)
         .csv(path)
+        .select(typed_columns())
     )
 
 
-def read_trip_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered trip CSV files with every field as text (for landing unchanged)."""
-    return spark.read.option("header", "true").schema(TRIP_STRING_SCHEMA).csv(path)
+def read_trip_csv_text(spark: SparkSession, path: str | list[str], fields: int = len(TRIP_COLUMNS)) -> DataFrame:
+    """Read headered trip CSV files with every field as text (for landing unchanged).
+
+    Fields beyond the declared ones, up to ``fields``, are named ``field_12`` and so on.
+    """
+    names = TRIP_COLUMNS + [f"field_{n}" for n in range(len(TRIP_COLUMNS) + 1, fields + 1)]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return spark.read.options(**CSV_OPTIONS).option("header", "true").schema(schema).csv(path)
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
@@ -60,12 +86,14 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 
 def file_line_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Physical lines (split on newline only) per file under ``path`` and the row estimate.
+    """Physical lines (split on newline only) per file under ``path``, the row estimate and the most fields in a line.
 
     Empty files have no lines and therefore no row; callers report them as 0.
     """
     text = spark.read.option("lineSep", "\n").text(path)
-    counts = text.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("lines"))
+    counts = text.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+        F.count(F.lit(1)).alias("lines"), F.max(F.size(csv_fields("value"))).alias("fields")
+    )
     return counts.withColumn("estimated_rows", F.greatest(F.col("lines") - 1, F.lit(0)).cast("long"))
 
 
@@ -85,8 +113,6 @@ def header_problems(lines: DataFrame) -> DataFrame:
 # Field positions (1-based) that must hold numbers.
 INT_FIELDS = [2, 5, 11]
 DECIMAL_FIELDS = [6, 7, 8, 9]
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -32,9 +32,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
+def length(spark: SparkSession, path: str) -> int:
+    """Bytes of a file."""
     fs, p = _path(spark, path)
-    fs.mkdirs(p)
+    return int(fs.getFileStatus(p).getLen())
+
+
+def markers(spark: SparkSession, root: str, depth: int = 4) -> list[tuple[str, int]]:
+    """Path below ``root`` and modification time (ms) of completion markers in folders up to ``depth`` deep."""
+    fs, base = _path(spark, root)
+    below = len(str(fs.makeQualified(base).toUri().getPath()).rstrip("/")) + 1
+    found = []
+    for level in range(depth + 1):
+        for status in fs.globStatus(_path(spark, root.rstrip("/") + "/*" * level + "/" + SUCCESS_MARKER)[1]) or []:
+            found.append((str(status.getPath().toUri().getPath())[below:], int(status.getModificationTime())))
+    return found
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:

@@ -1,12 +1,16 @@
 """The publishing, serving, upsert and ledger-merge jobs: outputs, ledger events, reruns and failures."""
 
+import csv
+import os
+
 import pyspark.sql.functions as F
 import pytest
 
+from quarterflow.functions.text import csv_fields, strip_trailing_cr
 from quarterflow.operators.ledger import run_history
-from quarterflow.plans import ledger_reports, pipelines, trips_sql, upsert
-from quarterflow.schemas import QUARTERLY_SCHEMA
-from quarterflow.sources import fs, ledger_log, runs, tables
+from quarterflow.plans import ledger_reports, pipelines, trip_stats, trips_sql, upsert
+from quarterflow.schemas import QUARTERLY_SCHEMA, TRIP_HEADER
+from quarterflow.sources import csv_lines, fs, ledger_log, runs, tables
 from quarterflow.sources.catalog import NoCompleteRunError, NoSnapshotError
 from tests.compare import assert_same, spark_rows
 
@@ -136,7 +140,9 @@ def test_listing_from_a_directory_tree(spark, sf001, scratch_dir):
     result = _job(spark, sf001, scratch_dir, "2030-01-01T00-00-00Z")
     listing = catalog.listing_from_path(spark, f"{scratch_dir}/published", "processed")
     keys = [r.object_key for r in listing.collect()]
-    assert keys and all(k.startswith("run=2030-01-01T00-00-00Z/year=") for k in keys)
+    assert "run=2030-01-01T00-00-00Z/_SUCCESS" in keys
+    assert all(k.startswith("run=2030-01-01T00-00-00Z/") for k in keys)
+    assert catalog.newest_complete_stamp(listing, prefix="") == "2030-01-01T00-00-00Z"
     parts = catalog.run_partitions(listing, "2030-01-01T00-00-00Z", prefix="")
     assert parts.count() == runs.read_partitioned(spark, result.run_path, QUARTERLY_SCHEMA).count()
 
@@ -174,3 +180,60 @@ def test_ledger_merge_into_current_is_idempotent(spark, sf001, scratch_dir):
     second = ledger_reports.merge_into_current(spark, root, events)
     assert spark_rows(first) == spark_rows(second)
     assert sorted(fs.list_names(spark, root)) == ["version=1", "version=2", "version=3"]
+
+
+def test_landing_keeps_every_field_of_oddly_named_files(spark, scratch_dir):
+    # made-up files: names with '+' and a space, a twelfth field, quotes and a backslash
+    bodies = {
+        "a+b c.csv": f'{TRIP_HEADER}\nid1,1,x,,1,1,1,1,1,"N ""q""",5\nid2,1,x,,1,1,1,1,1,"N\\",5,twelfth\n',
+        "plain.csv": f"{TRIP_HEADER}\nid3,2,y,,1,1,1,1,1,N,6\n",
+    }
+    for name, body in bodies.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="") as f:
+            f.write(body)
+    landed = pipelines.ingest_files(
+        spark, {n: f"{scratch_dir}/{n}" for n in bodies}, f"{scratch_dir}/raw", f"{scratch_dir}/ledger"
+    ).collect()
+    for row in landed:
+        got = []
+        for name in os.listdir(row.snapshot_path):
+            if name.endswith(".csv"):
+                with open(f"{row.snapshot_path}/{name}", newline="") as f:
+                    got += list(csv.reader(f))[1:]
+        want = list(csv.reader(bodies[row.object_key].splitlines()))[1:]
+        assert [r + [""] * (12 - len(r)) for r in want] == got
+        assert row.estimated_rows == len(want)
+    run = pipelines.run_quarterly_job_on_landed(spark, f"{scratch_dir}/raw", f"{scratch_dir}/out", f"{scratch_dir}/ledger")
+    assert run.records_in == 3
+
+
+def test_upsert_does_not_depend_on_the_order_of_extracts(spark, sf0001, scratch_dir):
+    trips, listing = tables.trip_records(spark, sf0001), tables.raw_objects(spark, sf0001)
+    at_once = upsert.apply_extracts(spark, trips, listing, f"{scratch_dir}/a")
+    keys = [r.object_key for r in trips.select("object_key").distinct().orderBy("object_key").collect()]
+    for key in reversed(keys):  # the oldest comes last
+        one_by_one = upsert.apply_extracts(spark, trips.where(F.col("object_key") == key), listing, f"{scratch_dir}/b")
+    assert at_once.exceptAll(one_by_one).count() == one_by_one.exceptAll(at_once).count() == 0
+
+
+def test_csv_text_rules(spark):
+    lines = {
+        'a,2d,p,d,1, 1.5 ,2d,1e1,-1.5,"N ""x""",7': ("a", None, None, None, 10.0, -1.5, 'N "x"', 7),
+        'b,1,p,d,1,1,1,1,1,"N\\",455': ("b", 1, 1.0, 1.0, 1.0, 1.0, "N\\", 455),
+    }
+    rows = [("f", 1, "header")] + [("f", i + 2, t) for i, t in enumerate(lines)]
+    parsed = csv_lines.parse_trip_lines(spark.createDataFrame(rows, "object_key string, line_no long, line string"))
+    picked = ["id", "vendor_id", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "store_and_fwd_flag", "trip_duration"]
+    assert [tuple(r) for r in parsed.orderBy("line_no").select(picked).collect()] == list(lines.values())
+    quoted = spark.createDataFrame([(",".join(['"a,b"'] * 6000),), ('1,2,"x,y',), ("a\r\r",)], "line string")
+    sizes = quoted.select(F.size(csv_fields("line")), F.length(strip_trailing_cr("line"))).collect()
+    assert [r[0] for r in sizes] == [6000, 3, 1] and sizes[2][1] == 2
+
+
+def test_single_measures_and_their_order(spark, sf0001):
+    period = ["year", "quarter"]
+    whole = {tuple(r)[:2]: tuple(r)[2:] for r in trip_stats.quarterly_trip_stats(spark, sf0001).collect()}
+    for i, query in enumerate((trip_stats.quarterly_count, trip_stats.quarterly_mean, trip_stats.quarterly_median)):
+        assert {tuple(r)[:2]: r[2] for r in query(spark, sf0001).collect()} == {k: v[i] for k, v in whole.items()}
+    ordered = [tuple(r) for r in trip_stats.order_by_period(spark, sf0001).select(period).collect()]
+    assert ordered == sorted(whole)
