@@ -11,7 +11,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterflow.schemas import LEDGER_EVENT_SCHEMA
 
