@@ -69,6 +69,39 @@ def exact_percentiles(
     return h.groupBy(*keys).agg(*aggs)
 
 
+def exact_median_by_ranges(
+    df: DataFrame, keys: Sequence[str], value: str, count_name: str = "n", sum_name: str = "total", median_name: str = "median"
+) -> DataFrame:
+    """Count, sum and lower median per group of whole numbers that hardly repeat, such as microseconds.
+
+    Values are counted in ranges that share their ten leading bits, which a
+    group has a few thousand of.  Only the values inside the range that holds
+    the median are ranked, so no task sees all values of a group.
+    """
+    keys = list(keys)
+    v = F.col(value).cast("long")
+    low_bits = F.greatest(F.length(F.bin(v)) - 10, F.lit(0))
+    start = F.call_function("shiftleft", F.call_function("shiftright", v, low_bits), low_bits)
+    hist = df.where(v.isNotNull()).groupBy(*keys, v.alias("_v"), start.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+
+    by_group = Window.partitionBy(*keys)
+    up_to = by_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = hist.groupBy(*keys, "_range").agg(F.sum("_n").alias("_in"), F.sum(F.col("_v") * F.col("_n")).alias("_s"))
+    ranges = ranges.withColumns({
+        "_cum": F.sum("_in").over(up_to), count_name: F.sum("_in").over(by_group), sum_name: F.sum("_s").over(by_group),
+    })
+    ranges = ranges.withColumn("_place", position_of(F.col(count_name), "0.5") - F.col("_cum") + F.col("_in"))
+    holding = ranges.where(F.col("_place").between(F.lit(1), F.col("_in")))
+
+    holding = holding.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_range").alias("_held"), "_place", count_name, sum_name)
+    same = F.col("_range") == F.col("_held")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    inside = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.join(holding, same).withColumn("_cum", F.sum("_n").over(inside))
+    return ranked.where(F.col("_cum") >= F.col("_place")).groupBy(*keys, count_name, sum_name).agg(F.min("_v").alias(median_name))
+
+
 def count_mean_lower_median(
     df: DataFrame,
     keys: Sequence[str],

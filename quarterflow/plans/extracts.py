@@ -11,9 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterflow.operators.clean import clean_trip_times, clean_trips, is_valid_trip, with_pickup_ts
+from quarterflow.operators.clean import (
+    TIE_BREAK_COLUMNS,
+    clean_trip_times,
+    clean_trips,
+    first_per_key,
+    has_duration,
+    has_pickup_time,
+    is_valid_trip,
+    positive_duration,
+    with_calendar_parts,
+    with_pickup_ts,
+)
 from quarterflow.operators.stats import count_mean_lower_median
 from quarterflow.schemas import TRIP_COLUMNS
+from quarterflow.session import of_known_size
 from quarterflow.sources import tables
 from quarterflow.sources.catalog import RAW_BUCKET, TRIP_PREFIX, extract_order, file_catalog, newest_first
 
@@ -21,8 +33,9 @@ CONTENT = [c for c in TRIP_COLUMNS if c != "id"]
 
 
 def _ranked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracts in landing order, a row each, so that trips need no shuffle on their few keys."""
     trips = tables.trip_records(spark, data_dir)
-    return extract_order(tables.raw_objects(spark, data_dir), trips)
+    return of_known_size(extract_order(tables.raw_objects(spark, data_dir), trips))
 
 
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,23 +96,20 @@ def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id: the extracts that held it (in landing order), its rows and distinct versions.
 
-    Two plain aggregations: per (id, content) the repeat count and the
-    extracts holding it, then per id; the per-id extract list is bounded by
-    the number of extracts.
+    Rows are counted per (id, content), then per id.  The extracts of an id are
+    gathered apart from its contents, as a set that combines before the shuffle
+    and is never longer than the list of extracts.
     """
     trips = tables.trip_records(spark, data_dir).where(F.col("id").isNotNull())
     ranks = _ranked_extracts(spark, data_dir).select("object_key", "extract_rank")
-    trips = trips.join(ranks, "object_key")
-    per_version = trips.groupBy("id", *CONTENT).agg(
-        F.count(F.lit(1)).alias("_n"), F.collect_set(F.struct("extract_rank", "object_key")).alias("_ex")
+    held = trips.select("id", "object_key").join(ranks, "object_key").groupBy("id").agg(
+        F.array_sort(F.collect_set(F.struct("extract_rank", "object_key"))).alias("_ex")
     )
-    per_id = per_version.groupBy("id").agg(
-        F.sum("_n").cast("long").alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("versions"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_ex")))).alias("_ex"),
+    per_id = trips.groupBy("id", *CONTENT).agg(F.count(F.lit(1)).alias("_n")).groupBy("id").agg(
+        F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("versions")
     )
     extracts = F.transform("_ex", lambda x: x["object_key"])
-    return per_id.select(
+    return per_id.join(held, "id").select(
         "id",
         extracts.alias("extracts"),
         F.element_at(extracts, 1).alias("first_key"),
@@ -113,8 +123,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips first seen in an extract although an earlier extract was landed after their pickup.
 
     For each id: its first extract E (landing order), the pickup kept by the
-    cleaning rules within E (the earliest valid pickup), and whether the
-    extract landed just before E was modified after that pickup.
+    cleaning rules within E (the earliest valid pickup), and whether any
+    extract landed before E was modified after that pickup.
     """
     ranks = _ranked_extracts(spark, data_dir)
     trips = with_pickup_ts(
@@ -123,13 +133,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_key = trips.groupBy("object_key", "id").agg(F.min(F.when(is_valid_trip(), F.col("pickup_ts"))).alias("_ts"))
     per_key = per_key.join(ranks.select("object_key", "extract_rank"), "object_key")
     first = per_key.groupBy("id").agg(F.min(F.struct("extract_rank", "_ts", "object_key")).alias("f")).select(
-        "id", F.col("f.extract_rank").alias("rank"), F.col("f._ts").alias("pickup_ts"), F.col("f.object_key").alias("first_key")
+        F.col("f._ts").alias("pickup_ts"), F.col("f.object_key").alias("first_key")
     )
-    first = first.where(F.col("pickup_ts").isNotNull())
-    prev = ranks.select((F.col("extract_rank") + 1).alias("rank"), F.col("last_modified").alias("_prev_lm"))
-    own = ranks.select(F.col("extract_rank").alias("rank"), F.col("last_modified").alias("_lm"))
-    late = first.join(prev, "rank").join(own, "rank").where(F.col("_prev_lm") > F.col("pickup_ts"))
-    lag_days = F.floor((F.unix_micros("_lm") - F.unix_micros("pickup_ts")) / F.lit(86_400_000_000)).cast("int")
+    own = ranks.select(F.col("object_key").alias("first_key"), "last_modified", "prev_modified")
+    late = first.join(own, "first_key").where(F.col("prev_modified") > F.col("pickup_ts"))
+    lag_days = F.floor((F.unix_micros("last_modified") - F.unix_micros("pickup_ts")) / F.lit(86_400_000_000)).cast("int")
     return late.groupBy(
         "first_key", F.year("pickup_ts").cast("int").alias("year"), F.quarter("pickup_ts").cast("int").alias("quarter")
     ).agg(F.count(F.lit(1)).alias("late_trips"), F.max(lag_days).alias("max_lag_days"))
@@ -167,13 +175,14 @@ def quarter_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_trips(trips: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The merged current trips table: every extract cleaned on its own, NULL ids
-    dropped, and per id the row of the latest-landed extract holding it."""
-    clean = clean_trips(trips, keys=("object_key", "id")).where(F.col("id").isNotNull())
-    clean = clean.join(ranks.select("object_key", "extract_rank"), "object_key")
-    cols = ["vendor_id", "pickup_datetime", "pickup_ts", "trip_duration", "year", "quarter", "object_key"]
-    latest = clean.groupBy("id").agg(F.max(F.struct("extract_rank", *cols)).alias("r"))
-    return latest.select("id", *[F.col(f"r.{c}").alias(c) for c in cols[:-1]], F.col("r.object_key").alias("source_key"))
+    """The merged current trips table: per non-NULL id, the row that the cleaning rules
+    keep in the latest-landed extract with a valid one."""
+    rows = trips.where(F.col("id").isNotNull() & has_duration() & positive_duration())
+    rows = with_pickup_ts(rows.join(ranks.select("object_key", (-F.col("extract_rank")).alias("_age")), "object_key"))
+    order = ["_age", "pickup_ts", "trip_duration", *TIE_BREAK_COLUMNS]
+    latest = with_calendar_parts(first_per_key(rows, ["id"], order, carry=["object_key"], where=has_pickup_time()))
+    cols = ["vendor_id", "pickup_datetime", "pickup_ts", "trip_duration", "year", "quarter"]
+    return latest.select("id", *cols, F.col("object_key").alias("source_key"))
 
 
 def trips_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,35 +193,33 @@ def trips_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_quarterly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly count, mean and exact lower median over the merged current trips table.
 
-    Only each id's current pickup time and duration matter, so every extract
-    is reduced with the narrow (pickup time, duration) rule before the
-    newest-extract-wins merge.
+    Only each id's current pickup time and duration matter: those of the
+    latest-landed extract with a valid row, and there the earliest pickup, then
+    the shortest duration.  That is one minimum per id over all valid rows.
     """
-    ranks = _ranked_extracts(spark, data_dir).select("object_key", "extract_rank")
-    clean = clean_trip_times(tables.trip_records(spark, data_dir), keys=("object_key", "id"))
-    clean = clean.where(F.col("id").isNotNull()).join(ranks, "object_key")
-    latest = clean.groupBy("id").agg(F.max(F.struct("extract_rank", "trip_duration", "year", "quarter")).alias("r"))
-    current = latest.select("r.trip_duration", "r.year", "r.quarter")
-    return count_mean_lower_median(current, ["year", "quarter"])
+    ranks = _ranked_extracts(spark, data_dir).select("object_key", (-F.col("extract_rank")).alias("_age"))
+    trips = tables.trip_records(spark, data_dir).where(F.col("id").isNotNull() & has_duration() & positive_duration())
+    trips = with_pickup_ts(trips.select("object_key", "id", "pickup_datetime", "trip_duration").join(ranks, "object_key"))
+    current = first_per_key(trips, ["id"], ["_age", "pickup_ts", "trip_duration"], where=has_pickup_time())
+    return count_mean_lower_median(with_calendar_parts(current), ["year", "quarter"])
 
 
 def _first_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per non-NULL id: its first extract (landing order), that extract's last_modified and
-    the previous extract's, and the row the cleaning rules keep within it (ids without
-    a valid row there are skipped)."""
+    """Per non-NULL id: its first extract (landing order), the latest time among the
+    extracts before it, and the row the cleaning rules keep within it (ids without a
+    valid row there are skipped)."""
     ranks = _ranked_extracts(spark, data_dir)
     trips = tables.trip_records(spark, data_dir).where(F.col("id").isNotNull())
     first = trips.select("object_key", "id").join(ranks.select("object_key", "extract_rank"), "object_key")
     first = first.groupBy("id").agg(F.min("extract_rank").alias("extract_rank"))
     kept = clean_trips(trips, keys=("object_key", "id")).join(ranks, "object_key")
-    prev = ranks.select((F.col("extract_rank") + 1).alias("extract_rank"), F.col("last_modified").alias("prev_modified"))
-    return first.join(kept, ["id", "extract_rank"]).join(prev, "extract_rank", "left")
+    return first.join(kept, ["id", "extract_rank"])
 
 
 def vendor_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor and pickup quarter: trips by first appearance, how many arrived late, and the share.
 
-    A trip is late when the extract landed just before its first extract was
+    A trip is late when an extract landed before its first extract was
     modified after its pickup (as in ``late_arrival_report``); the vendor and
     pickup are those of the row kept within the first extract.  Vendors whose
     feeds lag show a high share.

@@ -12,7 +12,9 @@ _CONTENT = (
 # Extracts in landing order (ascending modification time, ties smaller key first).
 ORDER_CTE = """ex AS (
   SELECT k.object_key, o.last_modified,
-         row_number() OVER (ORDER BY o.last_modified ASC NULLS LAST, k.object_key) AS extract_rank
+         row_number() OVER (ORDER BY o.last_modified ASC NULLS LAST, k.object_key) AS extract_rank,
+         max(o.last_modified) OVER (ORDER BY o.last_modified ASC NULLS LAST, k.object_key
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_modified
   FROM (SELECT DISTINCT object_key FROM trip_records) k
   LEFT JOIN (SELECT object_key, last_modified FROM raw_objects WHERE bucket = 'raw') o USING (object_key)
 )"""
@@ -80,10 +82,9 @@ FROM ks JOIN vs USING (id) JOIN dv USING (id)"""
 LATE_ARRIVAL_REPORT_SQL = f"""WITH {ORDER_CTE}, {CLEAN_ALL_CTE}, firsts AS (
   SELECT id, min(extract_rank) AS r FROM trip_records JOIN ex USING (object_key) WHERE id IS NOT NULL GROUP BY id
 ), k AS (
-  SELECT f.id, e.object_key AS first_key, e.last_modified AS lm, p.last_modified AS prev_lm, c.pickup_ts
+  SELECT f.id, e.object_key AS first_key, e.last_modified AS lm, e.prev_modified AS prev_lm, c.pickup_ts
   FROM firsts f JOIN ex e ON e.extract_rank = f.r
   JOIN ca c ON c.object_key = e.object_key AND c.id = f.id
-  JOIN ex p ON p.extract_rank = f.r - 1
 )
 SELECT first_key, CAST(year(pickup_ts) AS INT) AS year, CAST(quarter(pickup_ts) AS INT) AS quarter,
        count(*) AS late_trips, CAST(max(floor((epoch_us(lm) - epoch_us(pickup_ts)) / 86400000000.0)) AS INT) AS max_lag_days
@@ -117,10 +118,9 @@ FROM ranked GROUP BY year, quarter"""
 _FIRST_APPEARANCES = f"""{ORDER_CTE}, {CLEAN_ALL_CTE}, firsts AS (
   SELECT id, min(extract_rank) AS r FROM trip_records JOIN ex USING (object_key) WHERE id IS NOT NULL GROUP BY id
 ), k AS (
-  SELECT c.*, p.last_modified AS prev_lm
+  SELECT c.*, e.prev_modified AS prev_lm
   FROM firsts f JOIN ex e ON e.extract_rank = f.r
   JOIN ca c ON c.object_key = e.object_key AND c.id = f.id
-  LEFT JOIN ex p ON p.extract_rank = f.r - 1
 )"""
 
 VENDOR_LATE_SHARE_SQL = f"""WITH {_FIRST_APPEARANCES}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterflow.functions.text import last_nonblank_line
 from quarterflow.functions.timestamps import seconds_between
 from quarterflow.operators.ledger import constraint_violations, merge_ledger, run_history as fold_runs
-from quarterflow.operators.stats import exact_percentiles
+from quarterflow.operators.stats import exact_median_by_ranges
 from quarterflow.schemas import LEDGER_SCHEMA
 from quarterflow.session import fresh_dir
 from quarterflow.sources import fs, tables
@@ -92,10 +92,10 @@ def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("status") == "FAILED").alias("failed"),
         F.count_if(F.col("status") == "STARTED").alias("unfinished"),
     )
-    med = exact_percentiles(hist, ["job_name"], "_micros", {"_med": "0.5"}, count_name="_n", sum_name="_sum")
+    med = exact_median_by_ranges(hist, ["job_name"], "_micros", count_name="_count", sum_name="_sum", median_name="_med")
     med = med.select(
         "job_name",
-        (F.col("_sum") / F.col("_n") / F.lit(1e6)).alias("mean_seconds"),
+        (F.col("_sum") / F.col("_count") / F.lit(1e6)).alias("mean_seconds"),
         (F.col("_med") / F.lit(1e6)).alias("median_seconds"),
     )
     return counts.join(med, counts["job_name"].eqNullSafe(med["job_name"]), "left").select(

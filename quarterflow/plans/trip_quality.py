@@ -7,6 +7,8 @@ in the same pass, keyed by ``object_key``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,19 +105,29 @@ def top_pickup_cells(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return ranked.select("year", "quarter", F.col("rank").cast("int"), "cell_lon", "cell_lat", "trip_count")
 
 
-def approx_top_pickup_cells(spark: SparkSession, data_dir: str, support: float = 0.0075) -> DataFrame:
+def approx_top_pickup_cells(
+    spark: SparkSession, data_dir: str, support: float = 0.0075, tracked: int = 10_000
+) -> DataFrame:
     """Heavy-hitter pickup cells per quarter: cells holding at least ``support`` of its trips.
 
-    Cell counts are combined map-side in the one aggregation pass (the cell
-    domain of a quarter is small), and the per-quarter total comes from the
-    same partitioning.  With the default support of 0.75 %, every cell with at
-    least 1 % of a quarter's trips is reported and none below 0.5 %.
+    One frequent-items sketch per quarter, of ``tracked`` cells at most, however
+    many cells there are; sketches combine before the shuffle.  Counts are off by
+    less than 0.05 % of a quarter's trips, so with the default support of 0.75 %
+    every cell with at least 1 % of them is reported and none below 0.5 %.
     """
     cells = pickup_cells(newest_clean_trips(spark, data_dir))
-    counts = cells.groupBy("year", "quarter", "cell_lon", "cell_lat").agg(F.count(F.lit(1)).alias("trip_count"))
-    total = F.sum("trip_count").over(Window.partitionBy("year", "quarter"))
-    heavy = counts.withColumn("_total", total).where(F.col("trip_count") >= F.lit(support) * F.col("_total"))
-    return heavy.select("year", "quarter", "cell_lon", "cell_lat", "trip_count")
+    # Both cell indexes in one number, as the sketch takes no structs.
+    cells = cells.withColumn("_cell", F.shiftleft(F.col("cell_lon").cast("long"), 32) + F.col("cell_lat") + F.lit(2**31))
+    top = cells.groupBy("year", "quarter").agg(
+        F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(_cell, {math.ceil(1 / support)}, {tracked})").alias("_top")
+    )
+    found = top.select("year", "quarter", "_total", F.inline("_top"))
+    return found.where(F.col("count") >= F.lit(support) * F.col("_total")).select(
+        "year", "quarter",
+        F.shiftright("item", 32).cast("int").alias("cell_lon"),
+        (F.col("item").bitwiseAND(F.lit(2**32 - 1)) - F.lit(2**31)).cast("int").alias("cell_lat"),
+        F.col("count").alias("trip_count"),
+    )
 
 
 def od_cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,24 +145,26 @@ def od_cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _content_counts(trips: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct row contents (eleven trip columns) per key with their repeat counts."""
-    cols = [c for c in TRIP_COLUMNS if c not in keys]
-    return trips.groupBy(*keys, *cols).agg(F.count(F.lit(1)).alias("_copies"))
+def repeated(df: DataFrame, copies: str, block: int = 1000) -> DataFrame:
+    """Each row as often as its column ``copies`` says (not at all for 0), made in blocks so that no array is long."""
+    blocks = df.where(F.col(copies) > 0).withColumn(
+        "_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(block).cast("long")))
+    )
+    left = F.least(F.col(copies) - F.col("_from"), F.lit(block)).cast("int")
+    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), left))).drop("_from", "_copy", copies)
 
 
 def rejected_rows(snapshot: DataFrame) -> DataFrame:
     """Every row of one extract that cleaning drops, once per physical row, with its reason.
 
-    Exact repeats are collapsed to a count first (map-side), then only valid
-    contents are compared with the kept row of their id (a join on id, which
-    adaptive execution splits if one id is hot).  Copies of the kept row beyond
-    the first, and every other valid content, are ``duplicate_id``.
+    Invalid rows pass straight through.  Exact repeats of valid ones are collapsed
+    to a count first (map-side), then compared with the kept row of their id (a
+    join on id, which adaptive execution splits if one id is hot).  Copies of the
+    kept row beyond the first, and every other valid content, are ``duplicate_id``.
     """
-    contents = with_pickup_ts(_content_counts(snapshot.select(*TRIP_COLUMNS), []))
-    contents = contents.withColumn("_reason", reject_reason())
-    invalid = contents.where(F.col("_reason").isNotNull())
-    valid = contents.where(F.col("_reason").isNull())
+    rows = with_pickup_ts(snapshot.select(*TRIP_COLUMNS)).withColumn("reason", reject_reason())
+    invalid = rows.where(F.col("reason").isNotNull()).select(*TRIP_COLUMNS, "reason")
+    valid = rows.where(F.col("reason").isNull()).groupBy(*TRIP_COLUMNS, "pickup_ts").agg(F.count(F.lit(1)).alias("_copies"))
     kept = dedup_trips(valid).select(
         F.col("id").alias("_kid"), F.struct(*[F.col(c) for c in TRIP_COLUMNS if c != "id"]).alias("_kept")
     )
@@ -159,12 +173,9 @@ def rejected_rows(snapshot: DataFrame) -> DataFrame:
     dup = matched.select(
         *TRIP_COLUMNS,
         (F.col("_copies") - F.when(is_kept, 1).otherwise(0)).alias("_copies"),
-        F.lit(DUPLICATE_ID).alias("_reason"),
+        F.lit(DUPLICATE_ID).alias("reason"),
     )
-    both = invalid.select(*TRIP_COLUMNS, "_copies", "_reason").unionByName(dup)
-    both = both.where(F.col("_copies") > 0)
-    copies = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
-    return both.select(*TRIP_COLUMNS, F.col("_reason").alias("reason"), copies).drop("_copy")
+    return invalid.unionByName(repeated(dup, "_copies"))
 
 
 def trip_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

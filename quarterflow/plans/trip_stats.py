@@ -27,6 +27,7 @@ from quarterflow.operators.stats import (
 )
 from quarterflow.plans.snapshot import newest_clean_trip_times, newest_clean_trips, newest_snapshot
 from quarterflow.schemas import TRIP_COLUMNS
+from quarterflow.session import of_known_size
 
 PERIOD = ["year", "quarter"]
 
@@ -127,12 +128,12 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips outside their quarter's fences ``q1 - 1.5 IQR`` and ``q3 + 1.5 IQR``.
 
-    Quartiles are exact (positions ``ceil(n/4)`` and ``ceil(3n/4)``); the
-    per-quarter quartiles (one row per quarter) join back to the trips.
+    Quartiles are exact (positions ``ceil(n/4)`` and ``ceil(3n/4)``).  They are
+    computed first, a row per quarter, so that the trips join them in place.
     """
     clean = newest_clean_trip_times(spark, data_dir)
     quart = exact_percentiles(clean, PERIOD, "trip_duration", {"q1": "0.25", "q3": "0.75"}, count_name="_n")
-    joined = clean.join(quart, PERIOD)
+    joined = clean.join(of_known_size(quart), PERIOD)
     iqr = F.col("q3") - F.col("q1")
     out = joined.where(
         (F.col("trip_duration") < F.col("q1") - 1.5 * iqr) | (F.col("trip_duration") > F.col("q3") + 1.5 * iqr)

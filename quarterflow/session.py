@@ -55,6 +55,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def of_known_size(df: DataFrame) -> DataFrame:
+    """The same rows as a local table, for tables of a few rows (one per extract, quarter or file block).
+
+    Spark then knows the table's size and broadcasts it to a join only below its
+    threshold, instead of shuffling the large side on a handful of keys.
+    """
+    return df.sparkSession.createDataFrame(df.toArrow())
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

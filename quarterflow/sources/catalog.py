@@ -72,14 +72,16 @@ def extract_order(listing: DataFrame, keys: DataFrame, bucket: str = RAW_BUCKET)
 
     Order is ascending ``last_modified`` from the listing, ties smaller key
     first; extracts missing from the listing sort last.  Returns ``object_key``,
-    ``last_modified``, ``extract_rank`` (1 = first landed).  The input is the
+    ``last_modified``, ``extract_rank`` (1 = first landed) and ``prev_modified``,
+    the latest known time among the extracts before it.  The input is the
     set of extracts, a handful of rows, so one ordered window is cheap.
     """
     extracts = keys.select("object_key").distinct()
     listed = listing.where(F.col("bucket") == bucket).select("object_key", "last_modified")
     ranked = extracts.join(listed, "object_key", "left")
     w = Window.orderBy(F.col("last_modified").asc_nulls_last(), F.col("object_key").asc())
-    return ranked.withColumn("extract_rank", F.row_number().over(w))
+    before = F.max("last_modified").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return ranked.withColumns({"extract_rank": F.row_number().over(w), "prev_modified": before})
 
 
 def listing_from_path(spark: SparkSession, root: str, bucket: str) -> DataFrame:

@@ -11,13 +11,12 @@ to run continuously.  Functions return the started query; call
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterflow.operators.clean import (
-    first_per_key,
     has_duration,
     has_pickup_time,
     is_valid_trip,
@@ -28,7 +27,7 @@ from quarterflow.operators.clean import (
 from quarterflow.operators.ledger import counted_events, fold_aggregates, fold_columns
 from quarterflow.operators.stats import count_mean_lower_median
 from quarterflow.schemas import LEDGER_EVENT_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from quarterflow.session import utc
+from quarterflow.session import of_known_size, utc
 from quarterflow.sources.csv_lines import parse_trip_lines
 from quarterflow.streaming import sinks
 
@@ -47,15 +46,22 @@ def _start(stream: DataFrame, checkpoint: str, handler, trigger: dict | None, ou
 # -- dropped CSV files -> typed append-only table ------------------------------
 
 
-def file_lines(files: DataFrame, key_col: str = "object_key") -> DataFrame:
-    """Physical lines of whole-file rows (``value``): ``object_key``, ``line_no`` from 1, ``line``.
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the physical lines of files from 1: ``object_key``, ``line_no``, ``line``.
 
-    A final newline ends the last line rather than starting an empty one.
+    ``lines`` has the ``object_key`` and ``value`` of each line, with the ``path``
+    and ``block`` (first byte) of the part of the file that it was read in.  A
+    task reads the lines of a block in order, so a line's number is its place
+    there plus the lines of the blocks before, which are counted first.
     """
-    text = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select(
-        F.col(key_col).alias("object_key"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
-    ).select("object_key", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    lines = lines.withColumn("_at", F.monotonically_increasing_id())
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("path", "block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    line_no = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return lines.join(of_known_size(blocks), ["path", "block"]).select(
+        "object_key", line_no.alias("line_no"), F.col("value").alias("line")
+    )
 
 
 def drop_ingest(
@@ -68,24 +74,26 @@ def drop_ingest(
 ) -> StreamingQuery:
     """Parse newly dropped CSV files into the typed trip table, each file exactly once.
 
-    Files are read whole (one row per file, so each file is parsed by one
-    task and line numbers are exact); the file source's checkpoint records
-    which files were taken, and batch-id directories make the sink
-    idempotent.  The file's key is its ``object_key=<key>`` directory value
-    when present, else its path.
+    Files are read by line, a large one by several tasks; the file source's
+    checkpoint records which files were taken, and batch-id directories make
+    the sink idempotent.  The file's key is its ``object_key=<key>`` directory
+    value when present, else its path.
     """
     utc(spark)
     files = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(watch_dir)
     )
     key = F.col("object_key") if "object_key" in files.columns else F.col("_metadata.file_path")
-    files = files.select(key.alias("object_key"), "value")
+    files = files.select(
+        key.alias("object_key"), "value",
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(parse_trip_lines(file_lines(batch)), batch_id, table_dir)
+        sinks.append_batch(parse_trip_lines(numbered_lines(batch)), batch_id, table_dir)
 
     return _start(files, checkpoint, handle, trigger)
 
@@ -128,7 +136,7 @@ def run_status(
     folded = counted_events(events).groupBy("run_id").agg(*fold_aggregates())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_changes(batch.select(*fold_columns()), batch_id, table_dir)
+        sinks.append_changes(batch.select(*fold_columns()), batch_id, table_dir, ["run_id"])
 
     return _start(folded, checkpoint, handle, trigger, output_mode="update")
 
@@ -153,7 +161,7 @@ def job_failure_counts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_changes(batch, batch_id, table_dir)
+        sinks.append_changes(batch, batch_id, table_dir, ["job_name", "window_start"])
 
     return _start(counts, checkpoint, handle, trigger, output_mode="update")
 
@@ -198,7 +206,7 @@ def hourly_pickups(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_changes(batch, batch_id, table_dir)
+        sinks.append_changes(batch, batch_id, table_dir, ["window_start"])
 
     return _start(counts, checkpoint, handle, trigger, output_mode="update")
 
@@ -216,7 +224,10 @@ def late_drop_windows(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Hourly pickup counts with a watermark: rows more than ``delay`` behind the newest
-    pickup seen are discarded, and each hour is emitted once, when it closes."""
+    pickup seen are discarded, and each hour is emitted once, when it closes.
+
+    The Parquet sink keeps its own log of finished files in ``table_dir``, which
+    :func:`read_late_drop_windows` follows."""
     utc(spark)
     valid = with_pickup_ts(_trip_stream(spark, rows_dir)).where(is_valid_trip())
     counts = (
@@ -226,10 +237,12 @@ def late_drop_windows(
         .select(F.col("w.start").alias("window_start"), "trips", "duration_seconds")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, batch_id, table_dir)
+    writer = counts.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+
 
-    return _start(counts, checkpoint, handle, trigger, output_mode="append")
+def read_late_drop_windows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(HOURLY_SCHEMA).parquet(table_dir)
 
 
 KEPT_TIMES_SCHEMA = T.StructType(
@@ -251,7 +264,7 @@ def quarterly_stats(
     later row displaces an earlier one exactly when it sorts first.  The
     aggregation combines rows map-side within each micro-batch, and in update
     mode each batch appends only the ids whose kept pair changed.  Readers
-    take the smallest pair per id from the changelog and aggregate.
+    take the latest pair per id from the changelog and aggregate.
     """
     utc(spark)
     rows = _trip_stream(spark, rows_dir).where(has_duration() & positive_duration())
@@ -261,12 +274,11 @@ def quarterly_stats(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = batch.where(F.col("best").isNotNull()).select("id", "best.pickup_ts", "best.trip_duration")
-        sinks.append_changes(kept, batch_id, state_dir)
+        sinks.append_changes(kept, batch_id, state_dir, ["id"])
 
     return _start(best, checkpoint, handle, trigger, output_mode="update")
 
 
 def read_quarterly_stats(spark: SparkSession, state_dir: str) -> DataFrame:
-    log = sinks.read_appended(spark, state_dir, KEPT_TIMES_SCHEMA)
-    kept = first_per_key(log, ["id"], ["pickup_ts", "trip_duration"])
+    kept = sinks.read_latest(spark, state_dir, KEPT_TIMES_SCHEMA, ["id"])
     return count_mean_lower_median(with_calendar_parts(kept), ["year", "quarter"])

@@ -1,6 +1,10 @@
 """Plan shape of the flagship statistics: what reaches the scan and how many shuffles run."""
 
-from quarterflow.plans import trip_stats
+import re
+
+import pytest
+
+from quarterflow.plans import extracts, trip_stats
 
 
 def _plan(spark, df) -> str:
@@ -37,3 +41,29 @@ def test_ledger_fold_is_one_aggregation(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Window" not in plan
     assert "partial_max" in plan and "partial_min" in plan
+
+
+def _trip_shuffles(spark, df) -> list[str]:
+    """The keys that rows are shuffled by, without the column numbers."""
+    return [re.sub(r"#\d+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(spark, df))]
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Tables above 10 kB count as too large to broadcast, as real ones are."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    yield
+    spark.conf.set(key, old)
+
+
+@pytest.mark.parametrize(
+    "report", [extracts.trip_lineage, extracts.late_arrival_report, extracts.vendor_late_share, extracts.current_quarterly_stats]
+)
+def test_extract_reports_do_not_shuffle_trips_by_extract(spark, sf001, large_tables, report):
+    assert "object_key" not in _trip_shuffles(spark, report(spark, sf001))
+
+
+def test_outliers_do_not_shuffle_trips_by_quarter(spark, sf001, large_tables):
+    assert _trip_shuffles(spark, trip_stats.duration_outliers_iqr(spark, sf001)) == ["id"]
