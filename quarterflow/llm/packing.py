@@ -76,7 +76,7 @@ def pack_documents(
     return documents.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
-_encoders: dict[int, Callable[[str], bytes]] = {}
+_loaded: dict[int, tuple[Tokenizer, tiktoken.Encoding]] = {}
 
 
 def byte_tokens(tokenizer: Tokenizer) -> dict[bytes, int]:
@@ -93,21 +93,26 @@ def byte_tokens(tokenizer: Tokenizer) -> dict[bytes, int]:
 
 
 def _encoder(model: str) -> Callable[[str], bytes]:
-    """Encodes texts as the tokenizer does, which is slow itself and gets only texts with a special string."""
-    if hash(model) not in _encoders:
+    """Encodes texts as the tokenizer does, which is slow itself and gets only texts with a special string.
+
+    A worker loads a tokenizer once. The words that are remembered belong to the
+    task, so that they leave no less memory to whatever the worker runs next.
+    """
+    if hash(model) not in _loaded:
         tokenizer = Tokenizer.from_str(model)
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=byte_tokens(tokenizer), special_tokens={})
-        spaced = SpacedText(lambda text: array("I", words.encode_ordinary(text)).tobytes())
-
-        def encode(text: str) -> bytes:
-            if any(s in text for s in special):
-                return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            return spaced.encode(text)
-
-        _encoders.clear()
-        _encoders[hash(model)] = encode
-    return _encoders[hash(model)]
+        _loaded.clear()
+        _loaded[hash(model)] = tokenizer, words
+    tokenizer, words = _loaded[hash(model)]
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    spaced = SpacedText(lambda text: array("I", words.encode_ordinary(text)).tobytes())
+
+    def encode(text: str) -> bytes:
+        if any(s in text for s in special):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return spaced.encode(text)
+
+    return encode
 
 
 def place(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
