@@ -14,6 +14,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterflow.llm.sizes import in_small_batches
 from quarterflow.sources.tables import read_table
 
 #: How the vocabulary's texts are split before merging.
@@ -186,7 +187,9 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
                     ["doc_id", "ids", "decoded"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded binary")
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(
+        run, "doc_id long, ids binary, decoded binary"
+    )
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

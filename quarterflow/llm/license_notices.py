@@ -10,6 +10,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterflow.llm.sizes import in_small_batches
 from quarterflow.sources.tables import read_table
 
 #: Phrases that count wherever their words stand one after another.
@@ -116,7 +117,9 @@ def scan_notices(
                 ["doc_id", "n_words", "found"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id long, n_words long, found {FOUND}")
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(
+        run, f"doc_id long, n_words long, found {FOUND}"
+    )
 
 
 def document_notices(spark: SparkSession, data_dir: str) -> DataFrame:

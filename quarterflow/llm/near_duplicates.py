@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterflow.llm.components import connected_components
-from quarterflow.llm.sizes import join_checked
+from quarterflow.llm.sizes import in_small_batches, join_checked
 from quarterflow.llm.word_hashes import Words, chunks, constants, mix
 from quarterflow.session import checkpointed
 from quarterflow.sources.tables import read_table
@@ -47,7 +47,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
        bounded number of texts, and only links that tie texts together are kept.
     """
     sketches = checkpointed(
-        documents.select("doc_id", "text").mapInArrow(lambda batches: _sketch(batches, shingle_words), SKETCH)
+        in_small_batches(documents)
+        .select("doc_id", "text")
+        .mapInArrow(lambda batches: _sketch(batches, shingle_words), SKETCH)
     )
     named = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = checkpointed(named.groupBy("k1", "k2", "n_shingles").agg(F.min("doc_id").alias("node")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarterflow.llm.bpe import SPLIT, SpacedText
+from quarterflow.llm.sizes import in_small_batches
 from quarterflow.sources.tables import read_table
 
 #: Documents' last parts that are packed together.
@@ -73,7 +74,7 @@ def pack_documents(
                 yield _batch(pieces)
         yield _batch(_packed(rest, sequence, sequence_tokens)[0])
 
-    return documents.select("doc_id", "text").mapInArrow(run, PIECES)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, PIECES)
 
 
 _loaded: dict[int, tuple[Tokenizer, tiktoken.Encoding]] = {}

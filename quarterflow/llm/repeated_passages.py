@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterflow.llm.sizes import join_checked
+from quarterflow.llm.sizes import in_small_batches, join_checked
 from quarterflow.llm.word_hashes import Words, chunks
 from quarterflow.session import checkpointed
 from quarterflow.sources.tables import read_table
@@ -42,7 +42,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50) -> Da
        are looked up again. That is the length asked for, and
        longer repeats are covered by their windows, so the doubling ends there.
     """
-    base = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    base = in_small_batches(documents).select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     size = max(2, window_words)
     sketches = checkpointed(
         base.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(

@@ -1,4 +1,4 @@
-"""Joins that broadcast a side only after its size was checked."""
+"""Keeping what a task holds at once within bounds."""
 
 from __future__ import annotations
 
@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 #: Rows of a few numbers each: at most about 50 MB on every executor.
 BROADCAST_ROWS = 1_000_000
+#: Bytes of rows that Python gets at once, unless a single row is longer.
+BATCH_BYTES = 8 << 20
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands texts to Python by their size.
+
+    Batches are limited by their number of rows alone otherwise, and ten thousand
+    long texts take more memory than a worker has.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return documents
 
 
 def join_checked(large: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarterflow.llm.sizes import in_small_batches
 from quarterflow.llm.word_hashes import Words, chunks
 from quarterflow.session import checkpointed
 from quarterflow.sources.tables import read_table
@@ -144,7 +145,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, query_terms: i
     scores can be merged as they are. Queries are sent in blocks of 20,000, a
     few MB each; every block reads the documents once.
     """
-    spark = documents.sparkSession
+    spark = in_small_batches(documents).sparkSession
     words = F.size(F.split(F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " "))
     words = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), words).otherwise(0)
     count, mean = documents.where("doc_id IS NOT NULL").agg(F.count("*"), F.avg(F.coalesce(words, F.lit(0)))).first()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterflow.llm.bpe import PieceCache
+from quarterflow.llm.sizes import in_small_batches
 from quarterflow.llm.word_hashes import Words, constants
 from quarterflow.sources.tables import read_table
 
@@ -184,7 +185,7 @@ def fit_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     ids = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     few = [ids.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS[c]) for c in (0, 1)]
-    texts = documents.select("doc_id", "text").where(F.char_length("text") <= TRAINING_CHARS)
+    texts = in_small_batches(documents).select("doc_id", "text").where(F.char_length("text") <= TRAINING_CHARS)
     rows = texts.join(F.broadcast(few[0].union(few[1])), "doc_id").orderBy("doc_id", "toxic", "text").collect()
     return fit([r.text for r in rows], [r.toxic for r in rows])
 
