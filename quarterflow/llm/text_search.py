@@ -1,11 +1,10 @@
-"""Exact BM25 search with an inverted index and block-max WAND pruning."""
+"""Exact BM25 search for texts of any length, by scoring blocks of documents with groups of queries."""
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,72 +17,117 @@ from quarterflow.session import checkpointed
 from quarterflow.sources.tables import read_table
 
 K1, B = 1.2, 0.75
-#: Entries of a term's list that share an upper bound.
-BLOCK = 32
-#: Queries that are sent to the shards at once.
-QUERIES = 20_000
+#: Terms of queries that are sent to the executors at once, about 30 bytes each.
+SENT_TERMS = 2_000_000
+#: Queries and documents that are scored at once, and terms of those documents.
+GROUP, DOCUMENTS, POSTINGS = 1024, 1024, 1 << 20
+#: A term that this share of a block's pairs have in common is summed by matrix product, others pair by pair.
+COMMON = 1 / 800
 TERMS = "doc_id long, term long, times long, words long"
+#: Less than any score of a document that has one of the terms.
+NOTHING = np.finfo(np.float64).tiny
 
 
-@dataclass
-class TermList:
-    """Where a term occurs in a shard: documents in order, its score in each, and the largest of every block."""
+class Lists(NamedTuple):
+    """For each of some terms (``codes``, sorted) the rows from ``first[i]`` to ``first[i + 1]`` that have it."""
 
-    docs: list[int]
-    scores: list[float]
-    blocks: list[float]
-    most: float
+    codes: np.ndarray
+    first: np.ndarray
+    rows: np.ndarray
 
 
-def top_k(lists: list[TermList], k: int, skip: int = -1) -> list[tuple[float, int]]:
-    """The ``k`` best (score, document) over the sum of the lists, equal scores to the earlier document.
+class Queries(NamedTuple):
+    """The terms asked for, sorted, with their rarity; the ids and terms of each group of queries.
 
-    Documents are visited in order. The pivot is the first one that could beat
-    the worst of the best so far by its terms' largest scores; if the blocks
-    that it lies in can't, everything up to the first of their ends is skipped.
+    Scores are rounded to multiples of ``step``, a power of two so large that
+    their sums are exact, and so the same in any order.
     """
-    end, slack = 1 << 62, 1 + 1e-9
-    cursors = [[t.docs[0], 0, t] for t in lists if t.docs]
-    best: list[tuple[float, int]] = []
-
-    def move(cursor: list, doc: int) -> None:
-        docs = cursor[2].docs
-        cursor[1] = bisect_left(docs, doc, cursor[1])
-        cursor[0] = docs[cursor[1]] if cursor[1] < len(docs) else end
-
-    while cursors:
-        cursors = sorted((c for c in cursors if c[0] < end), key=lambda c: c[0])
-        least = best[0][0] if len(best) == k else 0.0
-        bound = 0.0
-        for pivot, cursor in enumerate(cursors):
-            bound += cursor[2].most
-            if bound * slack > least:
-                break
-        else:
-            break
-        doc = cursors[pivot][0]
-        while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == doc:
-            pivot += 1
-        bound, until = 0.0, cursors[pivot + 1][0] if pivot + 1 < len(cursors) else end
-        for cursor in cursors[: pivot + 1]:
-            at = bisect_left(cursor[2].docs, doc, cursor[1])
-            if at < len(cursor[2].docs):
-                bound += cursor[2].blocks[at // BLOCK]
-                last = min(len(cursor[2].docs), (at // BLOCK + 1) * BLOCK) - 1
-                until = min(until, cursor[2].docs[last] + 1)
-        if bound * slack <= least:
-            for cursor in cursors[: pivot + 1]:
-                move(cursor, max(until, doc + 1))
-        elif cursors[0][0] == doc:
-            if doc != skip:
-                score = sum(sorted(c[2].scores[c[1]] for c in cursors[: pivot + 1]))
-                (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -doc))
-            for cursor in cursors[: pivot + 1]:
-                move(cursor, doc + 1)
-        else:
-            for cursor in cursors[:pivot]:
-                move(cursor, doc)
-    return [(score, -doc) for score, doc in sorted(best, reverse=True)]
+
+    terms: np.ndarray
+    idf: np.ndarray
+    step: float
+    groups: list[tuple[np.ndarray, Lists]]
+
+
+def _lists(codes: np.ndarray, rows: np.ndarray) -> Lists:
+    """Lists of rows by code; ``codes`` is sorted."""
+    found, first = np.unique(codes, return_index=True)
+    return Lists(found, np.append(first, len(codes)), rows)
+
+
+def _queries(query_ids: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> Queries:
+    asked, at, code = np.unique(terms, return_index=True, return_inverse=True)
+    ids, row = np.unique(query_ids, return_inverse=True)
+    largest = np.bincount(row, idf).max(initial=1.0) * (K1 + 1)
+    order = np.lexsort((code, row // GROUP))
+    ends = np.searchsorted(row[order] // GROUP, np.arange(-(-len(ids) // GROUP) + 1))
+    groups = [
+        (ids[g * GROUP : (g + 1) * GROUP], _lists(code[own], (row[own] % GROUP).astype(np.int32)))
+        for g, own in enumerate(order[a:b] for a, b in zip(ends[:-1], ends[1:]))
+    ]
+    return Queries(asked, idf[at], 2.0 ** (math.ceil(math.log2(largest)) - 52), groups)
+
+
+def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers from ``first[i]`` to ``first[i] + n[i] - 1`` for each i in turn."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _scores(queries: Lists, n_queries: int, docs: Lists, scores: np.ndarray, n_docs: int) -> np.ndarray:
+    """The score of every document of a block (columns) for every query of a group (rows)."""
+    out = np.zeros((n_queries, n_docs))
+    _, q, d = np.intersect1d(queries.codes, docs.codes, assume_unique=True, return_indices=True)
+    q_first, q_n = queries.first[q], queries.first[q + 1] - queries.first[q]
+    d_first, d_n = docs.first[d], docs.first[d + 1] - docs.first[d]
+    common = q_n * d_n > COMMON * out.size
+    dense = np.flatnonzero(common)
+    for some in (dense[i : i + GROUP] for i in range(0, len(dense), GROUP)):
+        has, worth = np.zeros((n_queries, len(some))), np.zeros((len(some), n_docs))
+        has[queries.rows[_ranges(q_first[some], q_n[some])], np.repeat(np.arange(len(some)), q_n[some])] = 1
+        at = _ranges(d_first[some], d_n[some])
+        worth[np.repeat(np.arange(len(some)), d_n[some]), docs.rows[at]] = scores[at]
+        out += has @ worth
+    rare = ~common
+    at = _ranges(d_first[rare], d_n[rare])
+    first, n = np.repeat(q_first[rare], d_n[rare]), np.repeat(q_n[rare], d_n[rare])
+    ends = np.cumsum(n)
+    cuts = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, POSTINGS), side="right")
+    for a, b in zip(cuts, [*cuts[1:], len(n)]):
+        pairs = queries.rows[_ranges(first[a:b], n[a:b])].astype(np.int64) * n_docs
+        pairs += np.repeat(docs.rows[at[a:b]], n[a:b])
+        np.add.at(out.reshape(-1), pairs, np.repeat(scores[at[a:b]], n[a:b]))
+    return out
+
+
+class Best:
+    """The ``k`` best documents so far for each query of a group, equal scores to the smaller id."""
+
+    def __init__(self, ids: np.ndarray, k: int) -> None:
+        self.ids, self.k = ids, k
+        self.least = np.full(len(ids), NOTHING)
+        self.rows, self.scores, self.docs = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+
+    def add(self, scores: np.ndarray, docs: np.ndarray) -> None:
+        """Take in the scores of more documents (columns); a query's own document is skipped."""
+        own = np.minimum(np.searchsorted(self.ids, docs), len(self.ids) - 1)
+        same = np.flatnonzero(self.ids[own] == docs)
+        scores[own[same], same] = 0
+        few = np.flatnonzero(self.least == NOTHING)
+        if len(few) and len(docs) >= self.k:
+            self.least[few] = np.maximum(np.partition(scores[few], -self.k, axis=1)[:, -self.k], NOTHING)
+        row, at = np.nonzero(scores >= self.least[:, None])
+        if not len(row):
+            return
+        rows = np.concatenate([self.rows, row])
+        found = np.concatenate([self.scores, scores[row, at]])
+        ids = np.concatenate([self.docs, docs[at]])
+        order = np.lexsort((ids, -found, rows))
+        rows = rows[order]
+        nth = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        kept = order[nth < self.k]
+        self.rows, self.scores, self.docs = rows[nth < self.k], found[kept], ids[kept]
+        last = nth == self.k - 1
+        self.least[rows[last]] = found[order[last]]
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
@@ -129,42 +173,39 @@ def document_frequencies(documents: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("df").alias("df"))
 
 
-def search(documents: DataFrame, queries: DataFrame, k: int = 10, query_terms: int = 12) -> DataFrame:
+def search(documents: DataFrame, queries: DataFrame, k: int = 10, query_terms: int | None = None) -> DataFrame:
     """The ``k`` documents with the highest BM25 score for each query.
 
     ``documents`` and ``queries`` have ``doc_id`` (bigint) and ``text``; other
-    columns are ignored. A query looks for documents like its text: it has the
-    ``query_terms`` words of that text with the largest product of occurrences
-    and rarity. A document with the query's own id is left out. Returns
-    ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``; equal scores go to
-    the smaller doc_id, and documents without any of the terms have no row. Rows
-    with a null id, and queries without words, find nothing and are not found.
-
-    Every task indexes the terms asked for in its own documents, sorted by id,
-    and searches that shard with statistics of all documents, so the shards'
-    scores can be merged as they are. Queries are sent in blocks of 20,000, a
-    few MB each; every block reads the documents once.
+    columns are ignored. A query looks for documents like its text, by every
+    distinct word of it; with ``query_terms``, by that many words with the
+    largest product of occurrences and rarity. A document with the query's own
+    id is left out. Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and
+    ``score``; equal scores go to the smaller doc_id, and documents without any
+    of the terms have no row. Rows with a null id, and queries without words,
+    find nothing and are not found.
+
+    Every task scores its own documents with statistics of all documents, so the
+    tasks' best can be merged as they are. Queries are sent in blocks of about
+    two million terms; every block reads the documents once.
     """
     spark = in_small_batches(documents).sparkSession
     words = F.size(F.split(F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " "))
     words = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), words).otherwise(0)
     count, mean = documents.where("doc_id IS NOT NULL").agg(F.count("*"), F.avg(F.coalesce(words, F.lit(0)))).first()
-    asked = term_counts(queries)
     rarity = F.log1p((F.lit(count) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    first = Window.partitionBy("query_id").orderBy(F.desc("weight"), "term")
-    terms = checkpointed(
-        asked.join(document_frequencies(documents), "term")
-        .select(F.col("doc_id").alias("query_id"), "term", rarity.alias("idf"), (F.col("times") * rarity).alias("weight"))
-        .withColumn("nth", F.row_number().over(first))
-        .where(F.col("nth") <= query_terms)
-        .select("query_id", "term", "idf")
-        .distinct()
+    asked = term_counts(queries).join(document_frequencies(documents), "term").select(
+        F.col("doc_id").alias("query_id"), "term", rarity.alias("idf"), (F.col("times") * rarity).alias("weight")
     )
-    blocks = max(1, -(-terms.select("query_id").distinct().count() // QUERIES))
+    if query_terms is not None:
+        first = Window.partitionBy("query_id").orderBy(F.desc("weight"), "term")
+        asked = asked.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= query_terms)
+    terms = checkpointed(asked.select("query_id", "term", "idf").distinct())
+    blocks = max(1, -(-terms.count() // SENT_TERMS))
     found = None
     for block in range(blocks):
         rows = terms.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
-        sent = spark.sparkContext.broadcast(tuple(rows.column(c).to_numpy() for c in ("query_id", "term", "idf")))
+        sent = spark.sparkContext.broadcast(_queries(*(rows.column(c).to_numpy() for c in ("query_id", "term", "idf"))))
         part = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
             lambda batches, sent=sent: _search_shard(batches, sent.value, mean or 1.0, k),
             "query_id long, doc_id long, score double",
@@ -176,46 +217,43 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, query_terms: i
     )
 
 
-def _search_shard(
-    batches: Iterator[pa.RecordBatch], queries: tuple[np.ndarray, ...], mean: float, k: int
-) -> Iterator[pa.RecordBatch]:
-    query_ids, query_terms, idf = queries
-    asked, at = np.unique(query_terms, return_index=True)
-    idf = idf[at]
-    docs, codes, scores = [], [], []
+def _search_shard(batches: Iterator[pa.RecordBatch], queries: Queries, mean: float, k: int) -> Iterator[pa.RecordBatch]:
+    best = [Best(ids, k) for ids, _ in queries.groups]
+    for docs, codes, rows, weights in _blocks(batches, queries.terms, mean):
+        order = np.argsort(codes, kind="stable")
+        lists = _lists(codes[order], rows[order])
+        scores = np.rint(queries.idf[codes[order]] * weights[order] / queries.step) * queries.step
+        for (ids, asked), so_far in zip(queries.groups, best):
+            so_far.add(_scores(asked, len(ids), lists, scores, len(docs)), docs)
+    for b in best:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(b.ids[b.rows]), pa.array(b.docs), pa.array(b.scores)], ["query_id", "doc_id", "score"]
+        )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], asked: np.ndarray, mean: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids of some documents, and for each of their terms that is asked for its place, document and weight."""
+    docs, codes, weights, size = [], [], [], 0
+
+    def block() -> tuple[np.ndarray, ...]:
+        rows = np.repeat(np.arange(len(docs)), [len(c) for c in codes])
+        return np.array(docs, np.int64), np.concatenate(codes), rows, np.concatenate(weights)
+
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
-        for i, terms, times, n in _counted(batch):
-            code = np.searchsorted(asked, terms)
-            code[code == len(asked)] = 0
-            hit = asked[code] == terms if len(asked) else np.zeros(0, bool)
-            code, times = code[hit], times[hit]
-            docs.append(np.full(len(code), ids[i]))
-            codes.append(code)
-            scores.append(idf[code] * times * (K1 + 1) / (times + K1 * (1 - B + B * n / mean)))
-    if not docs:
-        return
-    doc, code, score = (np.concatenate(x) for x in (docs, codes, scores))
-    order = np.lexsort((doc, code))
-    doc, code, score = doc[order], code[order], score[order]
-    ends = np.searchsorted(code, np.arange(len(asked) + 1))
-    index = {}
-    for c in np.unique(code).tolist():
-        a, b = ends[c], ends[c + 1]
-        blocks = np.maximum.reduceat(score[a:b], np.arange(0, b - a, BLOCK))
-        index[c] = TermList(doc[a:b].tolist(), score[a:b].tolist(), blocks.tolist(), float(blocks.max()))
-    order = np.argsort(query_ids, kind="stable")
-    ids, begin = np.unique(query_ids[order], return_index=True)
-    wanted = np.split(np.searchsorted(asked, query_terms[order]), begin[1:])
-    out = []
-    for query, some in zip(ids.tolist(), wanted):
-        lists = [index[c] for c in some.tolist() if c in index]
-        if lists:
-            out += [(query, d, s) for s, d in top_k(lists, k, skip=query)]
-    kinds = (pa.int64(), pa.int64(), pa.float64())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 3, kinds)], ["query_id", "doc_id", "score"]
-    )
+        for i, terms, times, n in _counted(batch) if len(asked) else ():
+            code = np.minimum(np.searchsorted(asked, terms), len(asked) - 1)
+            hit = asked[code] == terms
+            times = times[hit]
+            docs.append(ids[i])
+            codes.append(code[hit])
+            weights.append(times * (K1 + 1) / (times + K1 * (1 - B + B * n / mean)))
+            size += len(times)
+            if len(docs) == DOCUMENTS or size >= POSTINGS:
+                yield block()
+                docs, codes, weights, size = [], [], [], 0
+    if docs:
+        yield block()
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

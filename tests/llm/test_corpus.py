@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarterflow.llm.chat_format import format_conversations
@@ -95,14 +96,15 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert {r.query_id for r in found} == set(range(0, 230, 10))
 
 
-def test_search_matches_scoring_every_document(spark):
+@pytest.mark.parametrize("options", [{"query_terms": 1000}, {}])
+def test_search_matches_scoring_every_document(spark, options):
     docs = {i: " ".join(words(i % 37, 30) + words(500 + i, 20)) for i in range(150)} | {200: None, 201: ""}
     table = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(3)
     counts = {i: Counter((t or "").lower().split()) for i, t in docs.items()}
     mean = sum(sum(c.values()) for c in counts.values()) / len(docs)
     df = Counter(w for c in counts.values() for w in c)
     idf = {w: math.log1p((len(docs) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
-    found = search(table, table.where("doc_id IN (3, 40, 200)"), k=6, query_terms=1000).collect()
+    found = search(table, table.where("doc_id IN (3, 40, 200)"), k=6, **options).collect()
     for q in (3, 40):
         score = {
             i: sum(idf[w] * c[w] * (K1 + 1) / (c[w] + K1 * (1 - B + B * sum(c.values()) / mean)) for w in counts[q] if w in c)
