@@ -2,10 +2,11 @@
 
 import re
 
+from corpus_pipeline import drop_near_duplicates, drop_repeated_passages
 from quarterflow.llm.components import connected_components
 from quarterflow.llm.near_duplicates import near_duplicates
 from quarterflow.llm.repeated_passages import remove_repeated_passages
-from tests.llm.rows import documents, empty, texts
+from tests.llm.rows import documents, empty, texts, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -52,6 +53,17 @@ def test_passages_stay_in_their_first_document_only(spark):
     assert len(rows) == len(texts()) + 2
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    a, b, c = (" ".join(words(seed, 80)) for seed in (901, 902, 903))
+    rows = [(1, a, 80, "x"), (1, b, 80, "y"), (1, b, 80, "y"), (2, c, 80, "z"), (3, c, 80, "w"), (None, a, 80, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, source string")
+    want = {(1, a, "x"), (1, b, "y"), (2, c, "z"), (None, a, "n")}
+    for stage in (drop_near_duplicates, drop_repeated_passages):
+        docs = stage(spark, docs, "")
+        found = [(r.doc_id, r.text, r.source) for r in docs.collect()]
+        assert len(found) == len(want) and set(found) == want
+
+
 def test_empty_tables(spark):
     assert near_duplicates(empty(spark)).count() == 0
     assert remove_repeated_passages(empty(spark)).count() == 0
