@@ -9,16 +9,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterflow.llm.bpe import PieceCache
 from quarterflow.llm.sizes import in_small_batches
 from quarterflow.llm.word_hashes import Words, constants
+from quarterflow.session import checkpointed
 from quarterflow.sources.tables import read_table
 
-#: Labelled documents that a model is fitted on at most, clean and toxic ones, and their largest length.
-TRAINING_DOCUMENTS, TRAINING_CHARS = (2000, 1000), 5_000
+#: Labelled documents that a model is fitted on at most, clean and toxic ones, and the bytes of text after which no more are taken.
+TRAINING_DOCUMENTS, TRAINING_BYTES = (2000, 1000), (8_000_000, 4_000_000)
 #: Lengths of word beginnings that count as features beside the whole word.
 BEGINNINGS = (4, 5, 6)
 #: A feature marks a word as toxic if it is so many times as frequent in toxic documents as in clean
@@ -178,15 +179,28 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
 
 def fit_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit a model on a bounded sample: up to 2,000 clean and 1,000 toxic documents of 5,000 characters at most.
+    """Fit a model on a bounded sample: up to 2,000 clean documents and 8 MB of them, and half as many toxic ones.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows whose label is not 0 or 1 are
-    left out. Which documents are taken depends on their ids' hashes alone.
+    left out. The order in which documents are taken depends on their ids' hashes
+    alone; the one that reaches the limit of bytes is the last, so a class
+    of long texts only has some in the sample too.
     """
     ids = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     few = [ids.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS[c]) for c in (0, 1)]
-    texts = in_small_batches(documents).select("doc_id", "text").where(F.char_length("text") <= TRAINING_CHARS)
-    rows = texts.join(F.broadcast(few[0].union(few[1])), "doc_id").orderBy("doc_id", "toxic", "text").collect()
+    texts = in_small_batches(documents).select("doc_id", "text").where("text IS NOT NULL")
+    sample = checkpointed(texts.join(F.broadcast(few[0].union(few[1])), "doc_id").withColumn("digest", F.xxhash64("text")))
+    earlier = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sample.select("toxic", "doc_id", "digest", F.octet_length("text").cast("long").alias("size")).distinct()
+    taken = sizes.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).where(
+        F.col("before") < F.when(F.col("toxic") == 1, TRAINING_BYTES[1]).otherwise(TRAINING_BYTES[0])
+    )
+    rows = (
+        sample.join(F.broadcast(taken.select("toxic", "doc_id", "digest")), ["toxic", "doc_id", "digest"])
+        .dropDuplicates(["toxic", "doc_id", "digest"])
+        .orderBy("doc_id", "toxic", "text")
+        .collect()
+    )
     return fit([r.text for r in rows], [r.toxic for r in rows])
 
 

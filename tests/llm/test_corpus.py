@@ -12,7 +12,7 @@ from quarterflow.llm.chat_format import format_conversations
 from quarterflow.llm.license_notices import scan_notices
 from quarterflow.llm.sharding import assign_shards
 from quarterflow.llm.text_search import B, K1, search
-from quarterflow.llm.toxicity import fit, marginals, toxicity
+from quarterflow.llm.toxicity import fit, fit_model, marginals, toxicity
 from quarterflow.llm.vector_search import nearest_vectors
 from tests.llm.rows import documents, empty, words
 
@@ -81,6 +81,17 @@ def test_toxicity_finds_held_out_documents_and_places(spark):
     assert all("grumbl" in x.text[s.start : s.end] for x in rows for s in x.t.spans)
 
 
+def test_toxicity_learns_from_long_documents(spark):
+    def text(i, bad):
+        w = words(2000 + i, 1500)  # about 8,000 characters
+        return " ".join(w + ["grumbling"] * 3 if bad else w[:60])  # a made-up insult
+
+    docs = spark.createDataFrame([(i, text(i, i % 2)) for i in range(120)], "doc_id long, text string")
+    model = fit_model(docs.where("doc_id < 100"), docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"))
+    rows = docs.where("doc_id >= 100").select("doc_id", toxicity(F.col("text"), model)["score"].alias("score")).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in rows)
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     vectors = {i: rng.normal(size=8).astype(np.float32).tolist() for i in range(200)}
