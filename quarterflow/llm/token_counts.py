@@ -72,22 +72,22 @@ class PrefixCounts:
         self.pieces = WordCache(self.count_piece)
         self.words = WordCache(lambda word: self.count_plain(" " + word))
 
-    def count_piece(self, piece: str) -> bytes:
-        """Tokens of each prefix of a piece, as 32-bit integers."""
+    def count_piece(self, piece: str) -> list[int]:
+        """Tokens of each prefix of a piece."""
         raw = piece.encode()
         lengths, fits, size = self.lengths, self.fits, len(self.lengths)
-        last, counts = [-1] * (len(raw) + 1), [0] * (len(raw) + 1)
+        last, counts, done = [-1] * (len(raw) + 1), [0] * (len(raw) + 1), 0
         for end, token in self.automaton.iter(raw.decode("latin-1")):
-            end += 1
-            if last[end] < 0:
-                start = end - lengths[token]
+            if end == done:  # no token that ends here has fitted yet
+                start = end + 1 - lengths[token]
                 if not start or fits[last[start] * size + token]:
-                    last[end], counts[end] = token, counts[start] + 1
+                    done += 1
+                    last[done], counts[done] = token, counts[start] + 1
         if piece in self.CONTRACTIONS:
             counts[2] = 2
         if len(raw) > len(piece):  # only whole characters count
             counts = [n for n, byte in zip(counts, [*raw, 0]) if byte & 0xC0 != 0x80]
-        return array("i", counts[1:]).tobytes()
+        return counts[1:]
 
     @staticmethod
     def joined(parts: list[bytes]) -> np.ndarray:
@@ -98,15 +98,16 @@ class PrefixCounts:
         return counts + np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
 
     def count_plain(self, text: str) -> bytes:
-        pieces = self.split.findall(text)
-        if len(pieces) == 1:
-            return self.pieces[text]
-        counts = self.joined(list(map(self.pieces.__getitem__, pieces)))
+        """Tokens of each prefix, as 32-bit integers."""
+        counts, total = [], 0
+        for part in map(self.pieces.__getitem__, self.split.findall(text)):
+            counts += [total + n for n in part] if total else part
+            total = counts[-1]
         for run in self.SPACES.finditer(text):
             start, end = run.span()
             before = counts[start - 1] if start else 0
-            counts[start:end] = before + np.frombuffer(self.pieces[run[0]], np.int32)
-        return counts.tobytes()
+            counts[start:end] = [before + n for n in self.pieces[run[0]]]
+        return array("i", counts).tobytes()
 
     def plain(self, text: str) -> np.ndarray:
         """Counts for a text that is not empty, whose special strings are ordinary text."""
@@ -156,7 +157,7 @@ def count_tokens(
     encoded again for a budget or a prefix.
 
     Null and empty texts have no tokens, repeated rows and null ids are counted
-    like any other, and a very long text takes about ten times its size in
+    like any other, and a very long text takes up to forty times its size in
     memory. A special string in a text is one token.
 
     The tokenizer must be a byte-level one that splits texts as in
