@@ -67,6 +67,12 @@ def latest_snapshot_key(listing: DataFrame, bucket: str = RAW_BUCKET, prefix: st
     return rows[0]["object_key"]
 
 
+def extract_times(listing: DataFrame, keys: DataFrame, bucket: str = RAW_BUCKET) -> DataFrame:
+    """The distinct ``object_key`` values of ``keys`` with their ``last_modified``, NULL where the listing lacks them."""
+    listed = listing.where(F.col("bucket") == bucket).groupBy("object_key").agg(F.max("last_modified").alias("last_modified"))
+    return keys.select("object_key").distinct().join(listed, "object_key", "left")
+
+
 def extract_order(listing: DataFrame, keys: DataFrame, bucket: str = RAW_BUCKET) -> DataFrame:
     """Rank extracts (the distinct ``object_key`` values of ``keys``) in landing order.
 
