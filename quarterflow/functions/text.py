@@ -28,11 +28,21 @@ def last_nonblank_line(col: Column | str) -> Column:
     return F.when(F.size(kept) > 0, F.try_element_at(kept, F.lit(-1)))
 
 
-def csv_fields(col: Column | str) -> Column:
-    """Fields of a CSV line, split on commas outside double quotes, quotes removed.
+def _fields_by_line(col: Column | str) -> Column:
+    """A CSV line's pieces between double quotes, with the commas that part fields turned into line ends.
 
-    Every second piece between quotes lies outside them, also where the last
-    quote is never closed, so one pass over the line is enough.
+    Every second piece lies outside quotes, also where the last quote is never
+    closed, so one pass over the line is enough.
     """
     outside = lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece)
-    return F.split(F.array_join(F.transform(F.split(_c(col), '"', -1), outside), ""), "\n", -1)
+    return F.transform(F.split(_c(col), '"', -1), outside)
+
+
+def csv_fields(col: Column | str) -> Column:
+    """Fields of a CSV line, split on commas outside double quotes, quotes removed."""
+    return F.split(F.array_join(_fields_by_line(col), ""), "\n", -1)
+
+
+def first_csv_fields(col: Column | str, n: int) -> Column:
+    """A CSV line cut after its first ``n`` fields, otherwise unchanged."""
+    return F.replace(F.substring_index(F.array_join(_fields_by_line(col), '"'), "\n", n), F.lit("\n"), F.lit(","))

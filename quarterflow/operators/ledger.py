@@ -8,7 +8,7 @@ many events is combined map-side like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterflow.schemas import END_STATUSES, LEDGER_SCHEMA, RUN_HISTORY_COLUMNS, RUN_STATUSES
@@ -75,6 +75,32 @@ def run_history(events: DataFrame) -> DataFrame:
     return folded.select(*fold_columns())
 
 
+def first_to_end(rows: DataFrame, at: str, runs: DataFrame, name: str, bucket: str = "hour") -> DataFrame:
+    """Append to ``rows`` the run that ended first among those started at or after the time ``at``.
+
+    The struct ``name`` holds its ``end_time`` and ``run_id`` (equal ends: the
+    smaller id), or is NULL where ``at`` is NULL or no run qualifies.  Runs without a
+    start or an end, or that end before they start, are passed over.
+
+    No row meets every run: both are sorted together by time, and the earliest end
+    so far is kept from the latest start backwards.  That is done per ``bucket`` of
+    time; only each bucket's earliest end is carried to the buckets before it.
+    """
+    runs = runs.where("start_time <= end_time").select(
+        F.col("start_time").alias("t"), F.lit(None).cast(rows.schema).alias("row"), F.struct("end_time", "run_id").alias("run")
+    )
+    asked = rows.select(F.col(at).alias("t"), F.struct(*rows.columns).alias("row"), F.lit(None).cast(runs.schema["run"].dataType).alias("run"))
+    # Rows without a time match nothing, so they need not meet in one task.
+    apart = F.when(F.col("t").isNull(), F.xxhash64("row")).otherwise(0)
+    both = runs.union(asked).withColumns({"bucket": F.date_trunc(bucket, "t"), "apart": apart})
+    later = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.where("bucket IS NOT NULL").groupBy("bucket").agg(F.min("run").alias("first"))
+    carried = carried.select("bucket", F.min("first").over(later).alias("carried"))
+    within = Window.partitionBy("bucket", "apart").orderBy(F.col("t").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    met = both.withColumn("within", F.min("run").over(within)).where("row IS NOT NULL").join(carried, "bucket", "left")
+    return met.select("row.*", F.least("within", "carried").alias(name))
+
+
 def merge_ledger(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     """Upsert folded runs into an exported ledger.
 

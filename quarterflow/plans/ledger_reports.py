@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterflow.functions.text import last_nonblank_line
 from quarterflow.functions.timestamps import seconds_between
-from quarterflow.operators.ledger import constraint_violations, merge_ledger, run_history as fold_runs
+from quarterflow.operators.ledger import constraint_violations, first_to_end, merge_ledger, run_history as fold_runs
 from quarterflow.operators.stats import exact_median_by_ranges
 from quarterflow.schemas import LEDGER_SCHEMA
 from quarterflow.session import fresh_dir
@@ -191,3 +191,28 @@ def ingest_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("records_in").alias("min_records_in"),
         F.max("records_in").alias("max_records_in"),
     )
+
+
+def serving_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    ingest_job: str = "trip_raw_ingest",
+    aggregation_job: str = "trip_quarterly_agg",
+    load_job: str = "trip_serving_load",
+) -> DataFrame:
+    """Per landed extract: the aggregation and the load that first served it, and how long that took.
+
+    The aggregation is the first to end among those started once the extract had
+    landed, the load the first to end among those started once it had ended.
+    """
+    done = run_history(spark, data_dir).where("status = 'SUCCESS'").select("job_name", "run_id", "start_time", "end_time")
+    landed = done.where(F.col("job_name") == ingest_job).select(
+        F.col("run_id").alias("ingest_run_id"), F.col("end_time").alias("landed_at")
+    )
+    figures = first_to_end(landed, "landed_at", done.where(F.col("job_name") == aggregation_job), "agg")
+    figures = figures.select("ingest_run_id", "landed_at", F.col("agg.run_id").alias("agg_run_id"), F.col("agg.end_time").alias("ready_at"))
+    served = first_to_end(figures, "ready_at", done.where(F.col("job_name") == load_job), "load")
+    return served.select(
+        "ingest_run_id", "landed_at", "agg_run_id", F.col("load.run_id").alias("load_run_id"),
+        F.col("load.end_time").alias("served_at"), seconds_between("landed_at", "load.end_time").alias("lag_seconds"),
+    )

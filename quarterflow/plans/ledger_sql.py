@@ -108,3 +108,15 @@ SELECT job_name, CAST(date_trunc('month', end_time) AS DATE) AS month, count(*)
        sum(records_in)::BIGINT AS total_records_in, sum(records_in)::DOUBLE / count(*) AS avg_records_in,
        min(records_in) AS min_records_in, max(records_in) AS max_records_in
 FROM history WHERE status = 'SUCCESS' AND records_in IS NOT NULL AND end_time IS NOT NULL GROUP BY 1, 2"""
+
+SERVING_FRESHNESS_SQL = f"""WITH {RUN_HISTORY_CTES}, done AS (SELECT * FROM history WHERE status = 'SUCCESS'), i AS (
+  SELECT run_id AS ingest_run_id, end_time AS landed_at FROM done WHERE job_name = 'trip_raw_ingest'
+), a AS (
+  SELECT i.*, d.run_id AS agg_run_id, d.end_time AS ready_at
+  FROM i LEFT JOIN done d ON d.job_name = 'trip_quarterly_agg' AND d.start_time <= d.end_time AND d.start_time >= landed_at
+  QUALIFY row_number() OVER (PARTITION BY ingest_run_id ORDER BY d.end_time, d.run_id) = 1
+)
+SELECT a.ingest_run_id, landed_at, agg_run_id, d.run_id AS load_run_id, d.end_time AS served_at,
+       (epoch_us(d.end_time) - epoch_us(landed_at)) / 1e6 AS lag_seconds
+FROM a LEFT JOIN done d ON d.job_name = 'trip_serving_load' AND d.start_time <= d.end_time AND d.start_time >= ready_at
+QUALIFY row_number() OVER (PARTITION BY ingest_run_id ORDER BY d.end_time, d.run_id) = 1"""

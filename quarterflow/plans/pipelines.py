@@ -223,7 +223,8 @@ def ingest_files(
         spark, ledger_path,
         [ledger_log.event(run_ids[k], INGEST_JOB, "STARTED", p, snapshot_root) for k, p in sources.items()],
     )
-    present = {k: p for k, p in sources.items() if fs.exists(spark, p)}
+    lengths = fs.lengths(spark, list(sources.values()))
+    present = {k: p for k, p in sources.items() if p in lengths}
     missing = {k: p for k, p in sources.items() if k not in present}
     done = [
         ledger_log.event(run_ids[k], INGEST_JOB, "FAILED", message=f"FileNotFoundError: input file not found: {p}")
@@ -232,7 +233,7 @@ def ingest_files(
     rows = []
     try:
         if present:
-            rows = _land(spark, present, snapshot_root)
+            rows = _land(spark, present, lengths, snapshot_root)
     except Exception as exc:
         done += [
             ledger_log.event(run_ids[k], INGEST_JOB, "FAILED", message=f"{type(exc).__name__}: {exc}") for k in present
@@ -255,7 +256,7 @@ def ingest_files(
 INGEST_RESULT_SCHEMA = "object_key string, snapshot_path string, estimated_rows bigint, status string"
 
 
-def _land(spark: SparkSession, present: dict[str, str], snapshot_root: str) -> list:
+def _land(spark: SparkSession, present: dict[str, str], lengths: dict[str, int], snapshot_root: str) -> list:
     """Land the files in one write and count their lines in one job; one result row per file."""
     if fs.exists(spark, snapshot_root):
         raise IngestError(f"snapshot location {snapshot_root} exists; refusing to overwrite")
@@ -266,7 +267,7 @@ def _land(spark: SparkSession, present: dict[str, str], snapshot_root: str) -> l
         key_map = F.broadcast(key_map)
     counts = csv_lines.file_line_counts(spark, paths).withColumn("source", _canonical_path(F.col("file_path")))
     counted = {r["object_key"]: r for r in counts.join(key_map, "source").collect()}
-    unread = [p for k, p in present.items() if k not in counted and fs.length(spark, p)]
+    unread = [p for k, p in present.items() if k not in counted and lengths[p]]
     if unread:
         raise IngestError(f"no line was read from files that are not empty: {sorted(unread)}")
     digest = F.substring(F.sha2(F.col("object_key"), 256), 1, 16)
@@ -286,11 +287,13 @@ def _land(spark: SparkSession, present: dict[str, str], snapshot_root: str) -> l
         .csv(snapshot_root)
     )
     rows = []
+    landed = set(fs.list_names(spark, snapshot_root))
     for key in present:
-        path = f"{snapshot_root}/file={hashlib.sha256(key.encode()).hexdigest()[:16]}"
+        folder = f"file={hashlib.sha256(key.encode()).hexdigest()[:16]}"
+        path = f"{snapshot_root}/{folder}"
         estimate = counted[key]["estimated_rows"] if key in counted else 0
         # A file without data rows has no part file: give it a header-only one.
-        if not fs.exists(spark, path):
+        if folder not in landed:
             fs.write_text(spark, path + "/part-00000-empty.csv", TRIP_HEADER + "\n")
         rows.append({"object_key": key, "snapshot_path": path, "estimated_rows": estimate, "status": "SUCCESS"})
     return rows

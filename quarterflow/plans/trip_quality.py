@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterflow.functions.geo import grid_cell, haversine_km, usable_position
@@ -31,6 +31,18 @@ SERVICE_LONGITUDE = (-74.3, -73.6)
 SERVICE_LATITUDE = (40.4, 41.0)
 
 
+def position_problem(
+    longitude: tuple[float, float] = SERVICE_LONGITUDE, latitude: tuple[float, float] = SERVICE_LATITUDE
+) -> Column:
+    """'missing' for a trip that lacks a coordinate, 'outside' for one outside the service box, else NULL."""
+    missing, outside = F.lit(False), F.lit(False)
+    for column in [c for c in TRIP_COLUMNS if c.endswith(("longitude", "latitude"))]:
+        low, high = longitude if column.endswith("longitude") else latitude
+        missing = missing | F.col(column).isNull()
+        outside = outside | ~F.col(column).between(low, high)
+    return F.when(missing, "missing").when(outside, "outside")
+
+
 def coordinate_out_of_range(
     spark: SparkSession,
     data_dir: str,
@@ -38,21 +50,10 @@ def coordinate_out_of_range(
     latitude: tuple[float, float] = SERVICE_LATITUDE,
 ) -> DataFrame:
     """Clean trips with a missing coordinate, or one outside the service box (0.0 is outside)."""
-    clean = newest_clean_trips(spark, data_dir)
-    lon_cols = ["pickup_longitude", "dropoff_longitude"]
-    lat_cols = ["pickup_latitude", "dropoff_latitude"]
-    missing = F.lit(False)
-    outside = F.lit(False)
-    for c in lon_cols + lat_cols:
-        missing = missing | F.col(c).isNull()
-    for c in lon_cols:
-        outside = outside | ~F.col(c).between(longitude[0], longitude[1])
-    for c in lat_cols:
-        outside = outside | ~F.col(c).between(latitude[0], latitude[1])
-    flagged = clean.where(missing | outside)
-    return flagged.select(
+    flagged = newest_clean_trips(spark, data_dir).withColumn("problem", position_problem(longitude, latitude))
+    return flagged.where("problem IS NOT NULL").select(
         "id", "pickup_ts", *[c for c in TRIP_COLUMNS if c.endswith(("longitude", "latitude"))],
-        F.when(missing, "missing").otherwise("outside").alias("problem"),
+        "problem",
     )
 
 

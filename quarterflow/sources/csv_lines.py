@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarterflow.functions.text import csv_fields, is_blank, strip_trailing_cr
+from quarterflow.functions.text import csv_fields, first_csv_fields, is_blank, strip_trailing_cr
 from quarterflow.schemas import TRIP_COLUMNS, TRIP_HEADER, TRIP_SCHEMA, TRIP_STRING_SCHEMA
 
 CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+# The parser stops with an error at a record of more fields.  It keeps room for
+# this many, so lines of a table are cut to the declared fields before parsing.
+PARSER_FIELDS = 20_480
+FILE_FIELDS = 1_000_000
 
 BOM = "﻿"
 
@@ -30,8 +34,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Typed trip rows from CSV lines: ``object_key``, ``line_no`` and the eleven columns."""
+    # Only a line with more characters than that can have more fields.
+    line = F.when(F.length("line") < PARSER_FIELDS, F.col("line")).otherwise(first_csv_fields("line", len(TRIP_COLUMNS)))
     parsed = data_lines(lines).select(
-        "object_key", "line_no", F.from_csv(F.col("line"), TRIP_STRING_SCHEMA.simpleString(), CSV_OPTIONS).alias("r")
+        "object_key", "line_no", F.from_csv(line, TRIP_STRING_SCHEMA.simpleString(), CSV_OPTIONS).alias("r")
     )
     return parsed.select("object_key", "line_no", *typed_columns("r."))
 
@@ -55,7 +61,7 @@ def typed_columns(prefix: str = "") -> list[Column]:
 
 
 def read_trip_csv(spark: SparkSession, path: str, strict_header: bool = False) -> DataFrame:
-    """Read headered trip CSV files by position into the declared schema.
+    """Read headered trip CSV files by position into the declared schema; lines have up to a million fields.
 
     ``strict_header=True`` rejects files whose header names differ.
     """
@@ -63,6 +69,7 @@ def read_trip_csv(spark: SparkSession, path: str, strict_header: bool = False) -
         spark.read.options(**CSV_OPTIONS)
         .option("header", "true")
         .option("enforceSchema", str(not strict_header).lower())
+        .option("maxColumns", FILE_FIELDS)
         .schema(TRIP_STRING_SCHEMA)
         .csv(path)
         .select(typed_columns())
@@ -76,7 +83,8 @@ def read_trip_csv_text(spark: SparkSession, path: str | list[str], fields: int =
     """
     names = TRIP_COLUMNS + [f"field_{n}" for n in range(len(TRIP_COLUMNS) + 1, fields + 1)]
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.options(**CSV_OPTIONS).option("header", "true").schema(schema).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("header", "true").option("maxColumns", max(PARSER_FIELDS, fields + 1))
+    return reader.schema(schema).csv(path)
 
 
 def line_counts(lines: DataFrame) -> DataFrame:

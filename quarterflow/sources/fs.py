@@ -32,21 +32,33 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def length(spark: SparkSession, path: str) -> int:
-    """Bytes of a file."""
-    fs, p = _path(spark, path)
-    return int(fs.getFileStatus(p).getLen())
+def lengths(spark: SparkSession, paths: list[str]) -> dict[str, int]:
+    """Bytes of each file of ``paths`` that exists, from one listing per folder."""
+    folders: dict[str, dict[str, str]] = {}
+    for path in paths:
+        folder, _, name = path.rpartition("/")
+        folders.setdefault(folder, {})[name] = path
+    found = {}
+    for folder, names in folders.items():
+        fs, p = _path(spark, folder or "/")
+        for status in fs.listStatus(p) if fs.exists(p) else []:
+            name = str(status.getPath().getName())
+            if name in names:
+                found[names[name]] = int(status.getLen())
+    return found
 
 
-def markers(spark: SparkSession, root: str, depth: int = 4) -> list[tuple[str, int]]:
-    """Path below ``root`` and modification time (ms) of completion markers in folders up to ``depth`` deep."""
+def markers(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """Path below ``root`` and modification time (ms) of every completion marker, however deep."""
     fs, base = _path(spark, root)
     below = len(str(fs.makeQualified(base).toUri().getPath()).rstrip("/")) + 1
-    found = []
-    for level in range(depth + 1):
-        for status in fs.globStatus(_path(spark, root.rstrip("/") + "/*" * level + "/" + SUCCESS_MARKER)[1]) or []:
+    found, level = [], root.rstrip("/")
+    while True:
+        for status in fs.globStatus(_path(spark, f"{level}/{SUCCESS_MARKER}")[1]) or []:
             found.append((str(status.getPath().toUri().getPath())[below:], int(status.getModificationTime())))
-    return found
+        level += "/*"
+        if not fs.globStatus(_path(spark, level)[1]):
+            return found
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:

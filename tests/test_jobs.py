@@ -237,3 +237,25 @@ def test_single_measures_and_their_order(spark, sf0001):
         assert {tuple(r)[:2]: r[2] for r in query(spark, sf0001).collect()} == {k: v[i] for k, v in whole.items()}
     ordered = [tuple(r) for r in trip_stats.order_by_period(spark, sf0001).select(period).collect()]
     assert ordered == sorted(whole)
+
+
+def test_lines_of_any_number_of_fields_are_read(spark):
+    junk = ",".join(["x"] * 25_000)
+    lines = ["header", f'a,1,p,"d, e",1,1,1,1,1,"N ""q""",7,{junk}', junk, "b,2,p,d,1,1,1,1,1,N,8"]
+    rows = [("f", n, line) for n, line in enumerate(lines, 1)]
+    parsed = csv_lines.parse_trip_lines(spark.createDataFrame(rows, "object_key string, line_no long, line string"))
+    got = [(r.id, r.vendor_id, r.dropoff_datetime, r.store_and_fwd_flag, r.trip_duration) for r in parsed.orderBy("line_no").collect()]
+    assert got == [("a", 1, "d, e", 'N "q"', 7), ("x", None, "x", "x", None), ("b", 2, "d", "N", 8)]
+
+
+def test_finished_runs_are_found_at_any_depth(spark, scratch_dir):
+    for folder in ("a", "a/b/c/d/e/f/run=1"):
+        fs.write_text(spark, f"{scratch_dir}/{folder}/_SUCCESS", "")
+    assert sorted(path for path, _ in fs.markers(spark, scratch_dir)) == ["a/_SUCCESS", "a/b/c/d/e/f/run=1/_SUCCESS"]
+
+
+def test_lengths_of_files_in_several_folders(spark, scratch_dir):
+    paths = [f"{scratch_dir}/{name}" for name in ("a.csv", "b/a.csv", "b/c d+e.csv", "b/gone.csv", "gone/a.csv")]
+    for n, path in enumerate(paths[:3]):
+        fs.write_text(spark, path, "x" * n)
+    assert fs.lengths(spark, paths) == {path: n for n, path in enumerate(paths[:3])}
