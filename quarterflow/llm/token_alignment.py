@@ -5,17 +5,20 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from quarterflow.llm.bpe import SPLIT
 from quarterflow.llm.groups import join_groups
 from quarterflow.llm.packing import byte_tokens
 from quarterflow.llm.sizes import in_small_batches
@@ -30,8 +33,13 @@ ALIGNED = (
 LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())])
 
 
+#: Groups of more links have equal ones added up at once.
+FEW_LINKS = 64
+ONCE = (1).to_bytes(8, "little")
+
+
 class Aligned(NamedTuple):
-    """A stretch of text in two tokenizations; links are 64-bit integers, in bytes."""
+    """A stretch of text in two tokenizations; links and their times are 64-bit integers, in bytes."""
 
     n_a: int
     n_b: int
@@ -51,10 +59,14 @@ class Aligner:
     WORDS = re.compile(r" (?=\S)(?<=\S )")
 
     def __init__(self, model_a: str, model_b: bytes) -> None:
-        self.a, self.b = Tokenizer.from_str(model_a), SentencePieceProcessor(model_proto=model_b)
-        self.bytes_a = {i: token for token, i in byte_tokens(self.a).items()}
-        self.a.encode_special_tokens = True
+        ranks = byte_tokens(Tokenizer.from_str(model_a))
+        # Gives the same ids as the tokenizer for ordinary text, in a fraction of the time.
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=model_b)
+        self.bytes_a = {i: token for token, i in ranks.items()}
         self.bytes_b = [self.piece_bytes(i) for i in range(self.b.get_piece_size())]
+        self.length_a = {i: len(token) for i, token in self.bytes_a.items()}
+        self.length_b = list(map(len, self.bytes_b))
         self.by_word = not any(b" " in piece.lstrip(b" ") for piece in self.bytes_b)
         self.words = WordCache(self.align)
 
@@ -62,36 +74,38 @@ class Aligner:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def groups(self, a: list[int], b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-        """The shortest runs of tokens of both that cover the same bytes."""
-        i = j = 0
-        while i < len(a):
-            from_i, from_j = i, j
-            end_a, end_b = len(self.bytes_a[a[i]]), len(self.bytes_b[b[j]])
-            i, j = i + 1, j + 1
-            while end_a != end_b:
-                if end_a < end_b:
-                    end_a, i = end_a + len(self.bytes_a[a[i]]), i + 1
-                else:
-                    end_b, j = end_b + len(self.bytes_b[b[j]]), j + 1
-            yield a[from_i:i], b[from_j:j]
-
     def align(self, text: str) -> Aligned | None:
         """Align a space and ``text``, or return None if either vocabulary doesn't give their bytes back."""
-        a = self.a.encode(" " + text, add_special_tokens=False).ids
-        b = self.b.encode(text)
+        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
         raw = (" " + text).encode()
-        if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
+        if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join([self.bytes_b[y] for y in b]) != raw:
             return None
-        links: Counter[int] = Counter()
-        written = []
-        for of_a, of_b in self.groups(a, b):
+        length_a, length_b = self.length_a, self.length_b
+        pairs, many, written = [], Counter(), []
+        i = j = end_a = end_b = 0
+        while i < len(a):
+            x, y, from_i, from_j = a[i], b[j], i, j
+            end_a, end_b, i, j = end_a + length_a[x], end_b + length_b[y], i + 1, j + 1
+            if end_a == end_b:
+                pairs.append(x << 32 | y)
+                written.append(f"{x}|{y}")
+                continue
+            while end_a != end_b:
+                if end_a < end_b:
+                    end_a, i = end_a + length_a[a[i]], i + 1
+                else:
+                    end_b, j = end_b + length_b[b[j]], j + 1
+            of_a, of_b = a[from_i:i], b[from_j:j]
             written.append(",".join(map(str, of_a)) + "|" + ",".join(map(str, of_b)))
-            for x, times_x in Counter(of_a).items():
-                for y, times_y in Counter(of_b).items():
-                    links[x << 32 | y] += times_x * times_y
-        pairs, times = np.array(list(links), np.int64), np.array(list(links.values()), np.int64)
-        return Aligned(len(a), len(b), len(written), ";".join(written), pairs.tobytes(), times.tobytes())
+            if len(of_a) * len(of_b) <= FEW_LINKS:
+                pairs += [x << 32 | y for x in of_a for y in of_b]
+            else:
+                times_b = Counter(of_b).items()
+                for x, times_x in Counter(of_a).items():
+                    for y, times_y in times_b:
+                        many[x << 32 | y] += times_x * times_y
+        times = ONCE * len(pairs) + array("q", many.values()).tobytes()
+        return Aligned(len(a), len(b), len(written), ";".join(written), array("q", [*pairs, *many]).tobytes(), times)
 
     def document(self, text: str) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """Numbers of tokens, groups and links, a digest of the groups, and the distinct links with their times."""
