@@ -26,28 +26,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity(F.col("text"), model)["score"] < 0.5)
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a ``key`` each: the doc_id or, where several rows share it, a hash of id and text."""
-    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("sharing")).where("sharing > 1")
-    key = F.when(F.col("sharing").isNotNull(), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
-    return join_checked(docs, checkpointed(shared), "doc_id", "left").withColumn("key", key).drop("sharing")
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key each, and its column: the doc_id or, where several rows share it, a hash of id and text."""
+    key, sharing = free_name(docs, "key"), free_name(docs, "sharing")
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias(sharing)).where(F.col(sharing) > 1)
+    value = F.when(F.col(sharing).isNotNull(), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    return join_checked(docs, checkpointed(shared), "doc_id", "left").withColumn(key, value).drop(sharing), key
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of the rows that repeat both id and text."""
-    keyed = with_keys(docs)
-    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
-    kept = groups.where("kept").select(F.col("doc_id").alias("key")).distinct()
-    named = join_checked(keyed, checkpointed(kept), "key", "left_semi").dropDuplicates(["key"])
+    keyed, key = with_keys(docs)
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias(key)).distinct()
+    named = join_checked(keyed, checkpointed(kept), key, "left_semi").dropDuplicates([key])
     return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document holds, and leave out documents that have nothing else."""
-    keyed = with_keys(docs).where("key IS NOT NULL")
-    cut = remove_repeated_passages(keyed.select(F.col("key").alias("doc_id"), "text"))
-    cut = cut.where("n_removed = 0 OR n_removed < n_words").select(F.col("doc_id").alias("key"), "text")
-    named = join_checked(cut, keyed.drop("text", "n_chars"), "key").withColumn("n_chars", F.char_length("text").cast("long"))
+    keyed, key = with_keys(docs)
+    keyed = keyed.where(F.col(key).isNotNull())
+    cut = remove_repeated_passages(keyed.select(F.col(key).alias("doc_id"), "text"))
+    cut = cut.where("n_removed = 0 OR n_removed < n_words").select(F.col("doc_id").alias(key), "text")
+    named = join_checked(cut, keyed.drop("text", "n_chars"), key).withColumn("n_chars", F.char_length("text").cast("long"))
     return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
