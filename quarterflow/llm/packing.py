@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,9 +52,12 @@ def pack_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(model.value)
         end = int(end_id).to_bytes(4, "little")
-        sequence = TaskContext.get().partitionId() << 40
+        sequence = None
         rest: list[tuple[int | None, int, bytes, int]] = []
         for batch in batches:
+            if sequence is None and batch.num_rows:
+                # Row numbers leave room for 2^33 sequences between partitions, however many a task works on.
+                sequence = batch.column("row")[0].as_py()
             for at in range(0, batch.num_rows, 500):
                 part, pieces = batch.slice(at, 500), []
                 for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
@@ -72,9 +74,11 @@ def pack_documents(
                     placed, used = _packed(rest, sequence, sequence_tokens)
                     pieces, sequence, rest = pieces + placed, sequence + used, []
                 yield _batch(pieces)
-        yield _batch(_packed(rest, sequence, sequence_tokens)[0])
+        if rest:
+            yield _batch(_packed(rest, sequence, sequence_tokens)[0])
 
-    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, PIECES)
+    rows = in_small_batches(documents).select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return rows.mapInArrow(run, PIECES)
 
 
 _loaded: dict[int, tuple[Tokenizer, tiktoken.Encoding]] = {}

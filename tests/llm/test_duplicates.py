@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from corpus_pipeline import drop_near_duplicates, drop_repeated_passages
 from quarterflow.llm.components import connected_components
 from quarterflow.llm.near_duplicates import near_duplicates
@@ -67,3 +68,14 @@ def test_different_texts_under_one_id_all_stay(spark):
 def test_empty_tables(spark):
     assert near_duplicates(empty(spark)).count() == 0
     assert remove_repeated_passages(empty(spark)).count() == 0
+
+
+@pytest.mark.parametrize("stage", [drop_near_duplicates, drop_repeated_passages])
+def test_stages_keep_columns_of_any_name(spark, stage):
+    plain = documents(spark)
+    named = plain.selectExpr("*", "concat('k', doc_id) AS key", "rank AS sharing", "lang AS key_")
+    kept = stage(spark, named, "")
+    assert kept.columns == named.columns
+    rows = kept.collect()
+    assert all(r.key == (None if r.doc_id is None else f"k{r.doc_id}") and r.sharing == r["rank"] for r in rows)
+    assert len(rows) == stage(spark, plain, "").count()

@@ -47,3 +47,10 @@ def test_pieces_hold_every_id_once_with_little_padding(spark):
 
 def test_empty_table(spark):
     assert pack_documents(empty(spark), os.path.join(FOLDER, "byte_bpe_50k.json")).count() == 0
+
+
+def test_sequences_stay_apart_when_tasks_are_merged(spark):
+    docs = documents(spark).repartition(4)
+    pieces = pack_documents(docs, os.path.join(FOLDER, "byte_bpe_50k.json")).coalesce(1).collect()
+    places = [(p.sequence_id, p.offset) for p in pieces]
+    assert len(set(places)) == len(places) and len({sequence >> 33 for sequence, _ in places}) > 1
