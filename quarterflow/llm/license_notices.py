@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,8 @@ class NoticeScanner:
         """Number of words, and (label, first word, last word, edits, whether it is a phrase) for each find."""
         words = text.translate(SCANNED).split()
         joined = b" " + b" ".join(words) + b" "
-        place = lambda at: joined.count(b" ", 0, at + 1) - 1
+        spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
+        place = lambda at: int(np.searchsorted(spaces, at, side="right")) - 1
         found = []
         for phrase, label in self.phrases.items():
             at = joined.find(phrase)
@@ -75,19 +77,22 @@ class NoticeScanner:
                 found.append((label, place(at), place(at + len(phrase) - 2), 0, True))
                 at = joined.find(phrase, at + 1)
         line = joined.decode("latin-1")
+        at_notice = {
+            (n, max(0, last + 1 - length - offset - self.notices[n][1]))
+            for last, (length, places) in self.seeds.iter(line)
+            for n, offset in places
+        }
         spans = set()
-        for last, (length, places) in self.seeds.iter(line):
-            for n, offset in places:
-                size, edits, label, pattern = self.notices[n]
-                begin = max(0, last + 1 - length - offset - edits)
-                match = pattern.search(line, begin, begin + size + 2 * edits)
-                if match:
-                    begin, end = match.start() + (line[match.start()] == " "), match.end() - (line[match.end() - 1] == " ")
-                    spans.add((sum(match.fuzzy_counts), begin, end, label))
-        taken: list[tuple[int, int]] = []
+        for n, begin in at_notice:
+            size, edits, label, pattern = self.notices[n]
+            match = pattern.search(line, begin, begin + size + 2 * edits)
+            if match:
+                begin, end = match.start() + (line[match.start()] == " "), match.end() - (line[match.end() - 1] == " ")
+                spans.add((sum(match.fuzzy_counts), begin, end, label))
+        taken = bytearray(len(line))
         for edits, begin, end, label in sorted(spans):
-            if all(end <= a or begin >= b for a, b in taken):
-                taken.append((begin, end))
+            if not any(taken[begin:end]):
+                taken[begin:end] = b"\1" * (end - begin)
                 found.append((label, place(begin), place(end - 1), edits, False))
         return len(words), found
 
@@ -103,6 +108,8 @@ def scan_notices(
     other columns, and returns a row per document: ``doc_id``, ``n_words`` and
     ``found``, with a label, the first and last word (from 0), the number of
     edits, and whether it is an exact phrase. Null and empty texts have no words.
+    Rows are taken one by one, so those that repeat a doc_id or have none get a
+    row each. Time grows with a text's length, however many notices it holds.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,8 +23,11 @@ TRAINING_DOCUMENTS, TRAINING_BYTES = (2000, 1000), (8_000_000, 4_000_000)
 #: Lengths of word beginnings that count as features beside the whole word.
 BEGINNINGS = (4, 5, 6)
 #: A feature marks a word as toxic if it is so many times as frequent in toxic documents as in clean
-#: ones, and a likelihood-ratio test rules out chance (30: about one feature in 20 million).
-MARKING_ODDS, MARKING_TEST = 12.0, 30.0
+#: ones, and a likelihood-ratio test rules out chance (20: about one feature in 130,000). Insults of a
+#: language with few documents reach both, and words that are merely typical of it don't reach the first.
+MARKING_ODDS, MARKING_TEST = 5.0, 20.0
+#: MinHash values, of 32, that two training texts share if one counts as a copy of the other.
+ALIKE = 4
 
 EDGES = re.compile(r"^\W+|\W+$")
 RESULT = "struct<score:double,spans:array<struct<start:int,end:int,score:double>>>"
@@ -91,15 +94,17 @@ def _summary(p: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _unlike(texts: list[str]) -> list[int]:
-    """Places of texts that share none of 32 MinHash values of three-word shingles with an earlier one."""
-    seen, out = set(), []
+    """Places of texts that share less than ``ALIKE`` of 32 MinHash values of three-word shingles with each earlier one."""
+    holders, out = {}, []
     flips, factors = constants(32, 5), constants(32, 6)
     for i, text in enumerate(texts):
         shingles = Words([text.encode()]).windows(3)
-        least = {(k, int(((shingles ^ flips[k]) * factors[k]).min())) for k in range(32)} if len(shingles) else {text}
-        if not least & seen:
+        least = [(k, int(((shingles ^ flips[k]) * factors[k]).min())) if len(shingles) else (k, text) for k in range(32)]
+        shared = Counter(j for value in least for j in holders.get(value, ()))
+        if max(shared.values(), default=0) < ALIKE:
             out.append(i)
-        seen |= least
+            for value in least:
+                holders.setdefault(value, []).append(i)
     return out
 
 
@@ -118,7 +123,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     on their conditional likelihood, and the documents' labels give the scale.
     Without documents of both classes, every score is 0. Of texts that share
     much only one is used, or words of a text with many copies would pass for
-    frequent ones.
+    frequent ones; a passage that many documents quote doesn't make them copies.
     """
     unlike = _unlike(texts)
     texts, toxic = [texts[i] for i in unlike], [toxic[i] for i in unlike]

@@ -2,17 +2,19 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarterflow.llm.bpe import PieceCache
 from quarterflow.llm.chat_format import format_conversations
-from quarterflow.llm.license_notices import scan_notices
+from quarterflow.llm.license_notices import NOTICES, PHRASES, NoticeScanner, document_notices, scan_notices
 from quarterflow.llm.sharding import assign_shards
 from quarterflow.llm.text_search import B, K1, search
-from quarterflow.llm.toxicity import fit, fit_model, marginals, toxicity
+from quarterflow.llm.toxicity import _scored, fit, fit_model, marginals, toxicity
 from quarterflow.llm.vector_search import nearest_vectors
 from tests.llm.rows import documents, empty, words
 
@@ -54,6 +56,31 @@ def test_notices_with_wrong_letters(spark):
         assert {(f.label, f.first_word, f.exact) for f in r.found} == found[r.doc_id][1]
 
 
+def test_phrases_match_brute_force(spark, tmp_path):
+    r = random.Random(8)
+    parts = "cc by by-nc general public license licence GENERAL all rights reserved reserved. é all,rights \n 4 \u00a0x".split(" ")
+    docs = {i: " ".join(r.choices(parts, k=r.randint(1, 120))) for i in range(60)} | {70: None, 71: "", 72: ". ,"}
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    for row in document_notices(spark, str(tmp_path)).collect():
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), docs[row.doc_id] or ""))
+        at = [(i, name) for p, name in phrases.items() for i in range(len(w)) if w[i : i + len(p.split())] == p.split()]
+        starts = [i for i, _ in at]
+        assert (row.n_words, row.n_base) == (len(w), len(at))
+        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(sorted({name for _, name in at}))
+        assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) and 0 <= row.score <= 1
+
+
+def test_a_text_of_many_notices():
+    n_words, found = NoticeScanner(NOTICES, PHRASES).scan(b"GNU General Public Licence; all rights reserved. " * 30_000)
+    assert n_words == 210_000
+    assert Counter((label, first % 7, exact) for label, first, _, _, exact in found) == {
+        ("gpl", 0, False): 30_000, ("reserved", 4, False): 30_000, ("reserved", 4, True): 30_000
+    }
+
+
 def test_marginals_match_enumeration():
     weights, steps = np.array([0.3, -1.0, 2.0, 0.1]), np.array([[0.2, -0.4], [-0.3, 0.9]])
     total, toxic = 0.0, np.zeros(4)
@@ -81,6 +108,25 @@ def test_toxicity_finds_held_out_documents_and_places(spark):
     assert all("grumbl" in x.text[s.start : s.end] for x in rows for s in x.t.spans)
 
 
+def test_toxicity_finds_insults_of_a_rare_language():
+    # made-up words: "grumbl" is an insult in the common language, "zwack" in the rare one, where clean texts hold it too at times
+    def text(seed, bad):
+        r, rare = random.Random(seed), seed % 8 == 0
+        w = [("ü" if rare else "") + x for x in words(3000 + seed, 80)]
+        for _ in range(r.randint(3, 5) if bad else r.random() < 0.1):
+            w[r.randrange(80)] = ("zwack" if rare else "grumbl") + r.choice(["ing", "ed", "y", "en", "ers"])
+        quoted = words(7, 6)  # a passage that many texts quote doesn't make them copies
+        return " ".join(w + quoted)
+
+    labels = [i // 8 % 5 == 0 for i in range(1600)]
+    model = fit([text(i, bad) for i, bad in enumerate(labels)], list(map(int, labels)))
+    known = PieceCache(model.weight)
+    for step in (1, 8):
+        new = [(text(i, bad), bad) for i in range(8000, 8000 + 100 * step, step) for bad in (False, True)]
+        right = [(x["score"] >= 0.5) == bad for x, (_, bad) in zip(_scored([t for t, _ in new], model, known), new)]
+        assert sum(right) >= 0.95 * len(right)
+
+
 def test_toxicity_learns_from_long_documents(spark):
     def text(i, bad):
         w = words(2000 + i, 1500)  # about 8,000 characters
