@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a IS NOT NULL AND b IS NOT NULL").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     )
-    loops = edges.where("a = b").select("a", "b")
-    pairs, before = checkpointed(edges.where("a > b").distinct()), None
+    edges = checkpointed(edges.distinct())  # read again for the loops, and costly to work out twice
+    loops, pairs, before = edges.where("a = b"), edges.where("a > b"), None
     while (now := _state(pairs)) != before:
         before = now
         # large star: what is larger than a node is tied to the smallest node around it

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterflow.llm.components import connected_components
@@ -18,10 +18,12 @@ from quarterflow.sources.tables import read_table
 #: Orders of the signature, and MinHash values that two texts share at least to be neighbours in one.
 TREES, DEPTH = 20, 3
 SIGNATURE = TREES * DEPTH
-#: Following rows that a row is compared with in each order.
+#: Following rows that a row is compared with in each order. Longer runs of one prefix are sorted again.
 REACH = 64
-#: Texts of one block that are compared with each other in one task.
-TILE = 400
+#: Further orders of a long run, by the values that follow its prefix.
+SPLITS = 3
+#: Texts of one block, and their shingles, that are compared with each other in one task.
+TILE, TILE_SHINGLES = 400, 2_000_000
 SKETCH = "doc_id long, n_shingles long, k1 long, k2 long, prefixes array<long>, signature binary"
 
 
@@ -41,10 +43,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     1. Equal shingle sets are one class from here on, so copies cost nothing.
     2. Each class enters 20 sorted orders of its signature. Neighbours there
-       share the longest prefixes, so crowded regions are compared at a greater
-       depth. Neighbours whose signatures agree by half tie blocks of texts.
+       share the longest prefixes. Neighbours whose signatures agree by half tie
+       blocks of texts. Where more texts share a prefix than are compared, and not
+       all are in one block, they enter three further orders each by the values that
+       follow, so crowded regions are compared at a greater depth.
     3. In each block, the full sets of all pairs are compared, in tiles of a
-       bounded number of texts, and only links that tie texts together are kept.
+       bounded size, and only links that tie texts together are kept.
+
+    A text may be of any length; one alone is held in memory at once with its set.
     """
     sketches = checkpointed(
         in_small_batches(documents)
@@ -53,20 +59,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
     named = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = checkpointed(named.groupBy("k1", "k2", "n_shingles").agg(F.min("doc_id").alias("node")))
-    forest = (
-        named.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", "signature", F.posexplode("prefixes").alias("tree", "prefix"))
-        .select(
-            "doc_id",
-            "prefix",
-            F.expr(
-                f"concat(substring(signature, {DEPTH} * tree + 1), substring(signature, 1, {DEPTH} * tree))"
-            ).alias("rest"),
-        )
-        .repartitionByRange("prefix", "rest")
-        .sortWithinPartitions("prefix", "rest")
+    nodes = classes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
+    entered = checkpointed(
+        named.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature", "prefixes")
+    )
+    forest = entered.select("doc_id", "signature", F.posexplode("prefixes").alias("tree", "prefix")).select(
+        "doc_id", "prefix", _turned("signature", f"{DEPTH} * tree").alias("rest"), F.lit(DEPTH).alias("used")
     )
-    blocks = checkpointed(connected_components(forest.mapInArrow(_neighbours, "a long, b long")))
+    blocks = _blocks(forest).join(nodes, "node")
     links = _confirmed(documents, blocks, shingle_words, percent)
     linked = connected_components(links)
     groups = classes.join(linked, "node", "left").select(
@@ -83,6 +83,57 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
 
 
+def _turned(signature: str, by: str) -> Column:
+    """The signature, beginning with the value at place ``by``."""
+    return F.expr(f"concat(substring({signature}, {by} + 1), substring({signature}, 1, {by}))")
+
+
+def _blocks(forest: DataFrame) -> DataFrame:
+    """Components of texts that are alike by their signatures.
+
+    ``forest`` has a row per text and order: ``doc_id``, the hashed ``prefix``, the
+    signature from there on (``rest``), and how many of its values are ``used`` up.
+    """
+    edges = None
+    while True:
+        sizes = forest.groupBy("prefix").agg(F.count("*").alias("n"))
+        long = checkpointed(sizes.where(F.col("n") > REACH).select("prefix", F.lit(True).alias("long")))
+        forest = join_checked(forest, long, "prefix", "left")
+        # short runs stay in one task each, long ones may spread over several
+        found = (
+            forest.repartitionByRange("prefix", F.when(F.col("long"), F.col("rest")))
+            .sortWithinPartitions("prefix", "rest")
+            .select("doc_id", "prefix", "rest")
+            .mapInArrow(_neighbours, "a long, b long")
+        )
+        edges = checkpointed(found if edges is None else edges.union(found))
+        blocks = checkpointed(connected_components(edges))
+        if long.isEmpty():
+            return blocks
+        forest = checkpointed(_deeper(forest.where("long").drop("long"), blocks))
+        if forest.isEmpty():
+            return blocks
+
+
+def _deeper(runs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Rows of long runs that hold texts of several blocks, sorted by further values of the signature."""
+    named = runs.join(blocks.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    block = F.coalesce("component", "doc_id")
+    apart = named.groupBy("prefix").agg(F.min(block).alias("a"), F.max(block).alias("b")).where("a < b")
+    return (
+        join_checked(runs, checkpointed(apart.select("prefix")), "prefix", "left_semi")
+        .withColumn("by", F.explode(F.sequence(F.lit(DEPTH), F.lit(DEPTH * SPLITS), F.lit(DEPTH))))
+        .where(F.col("used") + F.col("by") <= SIGNATURE)
+        .withColumn("rest", _turned("rest", "by"))
+        .select(
+            "doc_id",
+            F.xxhash64("prefix", "by", F.substring("rest", 1, DEPTH)).alias("prefix"),
+            "rest",
+            (F.col("used") + F.col("by")).alias("used"),
+        )
+    )
+
+
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted shingle hashes of each text in turn, and where each text's begin (length + 1 entries)."""
     n = np.diff(words.first)
@@ -180,7 +231,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirmed(documents: DataFrame, blocks: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links between texts of one block, by their full shingle sets."""
-    sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    tiles = F.ceil(F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_SHINGLES))
+    sizes = blocks.groupBy("component").agg(tiles.alias("tiles"))
     members = blocks.join(sizes, "component").select(
         F.col("node").alias("doc_id"), "component", "tiles", F.expr("pmod(xxhash64(node), tiles)").alias("tile")
     )

@@ -33,6 +33,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(rows) == len(texts()) + 2
 
 
+@pytest.mark.parametrize("partitions", [1, 50])
+def test_links_in_a_crowd_of_partly_alike_texts(spark, partitions):
+    # made-up texts that share 36 of 90 words with all others, and every tenth one a changed copy of the one before
+    common = [f"c{i}" for i in range(36)]
+    rows = []
+    for i in range(3000):
+        own = [f"w{i - (i % 10 == 9)}x{k}" for k in range(54)]
+        own[:8] = [f"w{i}y{k}" for k in range(8)]
+        rows.append((i, " ".join(common + own)))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    found = near_duplicates(table, shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - (i % 10 == 9) for i in range(3000)}
+
+
 def test_components_of_chains_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(60, 50), (50, 60), (70, 70), (None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
