@@ -44,9 +44,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     1. Equal shingle sets are one class from here on, so copies cost nothing.
     2. Each class enters 20 sorted orders of its signature. Neighbours there
        share the longest prefixes. Neighbours whose signatures agree by half tie
-       blocks of texts. Where more texts share a prefix than are compared, and not
-       all are in one block, they enter three further orders each by the values that
-       follow, so crowded regions are compared at a greater depth.
+       blocks of texts. Where more texts share a prefix than are compared, they join
+       the block that has half of them. If none has, they enter three further orders
+       by the values that follow, so crowded regions are compared at a greater depth.
     3. In each block, the full sets of all pairs are compared, in tiles of a
        bounded size, and only links that tie texts together are kept.
 
@@ -106,22 +106,35 @@ def _blocks(forest: DataFrame) -> DataFrame:
             .select("doc_id", "prefix", "rest")
             .mapInArrow(_neighbours, "a long, b long")
         )
-        edges = checkpointed(found if edges is None else edges.union(found))
+        edges = checkpointed((found if edges is None else edges.union(found)).distinct())
         blocks = checkpointed(connected_components(edges))
         if long.isEmpty():
             return blocks
-        forest = checkpointed(_deeper(forest.where("long").drop("long"), blocks))
+        ties, forest = _deeper(forest.where("long").drop("long"), blocks)
+        edges = edges.union(ties)
         if forest.isEmpty():
-            return blocks
+            return blocks if ties.isEmpty() else checkpointed(connected_components(edges))
+
 
+def _deeper(runs: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is left to do in long runs that hold texts of several blocks.
 
-def _deeper(runs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Rows of long runs that hold texts of several blocks, sorted by further values of the signature."""
+    Where one block has half of a run, the others join it: the first result has
+    these edges. All other runs are sorted by further values of the signature:
+    the second result has their rows.
+    """
     named = runs.join(blocks.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-    block = F.coalesce("component", "doc_id")
-    apart = named.groupBy("prefix").agg(F.min(block).alias("a"), F.max(block).alias("b")).where("a < b")
-    return (
-        join_checked(runs, checkpointed(apart.select("prefix")), "prefix", "left_semi")
+    parts = checkpointed(
+        named.groupBy("prefix", F.coalesce("component", "doc_id").alias("a")).agg(F.count("*").alias("n"))
+    )
+    apart = checkpointed(
+        parts.groupBy("prefix")
+        .agg(F.min("a").alias("b"), F.max("a").alias("last"), (2 * F.max("n") >= F.sum("n")).alias("joined"))
+        .where("b < last")
+    )
+    ties = join_checked(parts, apart.where("joined").select("prefix", "b"), "prefix").select("a", "b").where("a > b")
+    rows = (
+        join_checked(runs, apart.where("NOT joined").select("prefix"), "prefix", "left_semi")
         .withColumn("by", F.explode(F.sequence(F.lit(DEPTH), F.lit(DEPTH * SPLITS), F.lit(DEPTH))))
         .where(F.col("used") + F.col("by") <= SIGNATURE)
         .withColumn("rest", _turned("rest", "by"))
@@ -132,6 +145,7 @@ def _deeper(runs: DataFrame, blocks: DataFrame) -> DataFrame:
             (F.col("used") + F.col("by")).alias("used"),
         )
     )
+    return checkpointed(ties.distinct()), checkpointed(rows)
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
