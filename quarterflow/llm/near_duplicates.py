@@ -94,7 +94,7 @@ def _blocks(forest: DataFrame) -> DataFrame:
     ``forest`` has a row per text and order: ``doc_id``, the hashed ``prefix``, the
     signature from there on (``rest``), and how many of its values are ``used`` up.
     """
-    edges = None
+    known = None
     while True:
         sizes = forest.groupBy("prefix").agg(F.count("*").alias("n"))
         long = checkpointed(sizes.where(F.col("n") > REACH).select("prefix", F.lit(True).alias("long")))
@@ -106,14 +106,14 @@ def _blocks(forest: DataFrame) -> DataFrame:
             .select("doc_id", "prefix", "rest")
             .mapInArrow(_neighbours, "a long, b long")
         )
-        edges = checkpointed((found if edges is None else edges.union(found)).distinct())
-        blocks = checkpointed(connected_components(edges))
+        blocks = checkpointed(connected_components(found if known is None else known.union(found)))
         if long.isEmpty():
             return blocks
         ties, forest = _deeper(forest.where("long").drop("long"), blocks)
-        edges = edges.union(ties)
+        # blocks as stars need fewer rounds than the edges that they came from
+        known = blocks.select(F.col("node").alias("a"), F.col("component").alias("b")).union(ties)
         if forest.isEmpty():
-            return blocks if ties.isEmpty() else checkpointed(connected_components(edges))
+            return blocks if ties.isEmpty() else checkpointed(connected_components(known))
 
 
 def _deeper(runs: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
