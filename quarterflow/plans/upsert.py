@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarterflow.operators.clean import clean_trips
-from quarterflow.session import fresh_dir, utc
+from quarterflow.session import fresh_dir, of_known_size, utc
 from quarterflow.sources import fs, tables
 from quarterflow.sources.catalog import extract_order
 
@@ -65,8 +65,11 @@ def merge_extracts(current: DataFrame, extracts: DataFrame, landed: DataFrame) -
 
     ``landed`` has the ``last_modified`` of each ``object_key``.  Extracts
     without one count as the newest, and of equal times the larger key does.
+    It is a row per extract, so it goes to the trips: shuffled by their few keys,
+    all trips of an extract would meet in one task.
     """
-    clean = clean_trips(extracts, keys=("object_key", "id")).where(F.col("id").isNotNull()).join(landed, "object_key")
+    clean = clean_trips(extracts, keys=("object_key", "id")).where(F.col("id").isNotNull())
+    clean = clean.join(of_known_size(landed), "object_key")
     clean = clean.withColumnsRenamed({"object_key": "source_key", "last_modified": "landed_at"})
     columns = CURRENT_SCHEMA.fieldNames()
     both = current.select(columns).union(clean.select(columns))

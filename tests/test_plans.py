@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from quarterflow.plans import extracts, trip_stats
+from quarterflow.plans import extracts, trip_stats, upsert
+from quarterflow.sources import tables
+from quarterflow.sources.catalog import extract_times
 
 
 def _plan(spark, df) -> str:
@@ -67,3 +69,11 @@ def test_extract_reports_do_not_shuffle_trips_by_extract(spark, sf001, large_tab
 
 def test_outliers_do_not_shuffle_trips_by_quarter(spark, sf001, large_tables):
     assert _trip_shuffles(spark, trip_stats.duration_outliers_iqr(spark, sf001)) == ["id"]
+
+
+def test_upsert_does_not_shuffle_trips_by_extract(spark, sf001, scratch_dir, large_tables):
+    trips = tables.trip_records(spark, sf001)
+    landed = [tuple(row) for row in extract_times(tables.raw_objects(spark, sf001), trips).collect()]
+    landed = spark.createDataFrame(landed, "object_key string, last_modified timestamp")
+    merged = upsert.merge_extracts(upsert.current_table(spark, scratch_dir), trips, landed)
+    assert _trip_shuffles(spark, merged) == ["id", "object_key, id"]
