@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from quarterflow.operators.clean import clean_trip_times, clean_trips
 from quarterflow.operators.stats import count_mean_lower_median
 from quarterflow.schemas import QUARTERLY_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from quarterflow.session import fresh_dir, utc
+from quarterflow.session import fresh_dir, of_known_size, utc
 from quarterflow.sources import tables
 from quarterflow.sources.register import Extract, finish_step, newest_step, read_rows, rows_path, taken_in, waiting
 
@@ -94,12 +94,15 @@ def _versions(
     Places are positions in ``order``.  A stored version is cut where fresh
     extracts fall into it; each row of a fresh extract is a piece one place long.
     Pieces of an id that touch and are equal then become one version again.
+    The places go to the trips, which are shuffled by id alone: by place, all trips
+    of an extract would meet in one task.
     """
     place_of = {extract.object_key: place for place, extract in enumerate(order)}
     places = spark.createDataFrame(
         [(place, extract.object_key, extract.landed) for place, extract in enumerate(order)],
         "place int, object_key string, landed bigint",
-    ).select("place", "object_key", F.timestamp_micros("landed").alias("landed"))
+    )
+    places = of_known_size(places).select("place", "object_key", F.timestamp_micros("landed").alias("landed"))
     content = F.struct(*CONTENT).alias("content")
     pieces = clean_trips(trips, keys=("object_key", "id")).where(F.col("id").isNotNull())
     pieces = pieces.join(places, "object_key").select("id", content, F.col("place").alias("start"), (F.col("place") + 1).alias("end"))

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from quarterflow.plans import extracts, trip_stats, upsert
+from quarterflow.plans import extracts, history, trip_stats, upsert
 from quarterflow.sources import tables
 from quarterflow.sources.catalog import extract_times
+from quarterflow.sources.register import waiting
 
 
 def _plan(spark, df) -> str:
@@ -77,3 +78,11 @@ def test_upsert_does_not_shuffle_trips_by_extract(spark, sf001, scratch_dir, lar
     landed = spark.createDataFrame(landed, "object_key string, last_modified timestamp")
     merged = upsert.merge_extracts(upsert.current_table(spark, scratch_dir), trips, landed)
     assert _trip_shuffles(spark, merged) == ["id", "object_key, id"]
+
+
+def test_version_history_does_not_shuffle_trips_by_extract(spark, sf001, scratch_dir, large_tables):
+    trips = tables.trip_records(spark, sf001)
+    found = waiting(spark, scratch_dir, trips, tables.raw_objects(spark, sf001), [])
+    stored = history._versions(spark, None, trips, found[:-1], found[:-1]).select(history.VERSION_SCHEMA.fieldNames())
+    versions = history._versions(spark, stored, trips, found, found[-1:])
+    assert set(_trip_shuffles(spark, versions)) == {"object_key, id", "id"}
