@@ -106,24 +106,30 @@ def shareable_by_quarter(
         F.sum("n").alias("trips"), F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("together")
     )
 
-    lone = cells.where("n = 1").select("year", "quarter", *cell, "one")
-    for name, (_, far) in axes.items():
-        value = F.col(f"one.{name}")
-        lone = lone.withColumn(f"large_{name}", F.explode(F.sequence(large_cell(name, value - far), large_cell(name, value + far))))
-    others = trips.select(
-        F.struct("year", "quarter", *cell).alias("other_cell"), F.struct(*axes).alias("other"),
-        *[large_cell(name, F.col(name)).alias(f"large_{name}") for name in axes],
-    )
+    def in_large_cells(rows: DataFrame, spread: list[str]) -> DataFrame:
+        """A row for each large cell within reach along the axes of ``spread``, and of the own place along the others."""
+        for name, (_, far) in axes.items():
+            value, reached = F.col(name), far if name in spread else 0
+            around = F.sequence(large_cell(name, value - reached), large_cell(name, value + reached))
+            rows = rows.withColumn(f"large_{name}", F.explode(around) if reached else large_cell(name, value))
+        large = [f"large_{name}" for name in axes]
+        return rows.withColumn("large_cell", F.xxhash64(*large)).drop(*large)
+
+    # Either side is spread along some axes, which takes 8 and 4 rows a trip; one side along all would take 32.
+    lone = in_large_cells(cells.where("n = 1").select("year", "quarter", "one.*"), ["at", *POSITIONS[:2]])
+    others = in_large_cells(trips.select(*axes), POSITIONS[2:])
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in axes})
 
     def apart(end: str) -> Column:
-        return haversine_km(*[F.col(f"{row}.{end}_{axis}") for row in ("one", "other") for axis in ("longitude", "latitude")])
+        return haversine_km(*[f"{row}{end}_{axis}" for row in ("", "other_") for axis in ("longitude", "latitude")])
 
+    # A trip equal in time and place would lie in the same small cell, so an equal one is the lone trip itself.
     near = (
-        (F.col("other_cell") != F.struct("year", "quarter", *cell))
-        & (F.abs(F.col("one.at") - F.col("other.at")) <= 1_000_000 * seconds)
+        (F.abs(F.col("at") - F.col("other_at")) <= 1_000_000 * seconds)
         & (apart("pickup") <= km) & (apart("dropoff") <= km)
+        & (F.struct(*axes) != F.struct(*[F.col(f"other_{name}").alias(name) for name in axes]))
     )
-    found = lone.join(others, [f"large_{name}" for name in axes]).where(near).select("year", "quarter", *cell).distinct()
+    found = lone.join(others, "large_cell").where(near).select("year", "quarter", *axes).distinct()
     matched = found.groupBy("year", "quarter").agg(F.count(F.lit(1)).alias("matched"))
     shareable = F.col("together") + F.coalesce("matched", F.lit(0))
     return totals.join(matched, ["year", "quarter"], "left").select(

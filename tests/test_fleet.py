@@ -76,6 +76,26 @@ def test_shareable_trips_equal_all_pairs(spark, spread, trips):
     assert result == want and 0 < sum(partner)
 
 
+def _shuffled_rows(node) -> int:
+    children, metric = node.children(), node.metrics().get("shuffleRecordsWritten")
+    own = metric.get().value() if metric.isDefined() else 0
+    return own + sum(_shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_trips_without_a_partner_are_compared_through_few_rows(spark):
+    place = lambda i: (-74.2 + 0.002 * (i % 300), 40.5 + 0.001 * (i * 7 % 400))
+    rows = [(NOON + dt.timedelta(seconds=1300 * i), *place(i), *place(i + 50)) for i in range(400)]
+    table = spark.createDataFrame(rows, ["pickup_ts", *fleet.POSITIONS])
+    key = "spark.sql.adaptive.enabled"
+    spark.conf.set(key, "false")
+    try:
+        result = fleet.shareable_by_quarter(table.withColumns({"year": F.year("pickup_ts"), "quarter": F.quarter("pickup_ts")}))
+        assert sum(r.shareable_trips for r in result.collect()) == 0
+        assert _shuffled_rows(result._jdf.queryExecution().executedPlan()) <= 16 * len(rows)
+    finally:
+        spark.conf.set(key, "true")
+
+
 def test_first_to_end_equals_all_pairs(spark):
     rng = random.Random(4)
     at = lambda: rng.choice([None, *[NOON + dt.timedelta(minutes=10 * rng.randrange(60))] * 9])
