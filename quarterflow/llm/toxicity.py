@@ -114,27 +114,18 @@ def _surprise(a: int, b: int, n_a: int, n_b: int) -> float:
     return 2 * sum(x * np.log(x / (n * share)) for x, n in ((a, n_a), (b, n_b)) if x)
 
 
-def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Fit a model on labelled documents.
+def _marks(texts: list[str], toxic: list[int]) -> tuple[dict[str, int], np.ndarray, np.ndarray, np.ndarray]:
+    """Features that mark a word as toxic, by number, each text's first word, and the words and numbers of all marks.
 
-    A word of a toxic document is labelled toxic if one of its features is far
-    more frequent in toxic documents than in clean ones; all other words are
-    labelled clean. The chain is then fitted to these labels by gradient ascent
-    on their conditional likelihood, and the documents' labels give the scale.
-    Without documents of both classes, every score is 0. Of texts that share
-    much only one is used, or words of a text with many copies would pass for
-    frequent ones; a passage that many documents quote doesn't make them copies.
+    The words themselves go when this returns; fitting the chain needs that memory.
     """
-    unlike = _unlike(texts)
-    texts, toxic = [texts[i] for i in unlike], [toxic[i] for i in unlike]
     counts = {0: Counter(), 1: Counter()}
-    split = [t.lower().split() for t in texts]
+    same = PieceCache(str)  # a word is held once, however often it occurs
+    split = [[same[w] for w in t.lower().split()] for t in texts]
     known = PieceCache(features)
     for words, label in zip(split, toxic):
         counts[label].update({f for w in set(words) for f in known[w]})
     n = Counter(toxic)
-    if len(n) < 2:
-        return ToxicityModel({}, -40.0, np.zeros((2, 2)), np.array([-40.0, 0, 0]))
     marking = {
         f: i
         for i, f in enumerate(
@@ -151,7 +142,26 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
             for f in marks[w]:
                 at.append(i)
                 feature.append(f)
-    at, feature = np.array(at, np.int64), np.array(feature, np.int64)
+    return marking, first, np.array(at, np.int64), np.array(feature, np.int64)
+
+
+def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
+    """Fit a model on labelled documents.
+
+    A word of a toxic document is labelled toxic if one of its features is far
+    more frequent in toxic documents than in clean ones; all other words are
+    labelled clean. The chain is then fitted to these labels by gradient ascent
+    on their conditional likelihood, and the documents' labels give the scale.
+    Without documents of both classes, every score is 0. Of texts that share
+    much only one is used, or words of a text with many copies would pass for
+    frequent ones; a passage that many documents quote doesn't make them copies.
+    """
+    unlike = _unlike(texts)
+    texts, toxic = [texts[i] for i in unlike], [toxic[i] for i in unlike]
+    n = Counter(toxic)
+    if len(n) < 2:
+        return ToxicityModel({}, -40.0, np.zeros((2, 2)), np.array([-40.0, 0, 0]))
+    marking, first, at, feature = _marks(texts, toxic)
     labels = np.zeros(first[-1])
     labels[at] = np.repeat(toxic, np.diff(first))[at]
     follows = np.ones(first[-1], bool)
@@ -168,7 +178,8 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         a, b = ahead[follows - 1], np.exp(weights[follows]) * back[follows]
         t = np.exp(steps)
         pairs = np.stack([np.full(len(a), t[0, 0]), t[0, 1] * b, t[1, 0] * a, t[1, 1] * a * b])
-        expected = (pairs / pairs.sum(axis=0)).sum(axis=1).reshape(2, 2)
+        pairs /= pairs.sum(axis=0)
+        expected = pairs.sum(axis=1).reshape(2, 2)
         miss = labels - p
         per_feature = np.bincount(feature, minlength=len(marking))
         words += 4 * (np.bincount(feature, miss[at], len(marking)) - 0.01 * words) / (per_feature * 0.25 + 1)

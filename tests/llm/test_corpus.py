@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -171,3 +172,18 @@ def test_search_matches_scoring_every_document(spark, options):
         want = sorted((-round(s, 9), i) for i, s in score.items() if s)[:6]
         assert [(-round(r.score, 9), r.doc_id) for r in sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])] == want
     assert {r.query_id for r in found} == {3, 40}
+
+
+def test_fitting_a_toxicity_model_holds_each_word_once():
+    rng = random.Random(5)
+    vocabulary = [f"word{i}" for i in range(2000)]
+    # Made up for the test: every other text holds a made-up insult.
+    texts = [" ".join([*rng.choices(vocabulary, k=1000), *["zorgle"] * (i % 2)]) for i in range(200)]
+    tracemalloc.start()
+    try:
+        model = fit(texts, [i % 2 for i in range(200)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.weight("zorgle") > 0 > model.weight("word1")
+    assert peak < 200 * 200_000
