@@ -22,7 +22,14 @@ SENT_TERMS = 2_000_000
 #: Queries and documents that are scored at once, and terms of those documents.
 GROUP, DOCUMENTS, POSTINGS = 1024, 1024, 1 << 20
 #: A term that this share of a block's pairs have in common is summed by matrix product, others pair by pair.
-COMMON = 1 / 800
+COMMON = 1 / 400
+#: Pairs summed at once, so few that what is worked out for them stays in the processor's cache.
+PAIRS = 1 << 16
+#: Documents are searched in parts that end at these 64ths of them. A part only returns what may still be
+#: among the best, so tasks return up to about 80 rows a query for each, however many tasks there are.
+PARTS = (1, 8, 64)
+#: Tasks for the first part, which has nothing to compare with.
+FIRST_TASKS = 16
 TERMS = "doc_id long, term long, times long, words long"
 #: Less than any score of a document that has one of the terms.
 NOTHING = np.finfo(np.float64).tiny
@@ -90,21 +97,25 @@ def _scores(queries: Lists, n_queries: int, docs: Lists, scores: np.ndarray, n_d
     rare = ~common
     at = _ranges(d_first[rare], d_n[rare])
     first, n = np.repeat(q_first[rare], d_n[rare]), np.repeat(q_n[rare], d_n[rare])
+    # arrays made from unpickled ones keep a data type object of their own, with which np.add.at is several times slower
+    worth = scores[at].astype(np.float64)
+    begin, column = queries.rows.astype(np.int64) * n_docs, docs.rows[at]
     ends = np.cumsum(n)
-    cuts = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, POSTINGS), side="right")
+    cuts = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, PAIRS), side="right")
     for a, b in zip(cuts, [*cuts[1:], len(n)]):
-        pairs = queries.rows[_ranges(first[a:b], n[a:b])].astype(np.int64) * n_docs
-        pairs += np.repeat(docs.rows[at[a:b]], n[a:b])
-        np.add.at(out.reshape(-1), pairs, np.repeat(scores[at[a:b]], n[a:b]))
+        pairs = begin[_ranges(first[a:b], n[a:b])] + np.repeat(column[a:b], n[a:b])
+        np.add.at(out.reshape(-1), pairs, np.repeat(worth[a:b], n[a:b]))
     return out
 
 
 class Best:
-    """The ``k`` best documents so far for each query of a group, equal scores to the smaller id."""
+    """The ``k`` best documents so far for each query of a group, equal scores to the smaller id.
 
-    def __init__(self, ids: np.ndarray, k: int) -> None:
-        self.ids, self.k = ids, k
-        self.least = np.full(len(ids), NOTHING)
+    Scores below a query's ``least`` are left out.
+    """
+
+    def __init__(self, ids: np.ndarray, k: int, least: np.ndarray) -> None:
+        self.ids, self.k, self.least = ids, k, least.copy()
         self.rows, self.scores, self.docs = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
 
     def add(self, scores: np.ndarray, docs: np.ndarray) -> None:
@@ -187,9 +198,9 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, query_terms: i
 
     Every task scores its own documents with statistics of all documents, so the
     tasks' best can be merged as they are. Queries are sent in blocks of about
-    two million terms; every block reads the documents once.
+    two million terms; every block scores each document once.
     """
-    spark = in_small_batches(documents).sparkSession
+    in_small_batches(documents)
     words = F.size(F.split(F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " "))
     words = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), words).otherwise(0)
     count, mean = documents.where("doc_id IS NOT NULL").agg(F.count("*"), F.avg(F.coalesce(words, F.lit(0)))).first()
@@ -205,20 +216,47 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, query_terms: i
     found = None
     for block in range(blocks):
         rows = terms.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
-        sent = spark.sparkContext.broadcast(_queries(*(rows.column(c).to_numpy() for c in ("query_id", "term", "idf"))))
-        part = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-            lambda batches, sent=sent: _search_shard(batches, sent.value, mean or 1.0, k),
+        sent = _queries(*(rows.column(c).to_numpy() for c in ("query_id", "term", "idf")))
+        part = _search_parts(documents.where("doc_id IS NOT NULL").select("doc_id", "text"), sent, mean or 1.0, k)
+        found = part if found is None else found.union(part)
+    return found.select("query_id", "rank", "doc_id", "score")
+
+
+def _search_parts(documents: DataFrame, queries: Queries, mean: float, k: int) -> DataFrame:
+    """The best documents for each query, part by part; each part starts from the scores that the earlier ones reached."""
+    sent = documents.sparkSession.sparkContext.broadcast(queries)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS[-1]))
+    least = [np.full(len(ids), NOTHING) for ids, _ in queries.groups]
+    best = None
+    for begin, end in zip((0, *PARTS), PARTS):
+        part = documents.where((place >= begin) & (place < end))
+        if best is None:
+            part = part.repartition(FIRST_TASKS)
+        else:
+            last = best.where(F.col("rank") == k).select("query_id", "score").orderBy("query_id").toArrow()
+            full, scores = last.column("query_id").to_numpy(), last.column("score").to_numpy()
+            for (ids, _), reached in zip(queries.groups, least):
+                own = np.isin(full, ids)
+                reached[np.searchsorted(ids, full[own])] = scores[own]
+        found = part.mapInArrow(
+            lambda batches, least=least: _search_shard(batches, sent.value, least, mean, k),
             "query_id long, doc_id long, score double",
         )
-        found = part if found is None else found.union(part)
+        best = checkpointed(_ranked(found if best is None else found.union(best.drop("rank")), k))
+    sent.destroy()
+    return best
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of each query, with their rank."""
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "doc_id", "score"
-    )
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], queries: Queries, mean: float, k: int) -> Iterator[pa.RecordBatch]:
-    best = [Best(ids, k) for ids, _ in queries.groups]
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], queries: Queries, least: list[np.ndarray], mean: float, k: int
+) -> Iterator[pa.RecordBatch]:
+    best = [Best(ids, k, reached) for (ids, _), reached in zip(queries.groups, least)]
     for docs, codes, rows, weights in _blocks(batches, queries.terms, mean):
         order = np.argsort(codes, kind="stable")
         lists = _lists(codes[order], rows[order])

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarterflow.llm import text_search
 from quarterflow.llm.bpe import PieceCache
 from quarterflow.llm.chat_format import format_conversations
 from quarterflow.llm.license_notices import NOTICES, PHRASES, NoticeScanner, document_notices, scan_notices
@@ -174,6 +175,15 @@ def test_search_matches_scoring_every_document(spark, options):
     assert {r.query_id for r in found} == {3, 40}
 
 
+def test_tasks_return_few_rows_for_a_search(spark, monkeypatch):
+    docs = [(i, " ".join(words(i, 20))) for i in range(2000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(30)
+    returned, ranked = [], text_search._ranked
+    monkeypatch.setattr(text_search, "_ranked", lambda found, k: returned.append(found.count()) or ranked(found, k))
+    assert search(table, table.where("doc_id % 500 = 0")).count() == 4 * 10
+    assert sum(returned) < 4 * 10 * 30
+
+
 def test_fitting_a_toxicity_model_holds_each_word_once():
     rng = random.Random(5)
     vocabulary = [f"word{i}" for i in range(2000)]
