@@ -241,9 +241,10 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 
 def _scored(texts: list[str | None], model: ToxicityModel, weight: PieceCache) -> list[dict]:
-    split = [(t or "").lower().split() for t in texts]
-    first = np.concatenate([[0], np.cumsum([len(w) for w in split])]).astype(np.int64)
-    weights = np.fromiter((x for words in split for x in map(weight.__getitem__, words)), np.float64, first[-1])
+    # only one text's words are held at a time
+    parts = [np.array([weight[w] for w in (t or "").lower().split()], np.float64) for t in texts]
+    first = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
+    weights = np.concatenate([np.empty(0), *parts])
     p = marginals(weights, first, model.steps)[2]
     scores = 1 / (1 + np.exp(-np.clip(_summary(p, first) @ model.scale, -40, 40)))
     out = [{"score": s, "spans": []} for s in scores.tolist()]

@@ -16,7 +16,7 @@ from quarterflow.llm.chat_format import format_conversations
 from quarterflow.llm.license_notices import NOTICES, PHRASES, NoticeScanner, document_notices, scan_notices
 from quarterflow.llm.sharding import assign_shards
 from quarterflow.llm.text_search import B, K1, search
-from quarterflow.llm.toxicity import _scored, fit, fit_model, marginals, toxicity
+from quarterflow.llm.toxicity import ToxicityModel, _scored, fit, fit_model, marginals, toxicity
 from quarterflow.llm.vector_search import nearest_vectors
 from tests.llm.rows import documents, empty, words
 
@@ -197,3 +197,17 @@ def test_fitting_a_toxicity_model_holds_each_word_once():
         tracemalloc.stop()
     assert model.weight("zorgle") > 0 > model.weight("word1")
     assert peak < 200 * 200_000
+
+
+def test_scoring_toxicity_holds_the_words_of_one_text_at_a_time():
+    rng = random.Random(5)
+    vocabulary = [f"word{i}" for i in range(2000)]
+    texts = [" ".join(rng.choices(vocabulary, k=1000)) for _ in range(200)]
+    model = ToxicityModel({}, -4.0, np.zeros((2, 2)), np.zeros(3))
+    tracemalloc.start()
+    try:
+        _scored(texts, model, PieceCache(model.weight))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * 1000 * 90
