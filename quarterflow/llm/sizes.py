@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterflow.session import shuffles_removed
+
 #: Rows of a few numbers each: at most about 50 MB on every executor.
 BROADCAST_ROWS = 1_000_000
 #: Bytes of rows that Python gets at once, unless a single row is longer.
@@ -27,6 +29,8 @@ def join_checked(large: DataFrame, small: DataFrame, on: str, how: str = "inner"
     ``small`` should be stored already, since its rows are counted first. Beyond
     ``BROADCAST_ROWS`` both sides are shuffled.
     """
-    if small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    with shuffles_removed(small.sparkSession):
+        few = small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    if few:
         small = F.broadcast(small)
     return large.join(small, on, how)

@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
+#: Whether a query's shuffle files go when it ends, rather than when the driver next collects its garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def utc(spark: SparkSession) -> SparkSession:
@@ -45,6 +49,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that are made and run inside leave no shuffle files behind.
+
+    An iterative job runs hundreds of them, and each one's files would stay on
+    disk long after its result is known.
+    """
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
@@ -52,7 +71,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     re-reads the checkpoint files instead of recomputing the whole plan.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_removed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)  # a new query, since the setting holds from its making
 
 
 def of_known_size(df: DataFrame) -> DataFrame:

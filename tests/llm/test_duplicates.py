@@ -1,6 +1,8 @@
 """Near duplicates and repeated passages against brute force."""
 
 import re
+import time
+from pathlib import Path
 
 import pytest
 from corpus_pipeline import drop_near_duplicates, drop_repeated_passages
@@ -53,6 +55,20 @@ def test_components_of_chains_and_loops(spark):
     assert {r.node: r.component for r in found} == {i: 0 for i in range(41)} | {50: 50, 60: 50, 70: 70}
 
 
+def test_components_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[str]:
+        return {f.name for folder in folders for f in Path(folder).rglob("shuffle_*")}
+
+    before = files()
+    connected_components(spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long"))
+    until = time.time() + 10  # Spark removes them in the background
+    while (left := files() - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_passages_stay_in_their_first_document_only(spark):
     seen: set[tuple] = set()
     want = {}
